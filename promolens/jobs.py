@@ -255,3 +255,68 @@ def run_rate_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis(spark, data_dir).campaign_rankings()
+
+
+# ---------------------------------------------------------------- refresh, export and lookups
+def refresh_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    from promolens.plans import export
+
+    run = analysis(spark, data_dir)
+    cfg = run.cfg
+    return export.refresh_plan(run.due(), run.t.stored_sections, cfg.as_of, cfg.freeze_days, cfg.force_refresh)
+
+
+def batch_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    from promolens.plans import export
+
+    return export.batch_export(analysis(spark, data_dir), root)
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The programme record rebuilt from frozen and fresh campaign results."""
+    from promolens.plans import export
+
+    return export.incremental_refresh(analysis(spark, data_dir), root)[export.PROGRAMME]
+
+
+def campaign_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    from promolens.plans import export
+
+    return export.campaign_report(analysis(spark, data_dir), root)
+
+
+def executive_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from promolens.plans import export
+
+    return export.executive_report(analysis(spark, data_dir))
+
+
+def _lookup_args(run, skus, day):
+    from promolens.plans import export
+
+    if skus is None or day is None:
+        default_skus, default_day = export.latest_due_campaign(run)
+        skus = default_skus if skus is None else skus
+        day = default_day if day is None else day
+    return skus, day
+
+
+def adhoc_campaign_impact(spark: SparkSession, data_dir: str, skus=None, day=None) -> DataFrame:
+    """Impact of a SKU list on a date as one nationwide campaign ``adhoc_<date>``.
+
+    Without arguments it looks up the SKUs and date of the latest due catalog campaign.
+    """
+    from promolens.plans import export
+
+    run = analysis(spark, data_dir)
+    skus, day = _lookup_args(run, skus, day)
+    return export.adhoc_analysis(run, skus, day).impact_section()
+
+
+def live_campaign_lookup(spark: SparkSession, data_dir: str, skus=None, day=None) -> DataFrame:
+    """All nine sections for a SKU list and date, as one nested record."""
+    from promolens.plans import export
+
+    run = analysis(spark, data_dir)
+    skus, day = _lookup_args(run, skus, day)
+    return export.live_campaign_lookup(run, skus, day)

@@ -147,23 +147,13 @@ class PromoAnalysis:
     def cities(self) -> DataFrame:
         return campaigns.campaign_cities(self.campaign_table(), self.t.city_aliases)
 
-    @_planned
-    def campaign_cities(self) -> DataFrame:
-        return self.cities().join(self.due().select("campaign_id"), "campaign_id", "left_semi")
-
     @_cached
     def warehouses_by_city(self) -> DataFrame:
-        return campaigns.active_warehouses(
-            self.t.warehouses, self.cities().join(self.due().select("campaign_id"), "campaign_id", "left_semi"),
-            self.cfg.country, by_city=True,
-        )
+        return campaigns.active_warehouses(self.t.warehouses, self.cities(), self.cfg.country, by_city=True)
 
     @_cached
     def warehouses_nationwide(self) -> DataFrame:
-        return campaigns.active_warehouses(
-            self.t.warehouses, self.cities().join(self.due().select("campaign_id"), "campaign_id", "left_semi"),
-            self.cfg.country, by_city=False,
-        )
+        return campaigns.active_warehouses(self.t.warehouses, self.cities(), self.cfg.country, by_city=False)
 
     def active_warehouses(self, by_city: bool = True) -> DataFrame:
         return self.warehouses_by_city() if by_city else self.warehouses_nationwide()
