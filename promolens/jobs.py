@@ -320,3 +320,39 @@ def live_campaign_lookup(spark: SparkSession, data_dir: str, skus=None, day=None
     run = analysis(spark, data_dir)
     skus, day = _lookup_args(run, skus, day)
     return export.live_campaign_lookup(run, skus, day)
+
+
+# ---------------------------------------------------------------- streams
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str, str]:
+    import uuid
+
+    from promolens.plans.export import export_root
+
+    base = export_root(spark).rsplit("/", 1)[0] + f"/promolens-stream/{name}-{uuid.uuid4().hex[:8]}"
+    return f"{base}/state", f"{base}/result", f"{base}/checkpoint"
+
+
+def stream_event_day_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reads order lines and headers as streams to the end and returns the live KPI table."""
+    from promolens.streaming.event_day import EventDayKpiStream
+
+    run = analysis(spark, data_dir)
+    state, out, ckpt = _stream_dirs(spark, "event-day-kpis")
+    job = EventDayKpiStream(spark, run.due(), state, out, ckpt, run.cfg)
+    q = job.start(os.path.join(data_dir, "order_lines.parquet"), os.path.join(data_dir, "order_headers.parquet"))
+    q.awaitTermination()
+    job.refresh()
+    return job.result()
+
+
+def stream_funding_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reads the discount ledger as a stream to the end and returns per-campaign funding."""
+    from promolens.streaming.funding import FundingLedgerStream
+
+    run = analysis(spark, data_dir)
+    state, out, ckpt = _stream_dirs(spark, "funding-ledger")
+    job = FundingLedgerStream(spark, run.due(), run.lines(), state, out, ckpt, run.cfg)
+    q = job.start(os.path.join(data_dir, "discount_ledger.parquet"))
+    q.awaitTermination()
+    job.refresh()
+    return job.result()
