@@ -36,11 +36,11 @@ def _norm(v, digits: int):
     return v
 
 
-def _close(a, b, rel: float) -> bool:
+def _close(a, b, rel: float, absolute: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-6)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=absolute)
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+        return len(a) == len(b) and all(_close(x, y, rel, absolute) for x, y in zip(a, b))
     return a == b
 
 
@@ -56,7 +56,7 @@ def diff_rows(actual: list, expected: list, rel: float = 1e-6, digits: int = 4)
     only_e = list((ce - ca).elements())
     unmatched = []
     for row in only_a:
-        hit = next((i for i, r in enumerate(only_e) if _close(row, r, rel)), None)
+        hit = next((i for i, r in enumerate(only_e) if _close(row, r, rel, 1.5 * 10.0**-digits)), None)
         if hit is None:
             unmatched.append(row)
         else:

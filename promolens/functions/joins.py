@@ -31,3 +31,17 @@ def broadcast_bridges(enabled: bool):
         yield
     finally:
         _BROADCAST_BRIDGES.reset(token)
+
+
+def assemble(parts: list[DataFrame], key: str = "campaign_id") -> DataFrame:
+    """Side-by-side columns of several tables keyed by ``key``, in one shuffle.
+
+    Instead of a chain of joins (one exchange each), the parts are unioned with
+    their other columns null and grouped once by ``key``; every key has at most
+    one non-null value per column. A key missing from a part gets nulls there.
+    """
+    names = list(dict.fromkeys(c for p in parts for c in p.columns if c != key))
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part, allowMissingColumns=True)
+    return union.groupBy(key).agg(*[F.first(c, ignorenulls=True).alias(c) for c in names])

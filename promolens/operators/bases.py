@@ -263,11 +263,12 @@ def basket_lines(sales: DataFrame, lines: DataFrame, due_skus: DataFrame, due_da
     orders = lines.select("campaign_id", "campaign_date", "order_id").distinct()
     day_lines = sales.join(
         bridge(due_dates), sales["order_date"] == due_dates["campaign_date"], "left_semi"
-    ).select("order_id", "order_date", "sku", "gmv", "units", "category")
+    ).select(
+        F.col("order_id").alias("l_order"), F.col("order_date").alias("l_date"), "sku", "gmv", "units", "category"
+    )
     basket = orders.join(
-        day_lines,
-        (orders["order_id"] == day_lines["order_id"]) & (orders["campaign_date"] == day_lines["order_date"]),
-    ).select("campaign_id", "campaign_date", orders["order_id"], "sku", "gmv", "units", "category")
+        day_lines, (F.col("order_id") == F.col("l_order")) & (F.col("campaign_date") == F.col("l_date"))
+    ).select("campaign_id", "campaign_date", "order_id", "sku", "gmv", "units", "category")
     promoted = due_skus.select("campaign_id", "sku", F.lit(True).alias("promoted"))
     return basket.join(bridge(promoted), ["campaign_id", "sku"], "left").select(
         "campaign_id",

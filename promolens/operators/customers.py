@@ -222,13 +222,19 @@ def cross_sell(
         .groupBy("campaign_id", "campaign_date", "user_id", "category")
         .agg(F.sum("gmv").alias("gmv"))
     )
+    past = history.select(
+        F.col("user_id").alias("h_user"),
+        F.col("category").alias("h_category"),
+        F.col("order_date").alias("h_line_day"),
+        F.col("order_day").alias("h_order_day"),
+    )
     cond = (
-        (spend["user_id"] == history["user_id"])
-        & (spend["category"] == history["category"])
-        & F.datediff(spend["campaign_date"], history["order_date"]).between(1, lookback)
-        & F.datediff(spend["campaign_date"], history["order_day"]).between(1, lookback)
+        (F.col("user_id") == F.col("h_user"))
+        & (F.col("category") == F.col("h_category"))
+        & F.datediff(F.col("campaign_date"), F.col("h_line_day")).between(1, lookback)
+        & F.datediff(F.col("campaign_date"), F.col("h_order_day")).between(1, lookback)
     )
-    habitual_keys = spend.join(history, cond, "left_semi").select(
+    habitual_keys = spend.join(past, cond, "left_semi").select(
         "campaign_id", "user_id", "category", F.lit(True).alias("habitual")
     )
     flagged = spend.join(habitual_keys, ["campaign_id", "user_id", "category"], "left").withColumn(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promolens.functions.joins import bridge
+from promolens.functions.joins import assemble, bridge
 from promolens.functions.exprs import (
     count_where,
     instant_of_local_midnight,
@@ -288,10 +288,14 @@ def impact_section(
     kpis: DataFrame, funding: DataFrame, mix: DataFrame, basket: DataFrame, affinity: DataFrame
 ) -> DataFrame:
     """The stored impact analysis: KPIs, funding, buyer mix, basket and affinity in one row."""
-    return (
-        kpis.join(funding, "campaign_id")
-        .join(mix, "campaign_id")
-        .join(basket, "campaign_id")
-        .join(affinity, "campaign_id")
-        .select(*IMPACT_SECTION_COLUMNS)
-    )
+    parts = [
+        kpis,
+        funding.select("campaign_id", "growth_spend", "maker_spend"),
+        mix.select("campaign_id", "new_users", "existing_users", "reactivated_users"),
+        basket.select(
+            "campaign_id", "companion_gmv", "full_basket_gmv", "basket_uplift_pct", "orders_with_companion",
+            "companion_order_pct", "basket_roi",
+        ),
+        affinity.select("campaign_id", "new_to_product", "occasional", "frequent"),
+    ]
+    return assemble(parts).select(*IMPACT_SECTION_COLUMNS)

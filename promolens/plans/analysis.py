@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from promolens.config import DEFAULT_CONFIG, PromoConfig
 from promolens.functions.joins import broadcast_bridges
+from promolens.session import checkpoint_dir
 from promolens.operators import bases, campaigns, customers, demand, impact, inventory, program
 from promolens.sources.catalog import catalog_ingest
 from promolens.sources.tables import PromoTables, load_tables
@@ -40,7 +41,7 @@ def _planned(method: Callable) -> Callable:
 
 
 def _cached(method: Callable) -> Callable:
-    """Compute a shared base once per run and persist it."""
+    """Compute a small per-run table once and keep it in memory (spilling to disk)."""
     name = method.__name__
 
     @functools.wraps(method)
@@ -53,6 +54,26 @@ def _cached(method: Callable) -> Callable:
     return wrapper
 
 
+def _base(method: Callable) -> Callable:
+    """Materialise a shared base once per run as a reliable checkpoint.
+
+    The checkpoint is written to the session's checkpoint folder, so the base
+    survives the loss of executors, and it cuts the lineage: every analysis
+    built on it plans against a short scan instead of the whole fact pipeline.
+    """
+    name = method.__name__
+
+    @functools.wraps(method)
+    def wrapper(self: "PromoAnalysis"):
+        if name not in self._cache:
+            checkpoint_dir(self.spark)
+            with broadcast_bridges(self.bridges_fit):
+                self._cache[name] = method(self).checkpoint(eager=True)
+        return self._cache[name]
+
+    return wrapper
+
+
 class PromoAnalysis:
     """All analyses of one run, over the tables in ``tables``.
 
@@ -72,6 +93,7 @@ class PromoAnalysis:
         self.cfg = config
         self._campaign_table = campaign_table
         self._cache: dict[str, DataFrame] = {}
+        self._borrowed: set[str] = set()
         self._bounds: tuple[dt.date, dt.date] | None = None
         self._bridges_fit: bool | None = None
 
@@ -80,11 +102,32 @@ class PromoAnalysis:
         return cls(spark, load_tables(spark, data_dir), config)
 
     def close(self) -> None:
-        """Release the persisted bases of this run."""
-        for df in self._cache.values():
-            df.unpersist()
+        """Release the persisted bases of this run (not those borrowed from a parent run)."""
+        for name, df in self._cache.items():
+            if name not in self._borrowed:
+                df.unpersist()
         self._cache.clear()
 
+    def derive(self, campaign_table: DataFrame) -> "PromoAnalysis":
+        """A run over other campaigns on the same tables, reusing this run's bases where valid.
+
+        The order directory does not depend on campaigns and is always shared.
+        User-day and warehouse-day tables are shared only when already
+        materialised here and the new campaigns' dates lie within this run's
+        date span, since they are built over that span.
+        """
+        sub = PromoAnalysis(self.spark, self.t, self.cfg, campaign_table=campaign_table)
+        shared = ["orders"]
+        first, last = self.bounds
+        sub_first, sub_last = sub.bounds
+        if first <= sub_first and sub_last <= last:
+            shared += ["user_days", "warehouse_day_orders", "multi_date_orders"]
+        for name in shared:
+            if name in self._cache:
+                sub._cache[name] = self._cache[name]
+                sub._borrowed.add(name)
+        return sub
+
     # ------------------------------------------------------------------ catalog
     @_cached
     def catalog_rows(self) -> DataFrame:
@@ -147,11 +190,11 @@ class PromoAnalysis:
     def cities(self) -> DataFrame:
         return campaigns.campaign_cities(self.campaign_table(), self.t.city_aliases)
 
-    @_cached
+    @_base
     def warehouses_by_city(self) -> DataFrame:
         return campaigns.active_warehouses(self.t.warehouses, self.cities(), self.cfg.country, by_city=True)
 
-    @_cached
+    @_base
     def warehouses_nationwide(self) -> DataFrame:
         return campaigns.active_warehouses(self.t.warehouses, self.cities(), self.cfg.country, by_city=False)
 
@@ -166,35 +209,35 @@ class PromoAnalysis:
         first, last = self.span(lo, hi)
         return self.sales().filter(F.col("order_date").between(first, last))
 
-    @_cached
+    @_base
     def orders(self) -> DataFrame:
         return bases.order_directory(self.t.order_headers, self.cfg.country, self.cfg.vertical_token)
 
-    @_cached
+    @_base
     def user_days(self) -> DataFrame:
         first, last = self.span(-max(self.cfg.segment_lookback_days, self.cfg.stockpiling_window_days), 61)
         return bases.user_days(self.orders().filter(F.col("order_day").between(first, last)))
 
-    @_cached
+    @_base
     def lines(self) -> DataFrame:
         return bases.campaign_lines(self.sales_within(0, 0), self.orders(), self.due_skus(), self.due_dates())
 
-    @_cached
+    @_base
     def buyers(self) -> DataFrame:
         return bases.campaign_buyers(self.lines())
 
-    @_cached
+    @_base
     def segments(self) -> DataFrame:
         c = self.cfg
         return bases.buyer_segments(self.buyers(), self.user_days(), c.segment_lookback_days, c.segment_active_days)
 
-    @_cached
+    @_base
     def timeline(self) -> DataFrame:
         lo, hi = self.cfg.timeline_window
         window = bases.sku_days(self.due_skus(), lo, hi)
         return bases.daily_timeline(self.sales_within(lo, hi), self.orders(), window)
 
-    @_cached
+    @_base
     def basket(self) -> DataFrame:
         return bases.basket_lines(self.sales_within(0, 0), self.lines(), self.due_skus(), self.due_dates())
 
@@ -338,11 +381,11 @@ class PromoAnalysis:
             self.t.inventory_daily, self.due_skus(), warehouses, self.cfg.country, lo, hi, wh_fit
         )
 
-    @_cached
+    @_base
     def positions_by_city(self) -> DataFrame:
         return self._positions(self.warehouses_by_city())
 
-    @_cached
+    @_base
     def positions_nationwide(self) -> DataFrame:
         return self._positions(self.warehouses_nationwide())
 
@@ -370,11 +413,11 @@ class PromoAnalysis:
         lo, hi = self.span(-lb, -1)
         return inventory.warehouse_order_days(self.sales(), lo, hi)
 
-    @_cached
+    @_base
     def warehouse_day_orders(self) -> DataFrame:
         return self._order_days()[0]
 
-    @_cached
+    @_base
     def multi_date_orders(self) -> DataFrame:
         return self._order_days()[1]
 

@@ -10,30 +10,20 @@ write and a stopped run simply starts over in a fresh folder.
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolens.config import SECTIONS
+from promolens.functions.joins import assemble
 from promolens.operators import campaigns, program
 from promolens.plans.analysis import PromoAnalysis
+from promolens.session import checkpoint_dir
 
-# Result tables stored for each section of a campaign.
-SECTION_TABLES: dict[str, tuple[str, ...]] = {
-    "impact": ("impact_section", "budget_burn", "discount_breakdown"),
-    "cannibalization": ("cannibalization",),
-    "demand_shift": ("demand_shift",),
-    "retention": ("retention_by_segment", "retention_summary"),
-    "post_demand": ("post_demand",),
-    "cross_basket": ("cross_sell", "top_companion_categories"),
-    "stockout": ("stockout_summary", "city_stock", "live_stock", "operational_coverage"),
-    "product_analysis": ("product_performance", "product_stock", "product_summary"),
-    "repeat_purchase": ("repeat_purchase",),
-}
-# Per-campaign inputs of the programme roll-ups, stored so frozen campaigns still count.
-ROLLUP_TABLES = ("campaign_scorecard", "lost_sales", "funding_split")
+# Per-campaign inputs of the programme roll-ups, stored in each record so frozen campaigns still count.
+ROLLUP_PARTS = ("scorecard", "lost_sales", "funding")
+CAMPAIGNS = "campaigns"
 MANIFEST = "manifest"
 PROGRAMME = "programme"
 
@@ -84,7 +74,7 @@ def adhoc_campaign(spark: SparkSession, skus: list[int], day: dt.date) -> DataFr
 
 def adhoc_analysis(run: PromoAnalysis, skus: list[int], day: dt.date) -> PromoAnalysis:
     """An analysis of one ad hoc campaign over the same tables and settings."""
-    return PromoAnalysis(run.spark, run.t, run.cfg, campaign_table=adhoc_campaign(run.spark, skus, day))
+    return run.derive(adhoc_campaign(run.spark, skus, day))
 
 
 def latest_due_campaign(run: PromoAnalysis) -> tuple[list[int], dt.date]:
@@ -97,22 +87,10 @@ def latest_due_campaign(run: PromoAnalysis) -> tuple[list[int], dt.date]:
 
 # ---------------------------------------------------------------- storage helpers
 def export_root(spark: SparkSession, root: str | None = None) -> str:
-    """Folder for snapshots: ``root``, else ``<spark.checkpoint.dir>/promolens-export``.
-
-    When the session names no checkpoint folder and runs in local mode, a
-    private temporary folder is created and registered as its checkpoint
-    folder; on a cluster the setting is required.
-    """
+    """Folder for snapshots and reports: ``root``, else ``<checkpoint folder>/promolens-export``."""
     if root:
         return root
-    sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        if not sc.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a shared folder or pass an export root")
-        base = tempfile.mkdtemp(prefix="promolens-checkpoint-")
-        sc.setCheckpointDir(base)
-    return base.rstrip("/") + "/promolens-export"
+    return checkpoint_dir(spark) + "/promolens-export"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -143,28 +121,40 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
 
 
 # ---------------------------------------------------------------- export
-def _table(run: PromoAnalysis, name: str) -> DataFrame:
-    return getattr(run, name)()
-
-
-def _programme(scorecard: DataFrame, lost: DataFrame, funding: DataFrame, stamp: dt.datetime) -> DataFrame:
+def _programme(records: DataFrame, stamp: dt.datetime) -> DataFrame:
+    """The programme record (one row) from stored campaign records, frozen and fresh alike."""
+    scorecard = records.select("campaign_id", "scorecard.*")
+    lost = records.select("campaign_id", "lost_sales.*")
+    funding = records.select("campaign_id", "funding.*")
     kpis = program.program_kpis(scorecard, lost)
     money = funding.agg(
         F.coalesce(F.sum("growth_spend"), F.lit(0)).cast("decimal(38,2)").alias("total_growth_spend"),
         F.coalesce(F.sum("maker_spend"), F.lit(0)).cast("decimal(38,2)").alias("total_maker_spend"),
     )
-    monthly = program.monthly_trend(scorecard).agg(
-        F.sort_array(F.collect_list(F.struct(*program.monthly_trend(scorecard).columns))).alias("monthly")
-    )
+    monthly = program.monthly_trend(scorecard)
+    months = monthly.agg(F.sort_array(F.collect_list(F.struct(*monthly.columns))).alias("monthly"))
+    one = F.lit(1)
     return (
-        kpis.withColumn("_k", F.lit(1))
-        .join(money.withColumn("_k", F.lit(1)), "_k")
-        .join(monthly.withColumn("_k", F.lit(1)), "_k")
+        kpis.withColumn("_k", one)
+        .join(money.withColumn("_k", one), "_k")
+        .join(months.withColumn("_k", one), "_k")
         .drop("_k")
         .withColumn("generated_at", F.lit(stamp).cast("timestamp_ntz"))
     )
 
 
+def export_records(run: PromoAnalysis) -> DataFrame:
+    """Nested campaign records plus the per-campaign inputs of the programme roll-ups."""
+    return campaign_records(
+        run,
+        [
+            _nested(run.campaign_scorecard(), "scorecard"),
+            _nested(run.lost_sales(), "lost_sales"),
+            _nested(run.funding_split(), "funding"),
+        ],
+    )
+
+
 def batch_export(
     run: PromoAnalysis,
     root: str | None = None,
@@ -174,9 +164,10 @@ def batch_export(
     """Run the export and return its section manifest, read back from the new snapshot.
 
     Non-frozen campaigns are analysed together in one sub-run restricted to
-    them; frozen campaigns keep the previous snapshot's rows. Result tables are
-    written partitioned by ``campaign_id``, then the programme record, then
-    the manifest, which marks the snapshot complete.
+    them, so the facts are read once for all of them and only over their
+    windows; frozen campaigns keep the previous snapshot's records. The
+    records are written partitioned by ``campaign_id``, then the programme
+    record, then the manifest, which marks the snapshot complete.
     """
     spark = run.spark
     cfg = run.cfg
@@ -192,30 +183,21 @@ def batch_export(
     fresh_campaigns = run.campaign_table().select(*campaigns.CAMPAIGN_COLUMNS).join(
         fresh_ids, "campaign_id", "left_semi"
     )
-    fresh = PromoAnalysis(spark, run.t, cfg, campaign_table=fresh_campaigns)
-    stamp = now
-    written: dict[str, str] = {}
-    tables = [t for ts in SECTION_TABLES.values() for t in ts] + list(ROLLUP_TABLES)
-    for name in dict.fromkeys(tables):
-        rows = _table(fresh, name).withColumn("computed_as_of", F.lit(cfg.as_of))
-        if previous is not None:
-            kept = _read_existing(spark, f"{previous}/{name}")
-            if kept is not None:
-                kept = kept.join(frozen_ids, "campaign_id", "left_semi").select(*rows.columns)
-                rows = rows.unionByName(kept)
-        path = f"{target}/{name}"
-        rows.write.mode("errorifexists").partitionBy("campaign_id").parquet(path)
-        written[name] = path
-
-    def stored(name: str) -> DataFrame:
-        return spark.read.parquet(written[name]).drop("computed_as_of")
-
-    _programme(stored("campaign_scorecard"), stored("lost_sales"), stored("funding_split"), stamp).write.mode(
-        "errorifexists"
-    ).json(f"{target}/{PROGRAMME}")
+    fresh = run.derive(fresh_campaigns)
+    records = export_records(fresh).withColumn("computed_as_of", F.lit(cfg.as_of))
+    if previous is not None:
+        kept = _read_existing(spark, f"{previous}/{CAMPAIGNS}")
+        if kept is not None:
+            kept = kept.join(frozen_ids, "campaign_id", "left_semi")
+            records = records.unionByName(kept, allowMissingColumns=True)
+    records.repartition("campaign_id").write.mode("errorifexists").partitionBy("campaign_id").parquet(
+        f"{target}/{CAMPAIGNS}"
+    )
+    fresh.close()
 
-    manifest = section_manifest(plan, run.t.stored_sections, stamp)
-    manifest.write.mode("errorifexists").parquet(f"{target}/{MANIFEST}")
+    stored_records = spark.read.parquet(f"{target}/{CAMPAIGNS}")
+    _programme(stored_records, now).write.mode("errorifexists").json(f"{target}/{PROGRAMME}")
+    section_manifest(plan, run.t.stored_sections, now).write.mode("errorifexists").parquet(f"{target}/{MANIFEST}")
     plan.unpersist()
     return spark.read.parquet(f"{target}/{MANIFEST}")
 
@@ -243,14 +225,14 @@ def section_manifest(plan: DataFrame, stored_sections: DataFrame, stamp: dt.date
 
 
 def incremental_refresh(run: PromoAnalysis, root: str | None = None, force: bool | None = None) -> dict[str, DataFrame]:
-    """Run the export and return every rebuilt result table of the new snapshot by name."""
+    """Run the export; return the new snapshot's campaign records, programme record and manifest."""
     batch_export(run, root, force)
     snap = latest_snapshot(run.spark, export_root(run.spark, root))
-    names = list(dict.fromkeys([t for ts in SECTION_TABLES.values() for t in ts] + list(ROLLUP_TABLES)))
-    out = {name: run.spark.read.parquet(f"{snap}/{name}") for name in names}
-    out[PROGRAMME] = run.spark.read.json(f"{snap}/{PROGRAMME}")
-    out[MANIFEST] = run.spark.read.parquet(f"{snap}/{MANIFEST}")
-    return out
+    return {
+        CAMPAIGNS: run.spark.read.parquet(f"{snap}/{CAMPAIGNS}"),
+        PROGRAMME: run.spark.read.json(f"{snap}/{PROGRAMME}"),
+        MANIFEST: run.spark.read.parquet(f"{snap}/{MANIFEST}"),
+    }
 
 
 # ---------------------------------------------------------------- nested reports
@@ -266,7 +248,7 @@ def _listed(df: DataFrame, name: str, order: str, key: str = "campaign_id") -> D
     ).select(key, F.transform(name, lambda s: s.dropFields("_order")).alias(name))
 
 
-def campaign_records(run: PromoAnalysis) -> DataFrame:
+def campaign_records(run: PromoAnalysis, extra: list[DataFrame] = ()) -> DataFrame:
     """One nested record per due campaign: metadata and the nine analysis sections.
 
     Multi-row sections (segments, categories, cities, products) become arrays
@@ -293,11 +275,9 @@ def campaign_records(run: PromoAnalysis) -> DataFrame:
                 "products", "gmv_rank"),
         _nested(run.product_summary(), "product_summary"),
         _nested(run.repeat_purchase(), "repeat_purchase"),
+        *extra,
     ]
-    out = meta
-    for p in parts:
-        out = out.join(p, "campaign_id", "left")
-    return out
+    return meta.join(assemble(parts), "campaign_id", "left")
 
 
 def campaign_report(run: PromoAnalysis, root: str | None = None, now: dt.datetime | None = None) -> DataFrame:
@@ -309,12 +289,12 @@ def campaign_report(run: PromoAnalysis, root: str | None = None, now: dt.datetim
     spark = run.spark
     now = now or dt.datetime.now().replace(microsecond=0)
     target = f"{export_root(spark, root)}/report-{now:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
-    records = campaign_records(run).withColumn("generated_at", F.lit(now).cast("timestamp_ntz"))
-    records.write.mode("errorifexists").json(f"{target}/campaigns")
-    _programme(run.campaign_scorecard(), run.lost_sales(), run.funding_split(), now).write.mode(
+    records = export_records(run).withColumn("generated_at", F.lit(now).cast("timestamp_ntz"))
+    records.write.mode("errorifexists").json(f"{target}/{CAMPAIGNS}")
+    _programme(spark.read.schema(records.schema).json(f"{target}/{CAMPAIGNS}"), now).write.mode(
         "errorifexists"
     ).json(f"{target}/{PROGRAMME}")
-    return spark.read.schema(records.schema).json(f"{target}/campaigns")
+    return spark.read.schema(records.schema).json(f"{target}/{CAMPAIGNS}")
 
 
 def executive_report(run: PromoAnalysis) -> DataFrame:
@@ -347,10 +327,8 @@ def executive_report(run: PromoAnalysis) -> DataFrame:
         ),
         ni.agg(F.sort_array(F.collect_list(F.struct(*ni.columns))).alias("scorecards")),
     ]
-    out = parts[0].withColumn("_k", F.lit(1))
-    for p in parts[1:]:
-        out = out.join(p.withColumn("_k", F.lit(1)), "_k")
-    return out.drop("_k")
+    keyed = [p.withColumn("_document", F.lit(1)) for p in parts]
+    return assemble(keyed, key="_document").drop("_document")
 
 
 def live_campaign_lookup(run: PromoAnalysis, skus: list[int], day: dt.date) -> DataFrame:
