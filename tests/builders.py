@@ -38,8 +38,11 @@ def header(order_id, user_id, offset, store_type="turbo", country="MX", hour=10,
     return (order_id, user_id, at(offset, hour, minute), country, store_type)
 
 
-def warehouse(wid, name="QC-CMX-01", city="Ciudad de México", country="MX", is_dc=False, synced=None):
-    return (wid, name, city, country, is_dc, synced or dt.datetime(2026, 1, 1))
+_SYNCED = dt.datetime(2026, 1, 1)
+
+
+def warehouse(wid, name="QC-CMX-01", city="Ciudad de México", country="MX", is_dc=False, synced=_SYNCED):
+    return (wid, name, city, country, is_dc, synced)
 
 
 def snapshot(wid, sku, offset, on_hand, country="MX"):
