@@ -222,6 +222,44 @@ def baseline_index(timeline: DataFrame, cannib: DataFrame, post: DataFrame) -> D
     )
 
 
+# Hex digits of the MD5 prefix used to bucket candidates before ranking them.
+_PREFIX_DIGITS = 3
+
+
+def smallest_by_hash(candidates: DataFrame, k: int) -> DataFrame:
+    """Per campaign, the ``k`` candidates with the smallest MD5 of ``campaign_id|user_id`` (ties by user).
+
+    Candidates are first counted per (campaign, hash-prefix bucket); a window
+    over at most 4,096 bucket counts per campaign finds the bucket where the
+    running count reaches ``k``. Only candidates at or below that bucket are
+    ranked, so no task ever sorts a whole campaign's candidates, and the
+    result is exact: every candidate beyond the cut-off bucket has a larger
+    hash than at least ``k`` others.
+    """
+    draw = F.md5(F.concat(F.col("campaign_id"), F.lit("|"), F.col("user_id").cast("string")))
+    hashed = candidates.withColumn("h", draw).withColumn(
+        "bucket", F.conv(F.substring("h", 1, _PREFIX_DIGITS), 16, 10).cast("int")
+    )
+    counts = hashed.groupBy("campaign_id", "bucket").agg(F.count(F.lit(1)).alias("n"))
+    running = F.sum("n").over(
+        Window.partitionBy("campaign_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    cutoff = (
+        counts.withColumn("running", running)
+        .withColumn("before", F.col("running") - F.col("n"))
+        .filter(F.col("before") < k)
+        .groupBy("campaign_id")
+        .agg(F.max("bucket").alias("cutoff"))
+    )
+    kept = hashed.join(cutoff, "campaign_id").filter(F.col("bucket") <= F.col("cutoff"))
+    rank = Window.partitionBy("campaign_id").orderBy("h", "user_id")
+    return (
+        kept.withColumn("rn", F.row_number().over(rank))
+        .filter(F.col("rn") <= k)
+        .select("campaign_id", "campaign_date", "user_id")
+    )
+
+
 def stockpiling_test(
     due: DataFrame,
     buyers: DataFrame,
@@ -233,10 +271,9 @@ def stockpiling_test(
 
     Candidates are non-buyers with an order in ``[T-window, T-1]``; the control
     is the ``control_size`` candidates with the smallest MD5 of
-    ``campaign_id|user_id`` (ties by user), a repeatable draw. The per-campaign
-    top-k is a row-number filter that Spark turns into a partial limit before
-    the shuffle, so no task holds more than ``control_size`` rows per
-    campaign and input partition.
+    ``campaign_id|user_id`` (ties by user), a repeatable draw; see
+    :func:`smallest_by_hash`. Order counts come from ``user_days``, so a very
+    active user adds at most one row per day.
     """
     before_days = campaign_days(due, -window, -1).select("campaign_id", "campaign_date", "day")
     history = days.select(
@@ -246,11 +283,7 @@ def stockpiling_test(
         "campaign_id", "campaign_date", F.col("h_user").alias("user_id")
     ).distinct()
     candidates = active.join(buyers.select("campaign_id", "user_id"), ["campaign_id", "user_id"], "left_anti")
-    draw = F.md5(F.concat(F.col("campaign_id"), F.lit("|"), F.col("user_id").cast("string")))
-    ranked = candidates.withColumn("h", draw).withColumn(
-        "rn", F.row_number().over(Window.partitionBy("campaign_id").orderBy("h", "user_id"))
-    )
-    control = ranked.filter(F.col("rn") <= control_size).select("campaign_id", "campaign_date", "user_id")
+    control = smallest_by_hash(candidates, control_size)
     members = buyers.select("campaign_id", "campaign_date", "user_id", F.lit("buyer").alias("cohort")).unionByName(
         control.withColumn("cohort", F.lit("control"))
     )

@@ -376,7 +376,8 @@ class PromoAnalysis:
     # ------------------------------------------------------------------ inventory
     def _positions(self, warehouses: DataFrame) -> DataFrame:
         lo, hi = self.span(-1, 1)
-        wh_fit = self.bridges_fit
+        # The campaign-warehouse bridge is checkpointed, so counting it is cheap.
+        wh_fit = self.bridges_fit and warehouses.count() <= self.cfg.broadcast_max_rows
         return inventory.stock_positions(
             self.t.inventory_daily, self.due_skus(), warehouses, self.cfg.country, lo, hi, wh_fit
         )
