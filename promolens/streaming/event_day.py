@@ -5,11 +5,12 @@ after its lines. Both streams are unioned into one Structured Streaming query
 whose micro-batches are handled by ``foreachBatch``:
 
 1. the batch's campaign-relevant rows (event-day lines of due campaign SKUs,
-   in-country headers of campaign days) are written to a state folder under
-   ``batch_id=<n>``, overwriting that partition, so a batch replayed after a
-   restart replaces its own earlier output instead of adding to it;
+   in-country headers of campaign days) are appended to a state folder as a
+   new attempt of ``batch_id=<n>``; readers keep only the newest complete
+   attempt per batch, so a batch replayed after a restart replaces its
+   earlier output instead of adding to it, and nothing is ever deleted;
 2. the KPI table is recomputed from the whole state with the batch job's
-   operators and written over the result folder.
+   operators and written as a new version of the result folder.
 
 The checkpoint records which batches committed, so a stopped query resumes
 where it left off and the final table equals the batch job on the same rows.
@@ -25,10 +26,16 @@ from pyspark.sql import functions as F
 from promolens.config import DEFAULT_CONFIG, PromoConfig
 from promolens.operators import bases, impact
 from promolens.sources.tables import DISCOUNT_COLUMNS, SCHEMAS
+from promolens.streaming.versions import read_latest_version, read_state, write_attempt, write_version
 
 _LINE_FIELDS = ("order_id", "sku", "product_ref", "warehouse_id", "order_date", "country", "counts_to_gmv",
                 "gmv", "units", "product_name", "brand", "category", *DISCOUNT_COLUMNS)
 _HEADER_FIELDS = ("order_id", "user_id", "order_ts", "country", "store_type")
+_LINE_STATE = (
+    "campaign_id string, campaign_date date, order_id bigint, sku bigint, product_ref bigint, "
+    "warehouse_id bigint, gmv decimal(18,2), units bigint, discount decimal(38,2)"
+)
+_HEADER_STATE = "order_id bigint, user_id bigint, order_day date"
 
 
 def stream_source(path: str) -> str:
@@ -84,16 +91,6 @@ class EventDayKpiStream:
         self.cfg = config
         self._lock = threading.Lock()
 
-    def _state(self, kind: str) -> DataFrame | None:
-        path = f"{self.state_dir}/{kind}"
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return self.spark.read.parquet(path).drop("batch_id") if fs.exists(p) else None
-
-    def _write_state(self, df: DataFrame, kind: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.state_dir}/{kind}/batch_id={batch_id}")
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         cfg = self.cfg
         lines = batch.filter(F.col("kind") == "line").select(*_LINE_FIELDS)
@@ -112,28 +109,21 @@ class EventDayKpiStream:
             .join(F.broadcast(self.due_dates), F.col("order_day") == F.col("campaign_date"), "left_semi")
         )
         with self._lock:
-            self._write_state(event, "lines", batch_id)
-            self._write_state(orders, "headers", batch_id)
+            write_attempt(event, f"{self.state_dir}/lines", batch_id)
+            write_attempt(orders, f"{self.state_dir}/headers", batch_id)
             self.refresh()
 
     def refresh(self) -> None:
-        """Recompute the KPI table from all committed state and overwrite the result."""
-        lines = self._state("lines")
-        orders = self._state("headers")
-        schema_lines = "campaign_id string, campaign_date date, order_id bigint, sku bigint, product_ref bigint, " \
-                       "warehouse_id bigint, gmv decimal(18,2), units bigint, discount decimal(38,2)"
-        if lines is None:
-            lines = self.spark.createDataFrame([], schema_lines)
-        if orders is None:
-            orders = self.spark.createDataFrame([], "order_id bigint, user_id bigint, order_day date")
+        """Recompute the KPI table from all committed state and write it as a new version."""
+        lines = read_state(self.spark, f"{self.state_dir}/lines", _LINE_STATE)
+        orders = read_state(self.spark, f"{self.state_dir}/headers", _HEADER_STATE)
         one_per_order = orders.dropDuplicates(["order_id"])
         joined = lines.join(
             one_per_order.withColumnRenamed("order_id", "h_order"),
             (F.col("order_id") == F.col("h_order")) & (F.col("campaign_date") == F.col("order_day")),
             "left",
         ).drop("h_order", "order_day")
-        kpis = impact.impact_kpis(self.due, joined)
-        kpis.write.mode("overwrite").parquet(self.output_dir)
+        write_version(impact.impact_kpis(self.due, joined), self.output_dir)
 
     def start(self, lines_path: str, headers_path: str, available_now: bool = True, max_files: int | None = None):
         events = _tagged(self.spark, lines_path, headers_path, max_files)
@@ -142,4 +132,5 @@ class EventDayKpiStream:
         return writer.start()
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self.output_dir)
+        """The newest complete version of the KPI table."""
+        return read_latest_version(self.spark, self.output_dir)

@@ -2,10 +2,11 @@
 
 Bookings may arrive days after the event. Each micro-batch matches its ledger
 rows to the static campaign line keys on (order, product, local event day),
-sums them per campaign into a partial written under ``batch_id=<n>``
-(overwriting that partition, so a replayed batch never counts twice) and then
-upserts the per-campaign totals: the result table is rewritten as the sum of
-all committed partials, left-joined from the due campaigns.
+sums them per campaign into a partial appended as a new attempt of
+``batch_id=<n>`` (readers keep the newest complete attempt per batch, so a
+replayed batch never counts twice) and then upserts the per-campaign totals:
+a new version of the result table holds the sum of all committed partials,
+left-joined from the due campaigns.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from promolens.config import DEFAULT_CONFIG, PromoConfig
 from promolens.functions.exprs import local_day_of_instant
 from promolens.sources.tables import SCHEMAS
 from promolens.streaming.event_day import stream_source
+from promolens.streaming.versions import read_latest_version, read_state, write_attempt, write_version
 
 
 class FundingLedgerStream:
@@ -67,17 +69,16 @@ class FundingLedgerStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with self._lock:
-            self.partials(batch).write.mode("overwrite").parquet(f"{self.state_dir}/partials/batch_id={batch_id}")
+            write_attempt(self.partials(batch), f"{self.state_dir}/partials", batch_id)
             self.refresh()
 
     def refresh(self) -> None:
-        path = f"{self.state_dir}/partials"
-        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(p):
-            parts = self.spark.read.parquet(path).drop("batch_id")
-        else:
-            parts = self.spark.createDataFrame([], "campaign_id string, growth_spend decimal(38,2), maker_spend decimal(38,2)")
+        """Upsert: per-campaign totals of all committed partials, written as a new result version."""
+        parts = read_state(
+            self.spark,
+            f"{self.state_dir}/partials",
+            "campaign_id string, growth_spend decimal(38,2), maker_spend decimal(38,2)",
+        )
         totals = parts.groupBy("campaign_id").agg(
             F.sum("growth_spend").alias("growth_spend"), F.sum("maker_spend").alias("maker_spend")
         )
@@ -86,7 +87,7 @@ class FundingLedgerStream:
             F.coalesce("growth_spend", F.lit(0)).cast("decimal(38,2)").alias("growth_spend"),
             F.coalesce("maker_spend", F.lit(0)).cast("decimal(38,2)").alias("maker_spend"),
         )
-        out.write.mode("overwrite").parquet(self.output_dir)
+        write_version(out, self.output_dir)
 
     def start(self, ledger_path: str, available_now: bool = True, max_files: int | None = None):
         reader = self.spark.readStream
@@ -98,4 +99,5 @@ class FundingLedgerStream:
         return writer.start()
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self.output_dir)
+        """The newest complete version of the funding table."""
+        return read_latest_version(self.spark, self.output_dir)

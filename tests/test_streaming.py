@@ -76,8 +76,7 @@ def test_funding_stream_with_late_bookings_and_restart(spark, scratch):
     job = FundingLedgerStream(spark, run.due(), run.lines(), state, out, ckpt)
     job.start(f"{folder}/*", max_files=1).awaitTermination()
     # Late bookings land days later, in new files; the restarted query picks them up once.
-    _write_batches(spark, f"{folder}-late", "discount_ledger", [ledger[2:]])
-    os.rename(f"{folder}-late/part-000", f"{folder}/part-001")
+    spark.createDataFrame(ledger[2:], SCHEMAS["discount_ledger"]).coalesce(1).write.parquet(f"{folder}/part-001")
     job = FundingLedgerStream(spark, run.due(), run.lines(), state, out, ckpt)
     job.start(f"{folder}/*", max_files=1).awaitTermination()
     assert sorted(job.result().collect()) == expected
