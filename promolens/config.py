@@ -28,6 +28,9 @@ class PromoConfig:
     # Business time zone as a fixed offset from UTC, in minutes (UTC-06:00, no DST).
     utc_offset_minutes: int = -360
 
+    # Campaign budget from its catalog rows: "max" or "first" (first non-zero in file order).
+    budget_rule: str = "max"
+
     segment_lookback_days: int = 120
     segment_active_days: int = 30
     affinity_lookback_days: int = 120

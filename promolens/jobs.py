@@ -20,7 +20,7 @@ _RUNS: dict[tuple, PromoAnalysis] = {}
 
 def analysis(spark: SparkSession, data_dir: str, config: PromoConfig = DEFAULT_CONFIG) -> PromoAnalysis:
     """The shared analysis of ``data_dir`` for this session and configuration."""
-    key = (id(spark), os.path.abspath(data_dir), config)
+    key = (spark.sparkContext.applicationId, id(spark), os.path.abspath(data_dir), config)
     run = _RUNS.get(key)
     if run is None:
         run = _RUNS[key] = PromoAnalysis.from_path(spark, data_dir, config)
@@ -29,7 +29,7 @@ def analysis(spark: SparkSession, data_dir: str, config: PromoConfig = DEFAULT_C
 
 def release(spark: SparkSession) -> None:
     """Unpersist and forget every analysis of ``spark``."""
-    for key in [k for k in _RUNS if k[0] == id(spark)]:
+    for key in [k for k in _RUNS if k[:2] == (spark.sparkContext.applicationId, id(spark))]:
         _RUNS.pop(key).close()
 
 

@@ -39,7 +39,17 @@ def campaign_id_of(name, day) -> F.Column:
     return F.concat(name, F.lit("_"), F.date_format(day, "yyyy-MM-dd"))
 
 
-def campaign_groups(catalog_rows: DataFrame) -> DataFrame:
+def _budget(col: str, rule: str) -> F.Column:
+    """Campaign budget from its rows: the maximum, or the first non-zero in file order."""
+    if rule == "max":
+        return F.max(col)
+    if rule == "first":
+        value = F.col(col)
+        return F.coalesce(F.min_by(value, F.when(value != 0, F.col("line_no"))), F.lit(0.0))
+    raise ValueError(f"unknown budget rule {rule!r}; use 'max' or 'first'")
+
+
+def campaign_groups(catalog_rows: DataFrame, budget_rule: str = "max") -> DataFrame:
     """Campaigns with the catalog columns and whether every row says executed."""
     cities = F.col("cities")
     return (
@@ -50,8 +60,8 @@ def campaign_groups(catalog_rows: DataFrame) -> DataFrame:
                 "product_names"
             ),
             F.min_by(cities, F.when(cities != "", F.col("line_no"))).alias("first_cities"),
-            F.max("budget_maker").alias("budget_maker"),
-            F.max("budget_growth").alias("budget_growth"),
+            _budget("budget_maker", budget_rule).alias("budget_maker"),
+            _budget("budget_growth", budget_rule).alias("budget_growth"),
             F.bool_and(F.coalesce(F.trim(F.col("status")) == _EXECUTED, F.lit(False))).alias("all_executed"),
         )
         .select(
@@ -68,9 +78,9 @@ def campaign_groups(catalog_rows: DataFrame) -> DataFrame:
     )
 
 
-def campaign_build(catalog_rows: DataFrame) -> DataFrame:
-    """One row per (campaign_name, campaign_date) with SKU set, names, first city text, max budgets."""
-    return campaign_groups(catalog_rows).select(*CAMPAIGN_COLUMNS)
+def campaign_build(catalog_rows: DataFrame, budget_rule: str = "max") -> DataFrame:
+    """One row per (campaign_name, campaign_date) with SKU set, names, first city text and budgets."""
+    return campaign_groups(catalog_rows, budget_rule).select(*CAMPAIGN_COLUMNS)
 
 
 def with_status(groups: DataFrame, as_of: dt.date) -> DataFrame:

@@ -140,7 +140,7 @@ class PromoAnalysis:
             # A supplied campaign is analysed whatever its date.
             groups = self._campaign_table.withColumn("all_executed", F.lit(True))
             return campaigns.with_status(groups, self.cfg.as_of).withColumn("is_due", F.lit(True))
-        groups = campaigns.campaign_groups(self.catalog_rows())
+        groups = campaigns.campaign_groups(self.catalog_rows(), self.cfg.budget_rule)
         return campaigns.with_status(groups, self.cfg.as_of)
 
     def campaigns(self) -> DataFrame:

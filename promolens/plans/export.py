@@ -133,13 +133,9 @@ def _programme(records: DataFrame, stamp: dt.datetime) -> DataFrame:
     )
     monthly = program.monthly_trend(scorecard)
     months = monthly.agg(F.sort_array(F.collect_list(F.struct(*monthly.columns))).alias("monthly"))
-    one = F.lit(1)
-    return (
-        kpis.withColumn("_k", one)
-        .join(money.withColumn("_k", one), "_k")
-        .join(months.withColumn("_k", one), "_k")
-        .drop("_k")
-        .withColumn("generated_at", F.lit(stamp).cast("timestamp_ntz"))
+    parts = [p.withColumn("_record", F.lit(1)) for p in (kpis, money, months)]
+    return assemble(parts, key="_record").drop("_record").withColumn(
+        "generated_at", F.lit(stamp).cast("timestamp_ntz")
     )
 
 

@@ -98,3 +98,15 @@ def test_schema_check_fails_early(spark):
 def test_campaign_id_format(spark):
     df = spark.createDataFrame([("Día Súper", dt.date(2026, 3, 5))], "n string, d date")
     assert df.select(campaigns.campaign_id_of(df["n"], df["d"])).first()[0] == "Día Súper_2026-03-05"
+
+
+def test_budget_rules(spark):
+    from promolens.config import PromoConfig
+
+    rows = catalog("P,1,Camp,,0,,2026-01-02,Ejecutado", "P,2,Camp,,\"$6,000.50\",5,2026-01-02,Ejecutado",
+                   "P,3,Camp,,9000,1,2026-01-02,Ejecutado")
+    tables = build(spark, rows)
+    top = PromoAnalysis(spark, tables).campaigns().first()
+    first = PromoAnalysis(spark, tables, PromoConfig(budget_rule="first")).campaigns().first()
+    assert (top["budget_maker"], top["budget_growth"]) == (9000.0, 5.0)
+    assert (first["budget_maker"], first["budget_growth"]) == (6000.5, 5.0)
