@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark import StorageLevel
@@ -55,20 +56,22 @@ def _cached(method: Callable) -> Callable:
 
 
 def _base(method: Callable) -> Callable:
-    """Materialise a shared base once per run as a reliable checkpoint.
+    """Materialise a shared base once per run as a Parquet table in the checkpoint folder.
 
-    The checkpoint is written to the session's checkpoint folder, so the base
-    survives the loss of executors, and it cuts the lineage: every analysis
-    built on it plans against a short scan instead of the whole fact pipeline.
+    The table lives in the session's shared checkpoint folder, so the base
+    survives the loss of executors, and reading it back cuts the lineage:
+    every analysis built on it plans against a short Parquet scan (with
+    column statistics) instead of the whole fact pipeline.
     """
     name = method.__name__
 
     @functools.wraps(method)
     def wrapper(self: "PromoAnalysis"):
         if name not in self._cache:
-            checkpoint_dir(self.spark)
+            path = f"{self.base_dir}/{name}"
             with broadcast_bridges(self.bridges_fit):
-                self._cache[name] = method(self).checkpoint(eager=True)
+                method(self).write.mode("errorifexists").parquet(path)
+            self._cache[name] = self.spark.read.parquet(path)
         return self._cache[name]
 
     return wrapper
@@ -96,13 +99,21 @@ class PromoAnalysis:
         self._borrowed: set[str] = set()
         self._bounds: tuple[dt.date, dt.date] | None = None
         self._bridges_fit: bool | None = None
+        self._base_dir: str | None = None
+
+    @property
+    def base_dir(self) -> str:
+        """This run's folder of materialised bases, under the session's checkpoint folder."""
+        if self._base_dir is None:
+            self._base_dir = f"{checkpoint_dir(self.spark)}/promolens-bases/{uuid.uuid4().hex}"
+        return self._base_dir
 
     @classmethod
     def from_path(cls, spark: SparkSession, data_dir: str, config: PromoConfig = DEFAULT_CONFIG) -> "PromoAnalysis":
         return cls(spark, load_tables(spark, data_dir), config)
 
     def close(self) -> None:
-        """Release the persisted bases of this run (not those borrowed from a parent run)."""
+        """Release the in-memory tables of this run (not those borrowed from a parent run)."""
         for name, df in self._cache.items():
             if name not in self._borrowed:
                 df.unpersist()

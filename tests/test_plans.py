@@ -28,7 +28,8 @@ def test_fact_scans_get_date_bounds(spark, sf001):
     assert "ReadSchema: struct<order_id:bigint" in plan
 
 
-def test_bases_are_checkpointed(spark, sf001):
+def test_bases_are_materialised(spark, sf001):
     run = jobs.analysis(spark, sf001)
     text = plan_text(run.lines())
-    assert "FileScan" not in text  # the base is read from its checkpoint, not recomputed
+    # Read back as one scan of the materialised table, not recomputed from the facts.
+    assert text.count("FileScan") == 1 and "Join" not in text and "Exchange" not in text
