@@ -55,26 +55,46 @@ def _cached(method: Callable) -> Callable:
     return wrapper
 
 
-def _base(method: Callable) -> Callable:
+def _base(bucket: str | None = None) -> Callable:
     """Materialise a shared base once per run as a Parquet table in the checkpoint folder.
 
     The table lives in the session's shared checkpoint folder, so the base
     survives the loss of executors, and reading it back cuts the lineage:
-    every analysis built on it plans against a short Parquet scan (with
-    column statistics) instead of the whole fact pipeline.
+    every analysis built on it plans against a short Parquet scan instead of
+    the whole fact pipeline. With ``bucket``, the table is bucketed on that
+    key (one file per bucket), so later joins on the key shuffle only their
+    other side and the large base is shuffled once, when it is written.
     """
-    name = method.__name__
-
-    @functools.wraps(method)
-    def wrapper(self: "PromoAnalysis"):
-        if name not in self._cache:
-            path = f"{self.base_dir}/{name}"
-            with broadcast_bridges(self.bridges_fit):
-                method(self).write.mode("errorifexists").parquet(path)
-            self._cache[name] = self.spark.read.parquet(path)
-        return self._cache[name]
 
-    return wrapper
+    def decorate(method: Callable) -> Callable:
+        name = method.__name__
+
+        @functools.wraps(method)
+        def wrapper(self: "PromoAnalysis"):
+            if name not in self._cache:
+                path = f"{self.base_dir}/{name}"
+                with broadcast_bridges(self.bridges_fit):
+                    df = method(self)
+                if bucket is None:
+                    df.write.mode("errorifexists").parquet(path)
+                    self._cache[name] = self.spark.read.parquet(path)
+                else:
+                    n = self.buckets
+                    table = f"promolens_{self.run_id}_{name}"
+                    (
+                        df.repartition(n, bucket)
+                        .write.mode("errorifexists")
+                        .option("path", path)
+                        .bucketBy(n, bucket)
+                        .sortBy(bucket)
+                        .saveAsTable(table)
+                    )
+                    self._cache[name] = self.spark.table(table)
+            return self._cache[name]
+
+        return wrapper
+
+    return decorate
 
 
 class PromoAnalysis:
@@ -100,14 +120,20 @@ class PromoAnalysis:
         self._bounds: tuple[dt.date, dt.date] | None = None
         self._bridges_fit: bool | None = None
         self._base_dir: str | None = None
+        self.run_id = uuid.uuid4().hex[:12]
 
     @property
     def base_dir(self) -> str:
         """This run's folder of materialised bases, under the session's checkpoint folder."""
         if self._base_dir is None:
-            self._base_dir = f"{checkpoint_dir(self.spark)}/promolens-bases/{uuid.uuid4().hex}"
+            self._base_dir = f"{checkpoint_dir(self.spark)}/promolens-bases/{self.run_id}"
         return self._base_dir
 
+    @property
+    def buckets(self) -> int:
+        """Buckets of the large bases: the session's shuffle partition count."""
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     @classmethod
     def from_path(cls, spark: SparkSession, data_dir: str, config: PromoConfig = DEFAULT_CONFIG) -> "PromoAnalysis":
         return cls(spark, load_tables(spark, data_dir), config)
@@ -201,11 +227,11 @@ class PromoAnalysis:
     def cities(self) -> DataFrame:
         return campaigns.campaign_cities(self.campaign_table(), self.t.city_aliases)
 
-    @_base
+    @_base()
     def warehouses_by_city(self) -> DataFrame:
         return campaigns.active_warehouses(self.t.warehouses, self.cities(), self.cfg.country, by_city=True)
 
-    @_base
+    @_base()
     def warehouses_nationwide(self) -> DataFrame:
         return campaigns.active_warehouses(self.t.warehouses, self.cities(), self.cfg.country, by_city=False)
 
@@ -220,35 +246,35 @@ class PromoAnalysis:
         first, last = self.span(lo, hi)
         return self.sales().filter(F.col("order_date").between(first, last))
 
-    @_base
+    @_base(bucket="order_id")
     def orders(self) -> DataFrame:
         return bases.order_directory(self.t.order_headers, self.cfg.country, self.cfg.vertical_token)
 
-    @_base
+    @_base(bucket="user_id")
     def user_days(self) -> DataFrame:
         first, last = self.span(-max(self.cfg.segment_lookback_days, self.cfg.stockpiling_window_days), 61)
         return bases.user_days(self.orders().filter(F.col("order_day").between(first, last)))
 
-    @_base
+    @_base()
     def lines(self) -> DataFrame:
         return bases.campaign_lines(self.sales_within(0, 0), self.orders(), self.due_skus(), self.due_dates())
 
-    @_base
+    @_base()
     def buyers(self) -> DataFrame:
         return bases.campaign_buyers(self.lines())
 
-    @_base
+    @_base()
     def segments(self) -> DataFrame:
         c = self.cfg
         return bases.buyer_segments(self.buyers(), self.user_days(), c.segment_lookback_days, c.segment_active_days)
 
-    @_base
+    @_base()
     def timeline(self) -> DataFrame:
         lo, hi = self.cfg.timeline_window
         window = bases.sku_days(self.due_skus(), lo, hi)
         return bases.daily_timeline(self.sales_within(lo, hi), self.orders(), window)
 
-    @_base
+    @_base()
     def basket(self) -> DataFrame:
         return bases.basket_lines(self.sales_within(0, 0), self.lines(), self.due_skus(), self.due_dates())
 
@@ -393,11 +419,11 @@ class PromoAnalysis:
             self.t.inventory_daily, self.due_skus(), warehouses, self.cfg.country, lo, hi, wh_fit
         )
 
-    @_base
+    @_base()
     def positions_by_city(self) -> DataFrame:
         return self._positions(self.warehouses_by_city())
 
-    @_base
+    @_base()
     def positions_nationwide(self) -> DataFrame:
         return self._positions(self.warehouses_nationwide())
 
@@ -425,11 +451,11 @@ class PromoAnalysis:
         lo, hi = self.span(-lb, -1)
         return inventory.warehouse_order_days(self.sales(), lo, hi)
 
-    @_base
+    @_base()
     def warehouse_day_orders(self) -> DataFrame:
         return self._order_days()[0]
 
-    @_base
+    @_base()
     def multi_date_orders(self) -> DataFrame:
         return self._order_days()[1]
 
