@@ -19,6 +19,11 @@ from pyspark.sql import functions as F
 _BROADCAST_BRIDGES = contextvars.ContextVar("broadcast_bridges", default=True)
 
 
+def small(df: DataFrame, fits: bool) -> DataFrame:
+    """Broadcast ``df`` when its measured size passed the bound, else leave the join to shuffle."""
+    return F.broadcast(df) if fits else df
+
+
 def bridge(df: DataFrame) -> DataFrame:
     """Mark a campaign bridge for broadcast when the current run allows it."""
     return F.broadcast(df) if _BROADCAST_BRIDGES.get() else df

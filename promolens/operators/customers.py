@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from promolens.functions.joins import bridge
+from promolens.functions.joins import bridge, small
 from promolens.functions.exprs import count_where, div_round_half_up, money_sum, pct
 from promolens.operators.bases import sku_days
 
@@ -123,6 +123,7 @@ def repeat_purchase(
     orders: DataFrame,
     due_skus: DataFrame,
     horizon: int,
+    buyers_fit: bool = False,
 ) -> DataFrame:
     """Buyers who bought any campaign SKU again in ``[T+1, T+horizon]``, with order and GMV split.
 
@@ -138,7 +139,10 @@ def repeat_purchase(
     with_user = later.join(headers, F.col("order_id") == F.col("h_order")).drop("h_order").filter(
         F.datediff("order_day", "campaign_date").between(1, horizon)
     )
-    repeat = with_user.join(buyers.select("campaign_id", "user_id"), ["campaign_id", "user_id"], "left_semi")
+    # With the buyer set broadcast, a very active user never lands in a single shuffle partition.
+    repeat = with_user.join(
+        small(buyers.select("campaign_id", "user_id"), buyers_fit), ["campaign_id", "user_id"], "left_semi"
+    )
     disc = F.col("discount") > 0
     per_order = repeat.groupBy("campaign_id", "order_id", "user_id").agg(
         F.sum("gmv").alias("gmv"),
@@ -181,6 +185,7 @@ def buyer_category_history(
     country: str,
     lo: dt.date,
     hi: dt.date,
+    buyers_fit: bool = False,
 ) -> DataFrame:
     """Distinct (user, category, line day, header day) of raw in-country lines of campaign buyers.
 
@@ -192,7 +197,7 @@ def buyer_category_history(
         (F.col("country") == country) & F.col("category").isNotNull() & F.col("order_date").between(lo, hi)
     ).select("order_id", "category", "order_date")
     users = buyers.select("user_id").distinct()
-    headers = orders.filter(F.col("user_id").isNotNull()).join(users, "user_id", "left_semi")
+    headers = orders.filter(F.col("user_id").isNotNull()).join(small(users, buyers_fit), "user_id", "left_semi")
     return (
         raw.join(headers.select("order_id", "user_id", "order_day"), "order_id")
         .select("user_id", "category", "order_date", "order_day")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promolens.functions.joins import assemble, bridge
+from promolens.functions.joins import assemble, bridge, small
 from promolens.functions.exprs import (
     count_where,
     instant_of_local_midnight,
@@ -214,6 +214,7 @@ def product_affinity(
     orders: DataFrame,
     due_skus: DataFrame,
     lookback: int,
+    buyers_fit: bool = False,
 ) -> DataFrame:
     """Buyers by earlier orders of the campaign's SKUs: new to product, occasional, frequent.
 
@@ -234,7 +235,7 @@ def product_affinity(
         (F.col("order_day") >= F.date_sub("campaign_date", lookback)) & (F.col("order_day") < F.col("campaign_date"))
     )
     per_buyer = (
-        with_user.join(buyers.select("campaign_id", "user_id"), ["campaign_id", "user_id"], "left_semi")
+        with_user.join(small(buyers.select("campaign_id", "user_id"), buyers_fit), ["campaign_id", "user_id"], "left_semi")
         .groupBy("campaign_id", "user_id")
         .agg(F.count(F.lit(1)).alias("prior_orders"))
     )

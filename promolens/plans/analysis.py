@@ -120,6 +120,7 @@ class PromoAnalysis:
         self._bounds: tuple[dt.date, dt.date] | None = None
         self._bridges_fit: bool | None = None
         self._base_dir: str | None = None
+        self._buyers_fit: bool | None = None
         self.run_id = uuid.uuid4().hex[:12]
 
     @property
@@ -263,6 +264,13 @@ class PromoAnalysis:
     def buyers(self) -> DataFrame:
         return bases.campaign_buyers(self.lines())
 
+    @property
+    def buyers_fit(self) -> bool:
+        """Whether the (materialised) buyer set fits the broadcast bound."""
+        if self._buyers_fit is None:
+            self._buyers_fit = self.buyers().count() <= self.cfg.broadcast_max_rows
+        return self._buyers_fit
+
     @_base()
     def segments(self) -> DataFrame:
         c = self.cfg
@@ -323,7 +331,7 @@ class PromoAnalysis:
     def product_affinity(self) -> DataFrame:
         lb = self.cfg.affinity_lookback_days
         return impact.product_affinity(
-            self.due(), self.buyers(), self.sales_within(-lb, -1), self.orders(), self.due_skus(), lb
+            self.due(), self.buyers(), self.sales_within(-lb, -1), self.orders(), self.due_skus(), lb, self.buyers_fit
         )
 
     @_planned
@@ -390,7 +398,7 @@ class PromoAnalysis:
     def repeat_purchase(self) -> DataFrame:
         h = self.cfg.repeat_horizon_days
         return customers.repeat_purchase(
-            self.due(), self.buyers(), self.sales_within(1, h), self.orders(), self.due_skus(), h
+            self.due(), self.buyers(), self.sales_within(1, h), self.orders(), self.due_skus(), h, self.buyers_fit
         )
 
     @_cached
@@ -398,7 +406,7 @@ class PromoAnalysis:
         lb = self.cfg.cross_sell_lookback_days
         lo, hi = self.span(-lb, -1)
         history = customers.buyer_category_history(
-            self.t.order_lines, self.orders(), self.buyers(), self.cfg.country, lo, hi
+            self.t.order_lines, self.orders(), self.buyers(), self.cfg.country, lo, hi, self.buyers_fit
         )
         return customers.cross_sell(self.due(), self.lines(), self.basket(), history, lb)
 
