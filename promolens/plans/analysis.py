@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolens.config import DEFAULT_CONFIG, PromoConfig
-from promolens.functions.joins import broadcast_bridges
+from promolens.functions.joins import bridge, broadcast_bridges
 from promolens.session import checkpoint_dir
 from promolens.operators import bases, campaigns, customers, demand, impact, inventory, program
 from promolens.sources.catalog import catalog_ingest
@@ -247,6 +247,25 @@ class PromoAnalysis:
         first, last = self.span(lo, hi)
         return self.sales().filter(F.col("order_date").between(first, last))
 
+    @_base()
+    def sku_sales(self) -> DataFrame:
+        """In-country sales lines of any due campaign SKU over the widest window any analysis needs.
+
+        One scan of the order lines, bounded by literal dates and filtered to the
+        campaign SKUs through a broadcast semi join, replaces a separate scan per
+        analysis; the campaign lines, timeline, affinity, repeat purchase and
+        reach read this smaller table instead.
+        """
+        c = self.cfg
+        lo = min(c.timeline_window[0], -c.affinity_lookback_days, 0)
+        hi = max(c.timeline_window[1], c.repeat_horizon_days, 0)
+        skus = self.due_skus().select("sku").distinct()
+        return self.sales_within(lo, hi).join(bridge(skus), "sku", "left_semi")
+
+    def sku_sales_within(self, lo: int, hi: int) -> DataFrame:
+        first, last = self.span(lo, hi)
+        return self.sku_sales().filter(F.col("order_date").between(first, last))
+
     @_base(bucket="order_id")
     def orders(self) -> DataFrame:
         return bases.order_directory(self.t.order_headers, self.cfg.country, self.cfg.vertical_token)
@@ -258,7 +277,7 @@ class PromoAnalysis:
 
     @_base()
     def lines(self) -> DataFrame:
-        return bases.campaign_lines(self.sales_within(0, 0), self.orders(), self.due_skus(), self.due_dates())
+        return bases.campaign_lines(self.sku_sales_within(0, 0), self.orders(), self.due_skus(), self.due_dates())
 
     @_base()
     def buyers(self) -> DataFrame:
@@ -280,7 +299,7 @@ class PromoAnalysis:
     def timeline(self) -> DataFrame:
         lo, hi = self.cfg.timeline_window
         window = bases.sku_days(self.due_skus(), lo, hi)
-        return bases.daily_timeline(self.sales_within(lo, hi), self.orders(), window)
+        return bases.daily_timeline(self.sku_sales_within(lo, hi), self.orders(), window)
 
     @_base()
     def basket(self) -> DataFrame:
@@ -331,7 +350,7 @@ class PromoAnalysis:
     def product_affinity(self) -> DataFrame:
         lb = self.cfg.affinity_lookback_days
         return impact.product_affinity(
-            self.due(), self.buyers(), self.sales_within(-lb, -1), self.orders(), self.due_skus(), lb, self.buyers_fit
+            self.due(), self.buyers(), self.sku_sales_within(-lb, -1), self.orders(), self.due_skus(), lb, self.buyers_fit
         )
 
     @_planned
@@ -372,7 +391,7 @@ class PromoAnalysis:
     def approx_campaign_reach(self, rsd: float = 0.01) -> DataFrame:
         lo, hi = self.cfg.timeline_window
         window = bases.sku_days(self.due_skus(), lo, hi)
-        return bases.approx_daily_reach(self.sales_within(lo, hi), self.orders(), window, rsd)
+        return bases.approx_daily_reach(self.sku_sales_within(lo, hi), self.orders(), window, rsd)
 
     # ------------------------------------------------------------------ customers
     @functools.lru_cache(maxsize=4)
@@ -398,7 +417,7 @@ class PromoAnalysis:
     def repeat_purchase(self) -> DataFrame:
         h = self.cfg.repeat_horizon_days
         return customers.repeat_purchase(
-            self.due(), self.buyers(), self.sales_within(1, h), self.orders(), self.due_skus(), h, self.buyers_fit
+            self.due(), self.buyers(), self.sku_sales_within(1, h), self.orders(), self.due_skus(), h, self.buyers_fit
         )
 
     @_cached
