@@ -191,7 +191,7 @@ def batch_export(
     )
     fresh.close()
 
-    stored_records = spark.read.parquet(f"{target}/{CAMPAIGNS}")
+    stored_records = spark.read.schema(records.schema).parquet(f"{target}/{CAMPAIGNS}")
     _programme(stored_records, now).write.mode("errorifexists").json(f"{target}/{PROGRAMME}")
     section_manifest(plan, run.t.stored_sections, now).write.mode("errorifexists").parquet(f"{target}/{MANIFEST}")
     plan.unpersist()

@@ -66,3 +66,14 @@ def test_repeat_order_with_both_kinds_of_line(spark):
     r = run.repeat_purchase().collect()[0]
     assert (r["repeat_orders"], r["full_price_orders"], r["discounted_orders"]) == (1, 1, 1)
     assert (r["full_price_gmv"], r["discounted_gmv"], r["full_price_pct"]) == (Decimal("7.00"), Decimal("3.00"), 100.0)
+
+
+def test_no_due_campaigns(spark, scratch):
+    from promolens.plans import export
+
+    future = catalog("P,1,Future,,,,2027-05-01,Pendiente")
+    run = PromoAnalysis(spark, build(spark, future, [line(1, 1, 0, 10, "Drinks", 1, 1)], [header(1, 1, 0)]))
+    assert run.impact_section().count() == 0
+    assert run.program_kpis().collect()[0]["campaigns"] == 0
+    assert export.batch_export(run, scratch).count() == 0
+    assert export.latest_snapshot(spark, scratch) is not None
