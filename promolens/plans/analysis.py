@@ -1,11 +1,14 @@
 """One analysis run over all due campaigns.
 
-:class:`PromoAnalysis` wires the operators into one Spark plan per result and
-keeps the shared bases (campaign lines, timeline, buyer segments, user days,
-baskets, stock positions) persisted for the run, so every analysis of every
-campaign reads the facts through the same few scans. No loop runs over
-campaigns on the driver; the only driver-side values are the first and last
-campaign dates (literal scan bounds) and the bridge size check.
+:class:`PromoAnalysis` wires the operators into one Spark plan per result.
+The shared bases (campaign-SKU sales, order directory, user days, campaign
+lines, timeline, buyer segments, baskets, stock positions, warehouse-day
+orders) are written once per run as Parquet tables in the session's
+checkpoint folder and read back, so every analysis of every campaign reads the
+facts through the same few scans and plans against short lineages; small
+per-campaign results are kept in memory. No loop runs over campaigns on the
+driver; the only values collected there are the first and last campaign dates
+(literal scan bounds) and row counts of small tables (broadcast size checks).
 """
 
 from __future__ import annotations
@@ -21,9 +24,9 @@ from pyspark.sql import functions as F
 
 from promolens.config import DEFAULT_CONFIG, PromoConfig
 from promolens.functions.joins import bridge, broadcast_bridges
-from promolens.session import checkpoint_dir
 from promolens.operators import bases, campaigns, customers, demand, impact, inventory, program
 from promolens.sources.catalog import catalog_ingest
+from promolens.session import checkpoint_dir
 from promolens.sources.tables import PromoTables, load_tables
 
 # Widest window, in days, that any analysis explodes a campaign SKU into.
@@ -394,14 +397,16 @@ class PromoAnalysis:
         return bases.approx_daily_reach(self.sku_sales_within(lo, hi), self.orders(), window, rsd)
 
     # ------------------------------------------------------------------ customers
-    @functools.lru_cache(maxsize=4)
     def retention_by_segment(self, include_event_day: bool | None = None) -> DataFrame:
         c = self.cfg
         flag = c.retention_include_event_day if include_event_day is None else include_event_day
-        with broadcast_bridges(self.bridges_fit):
-            return customers.retention_by_segment(
-                self.segments(), self.user_days(), c.retention_horizons, flag
-            ).persist(StorageLevel.MEMORY_AND_DISK)
+        name = f"retention_by_segment_{flag}"
+        if name not in self._cache:
+            with broadcast_bridges(self.bridges_fit):
+                self._cache[name] = customers.retention_by_segment(
+                    self.segments(), self.user_days(), c.retention_horizons, flag
+                ).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._cache[name]
 
     @_planned
     def retention_summary(self) -> DataFrame:
