@@ -31,7 +31,8 @@ class PromoConfig:
     # Campaign budget from its catalog rows: "max" or "first" (first non-zero in file order).
     budget_rule: str = "max"
 
-    segment_lookback_days: int = 120
+    # Days of history behind buyer segments; None looks at the whole history.
+    segment_lookback_days: int | None = 120
     segment_active_days: int = 30
     affinity_lookback_days: int = 120
     timeline_window: tuple[int, int] = (-30, 30)

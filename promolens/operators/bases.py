@@ -188,20 +188,19 @@ def campaign_buyers(lines: DataFrame) -> DataFrame:
     )
 
 
-def buyer_segments(buyers: DataFrame, days: DataFrame, lookback: int, active: int) -> DataFrame:
+def buyer_segments(buyers: DataFrame, days: DataFrame, lookback: int | None, active: int) -> DataFrame:
     """NEW, EXISTING or REACTIVATED per campaign buyer from in-vertical orders before ``T``.
 
-    First and last in-vertical order day in ``[T-lookback, T-1]``; NEW without
-    any, EXISTING if the last is on or after ``T-active``, else REACTIVATED.
+    First and last in-vertical order day in ``[T-lookback, T-1]`` (all earlier
+    days when ``lookback`` is None); NEW without any, EXISTING if the last is
+    on or after ``T-active``, else REACTIVATED.
     """
     history = days.filter(F.col("n_vertical") > 0).select(
         F.col("user_id").alias("h_user"), F.col("order_day").alias("h_day")
     )
-    cond = (
-        (F.col("user_id") == F.col("h_user"))
-        & (F.col("h_day") >= F.date_sub(F.col("campaign_date"), lookback))
-        & (F.col("h_day") < F.col("campaign_date"))
-    )
+    cond = (F.col("user_id") == F.col("h_user")) & (F.col("h_day") < F.col("campaign_date"))
+    if lookback is not None:
+        cond = cond & (F.col("h_day") >= F.date_sub(F.col("campaign_date"), lookback))
     joined = buyers.select("campaign_id", "campaign_date", "user_id").join(history, cond, "left").select(
         "campaign_id", "campaign_date", "user_id", F.col("h_day").alias("order_day")
     )

@@ -161,7 +161,7 @@ class PromoAnalysis:
         shared = ["orders"]
         first, last = self.bounds
         sub_first, sub_last = sub.bounds
-        if first <= sub_first and sub_last <= last:
+        if first <= sub_first and sub_last <= last and self.cfg.segment_lookback_days is not None:
             shared += ["user_days", "warehouse_day_orders", "multi_date_orders"]
         for name in shared:
             if name in self._cache:
@@ -275,7 +275,12 @@ class PromoAnalysis:
 
     @_base(bucket="user_id")
     def user_days(self) -> DataFrame:
-        first, last = self.span(-max(self.cfg.segment_lookback_days, self.cfg.stockpiling_window_days), 61)
+        c = self.cfg
+        if c.segment_lookback_days is None:
+            # Segments look at the whole history: no lower bound.
+            last = self.span(0, 61)[1]
+            return bases.user_days(self.orders().filter(F.col("order_day") <= last))
+        first, last = self.span(-max(c.segment_lookback_days, c.stockpiling_window_days), 61)
         return bases.user_days(self.orders().filter(F.col("order_day").between(first, last)))
 
     @_base()

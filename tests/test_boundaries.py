@@ -77,3 +77,14 @@ def test_no_due_campaigns(spark, scratch):
     assert run.program_kpis().collect()[0]["campaigns"] == 0
     assert export.batch_export(run, scratch).count() == 0
     assert export.latest_snapshot(spark, scratch) is not None
+
+
+def test_unbounded_segment_history(spark):
+    from promolens.config import PromoConfig
+
+    orders = [header(101, 1, 0), header(1, 1, -400)]
+    lines = [line(101, 1, 0, 10, "Drinks", 10, 1)]
+    tables = build(spark, CAT, lines, orders)
+    bounded = PromoAnalysis(spark, tables).buyer_segments().collect()[0]
+    unbounded = PromoAnalysis(spark, tables, PromoConfig(segment_lookback_days=None)).buyer_segments().collect()[0]
+    assert (bounded["segment"], unbounded["segment"]) == ("NEW", "REACTIVATED")
