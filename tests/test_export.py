@@ -94,3 +94,17 @@ def test_live_lookup_equals_catalog_campaign(spark):
     catalog_rec = export.campaign_records(run).filter(F.col("campaign_id") == "Cola_2026-03-15").collect()[0]
     assert rec[0]["impact"] == catalog_rec["impact"]
     assert rec[0]["demand_shift"] == catalog_rec["demand_shift"]
+
+
+def test_executive_totals_follow_short_window_scorecards(spark, sf001):
+    from promolens import jobs
+
+    run = jobs.analysis(spark, sf001)
+    doc = export.executive_report(run).collect()[0]
+    cards = run.net_incremental().collect()
+    assert doc["programme"]["campaigns"] == len(cards) == len(doc["scorecards"])
+    assert doc["programme"]["total_gmv"] == pytest.approx(sum(c["gmv"] for c in cards))
+    assert doc["programme"]["total_net_incremental"] == pytest.approx(sum(c["net_incremental"] for c in cards))
+    lost = sum(r["lost_gmv"] for r in run.lost_sales().collect())
+    assert doc["programme"]["total_lost_sales_gmv"] == pytest.approx(lost)
+    assert doc["cohort_returns"] == run.program_users().collect()[0]
