@@ -58,7 +58,7 @@ def _cached(method: Callable) -> Callable:
     return wrapper
 
 
-def _base(bucket: str | None = None) -> Callable:
+def _base(bucket: str | None = None, sort: str | None = None) -> Callable:
     """Materialise a shared base once per run as a Parquet table in the checkpoint folder.
 
     The table lives in the session's shared checkpoint folder, so the base
@@ -66,7 +66,9 @@ def _base(bucket: str | None = None) -> Callable:
     every analysis built on it plans against a short Parquet scan instead of
     the whole fact pipeline. With ``bucket``, the table is bucketed on that
     key (one file per bucket), so later joins on the key shuffle only their
-    other side and the large base is shuffled once, when it is written.
+    other side and the large base is shuffled once, when it is written. With
+    ``sort``, rows are sorted on that column inside each file (no shuffle), so
+    readers filtering it skip row groups by their min/max statistics.
     """
 
     def decorate(method: Callable) -> Callable:
@@ -79,6 +81,8 @@ def _base(bucket: str | None = None) -> Callable:
                 with broadcast_bridges(self.bridges_fit):
                     df = method(self)
                 if bucket is None:
+                    if sort is not None:
+                        df = df.sortWithinPartitions(sort)
                     df.write.mode("errorifexists").parquet(path)
                     self._cache[name] = self.spark.read.parquet(path)
                 else:
@@ -250,7 +254,7 @@ class PromoAnalysis:
         first, last = self.span(lo, hi)
         return self.sales().filter(F.col("order_date").between(first, last))
 
-    @_base()
+    @_base(sort="order_date")
     def sku_sales(self) -> DataFrame:
         """In-country sales lines of any due campaign SKU over the widest window any analysis needs.
 
