@@ -7,8 +7,9 @@ orders) are written once per run as Parquet tables in the session's
 checkpoint folder and read back, so every analysis of every campaign reads the
 facts through the same few scans and plans against short lineages; small
 per-campaign results are kept in memory. No loop runs over campaigns on the
-driver; the only values collected there are the first and last campaign dates
-(literal scan bounds) and row counts of small tables (broadcast size checks).
+driver; the only values collected there are the campaign dates (literal scan bounds
+and day lists, bounded by the catalog) and row counts of small tables
+(broadcast size checks).
 """
 
 from __future__ import annotations
@@ -128,6 +129,7 @@ class PromoAnalysis:
         self._bridges_fit: bool | None = None
         self._base_dir: str | None = None
         self._buyers_fit: bool | None = None
+        self._event_days: list[dt.date] | None = None
         self.run_id = uuid.uuid4().hex[:12]
 
     @property
@@ -218,6 +220,17 @@ class PromoAnalysis:
             self._bounds = (lo, hi)
         return self._bounds
 
+    @property
+    def event_days(self) -> list[dt.date]:
+        """The distinct due campaign dates: a short list bounded by the catalog."""
+        if self._event_days is None:
+            self._event_days = sorted(r[0] for r in self.due_dates().collect())
+        return self._event_days
+
+    def sales_on_event_days(self) -> DataFrame:
+        """Sales lines dated on a campaign day; the literal day list is pushed to the scan."""
+        return self.sales().filter(F.col("order_date").isin(self.event_days))
+
     def span(self, lo: int, hi: int) -> tuple[dt.date, dt.date]:
         first, last = self.bounds
         return first + dt.timedelta(days=lo), last + dt.timedelta(days=hi)
@@ -315,7 +328,7 @@ class PromoAnalysis:
 
     @_base()
     def basket(self) -> DataFrame:
-        return bases.basket_lines(self.sales_within(0, 0), self.lines(), self.due_skus(), self.due_dates())
+        return bases.basket_lines(self.sales_on_event_days(), self.lines(), self.due_skus(), self.due_dates())
 
     # ------------------------------------------------------------------ impact
     @_planned
