@@ -92,3 +92,17 @@ def test_skewed_inputs_stay_exact(spark, data_root):
     assert sorted(b.campaign_scorecard().collect()) == first
     a.close()
     b.close()
+
+
+def test_results_do_not_depend_on_broadcasting(spark, data_root):
+    """With the broadcast bound at one row, bridges and buyer sets are shuffled instead; results stay the same."""
+    from promolens.config import PromoConfig
+
+    folder = os.path.join(data_root, "sf0.001")
+    small = PromoAnalysis.from_path(spark, folder, PromoConfig(broadcast_max_rows=1))
+    assert not small.bridges_fit and not small.buyers_fit
+    default = jobs.analysis(spark, folder)
+    for name in ("impact_section", "daily_timeline", "repeat_purchase", "cross_sell", "stock_positions",
+                 "stockout_order_mix", "lost_sales", "stockpiling_test"):
+        assert sorted(getattr(small, name)().collect()) == sorted(getattr(default, name)().collect()), name
+    small.close()
