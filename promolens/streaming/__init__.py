@@ -1,0 +1 @@
+"""Structured Streaming jobs: live event-day KPIs and ledger funding."""
