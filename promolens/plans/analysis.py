@@ -77,9 +77,11 @@ def _base(bucket: str | None = None, sort: str | None = None) -> Callable:
 
         @functools.wraps(method)
         def wrapper(self: "PromoAnalysis"):
+            fits = self.bridges_fit  # measured first: it reads the catalog, itself a base
             if name not in self._cache:
-                path = f"{self.base_dir}/{name}"
-                with broadcast_bridges(self.bridges_fit):
+                attempt = uuid.uuid4().hex[:8]  # a retry never meets the remains of a failed write
+                path = f"{self.base_dir}/{name}-{attempt}"
+                with broadcast_bridges(fits):
                     df = method(self)
                 if bucket is None:
                     if sort is not None:
@@ -88,7 +90,7 @@ def _base(bucket: str | None = None, sort: str | None = None) -> Callable:
                     self._cache[name] = self.spark.read.parquet(path)
                 else:
                     n = self.buckets
-                    table = f"promolens_{self.run_id}_{name}"
+                    table = f"promolens_{self.run_id}_{name}_{attempt}"
                     (
                         df.repartition(n, bucket)
                         .write.mode("errorifexists")
@@ -176,8 +178,10 @@ class PromoAnalysis:
         return sub
 
     # ------------------------------------------------------------------ catalog
-    @_cached
+    @_base()
     def catalog_rows(self) -> DataFrame:
+        """Parsed catalog, stored in this run's own folder: every later table of the run is read
+        through it, so closing one run never drops a table that another run over the same data uses."""
         return catalog_ingest(self.t.catalog_lines)
 
     @_cached

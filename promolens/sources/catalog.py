@@ -68,7 +68,8 @@ def catalog_ingest(catalog_lines: DataFrame) -> DataFrame:
     current = F.col("n") >= 8
 
     def field(i: int) -> F.Column:
-        return F.element_at(f, i)
+        # Null past the end: filters of a later plan may be evaluated before the field count is checked.
+        return F.get(f, F.lit(i - 1))
 
     sku_text = field(2)
     date_text = F.when(current, field(7)).otherwise(field(4))

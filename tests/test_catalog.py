@@ -7,6 +7,7 @@ import pytest
 from builders import build, catalog
 from promolens.operators import campaigns
 from promolens.plans.analysis import PromoAnalysis
+from promolens.sources.catalog import catalog_ingest
 
 
 def ingest(spark, *rows):
@@ -110,3 +111,18 @@ def test_budget_rules(spark):
     first = PromoAnalysis(spark, tables, PromoConfig(budget_rule="first")).campaigns().first()
     assert (top["budget_maker"], top["budget_growth"]) == (9000.0, 5.0)
     assert (first["budget_maker"], first["budget_growth"]) == (6000.5, 5.0)
+
+
+def test_short_lines_are_dropped_in_any_filter_order(spark):
+    """A join against the rows pushes its filters below the field-count check."""
+    rows = catalog_ingest(build(spark, catalog("only one field", "P,1,A,2026-03-15,Ejecutado")).catalog_lines)
+    other = spark.createDataFrame([(1, "Ejecutado")], "sku bigint, status string")
+    assert [r["campaign_name"] for r in rows.join(other, ["sku", "status"]).collect()] == ["A"]
+
+
+def test_closing_one_run_leaves_the_others_usable(spark):
+    tables = build(spark, catalog("x", "P,1,A,2026-03-15,Ejecutado"))
+    first, second = PromoAnalysis(spark, tables), PromoAnalysis(spark, tables)
+    assert first.due().count() == second.due().count() == 1
+    first.close()
+    assert [r["campaign_name"] for r in second.campaign_status().collect()] == ["A"]
