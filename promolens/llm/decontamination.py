@@ -86,16 +86,16 @@ def contamination(
                                      F.size("window").alias("length"))).alias("found"))
     )
     candidates = work.save(candidates, "candidates")
-    found = F.expr(
-        "filter(found, c -> array_join(slice(w, c.start + 1, c.length), ' ') = c.text)"
-    )
+    # The words are bound to a lambda variable so that a text is split once, not once for each candidate.
+    found = F.transform(F.array(words("text")), lambda w: F.filter(
+        "found", lambda c: F.array_join(F.slice(w, c["start"] + 1, c["length"]), " ") == c["text"]
+    ))[0]
     hits = (
         texts.withColumn("doc_key", F.coalesce("doc_id", F.lit(0)))
         .join(
             candidates.select(F.coalesce("doc_id", F.lit(0)).alias("doc_key"), "text_hash", "found"),
             ["doc_key", "text_hash"],
         )
-        .select("doc_key", "text_hash", words("text").alias("w"), "found")
         .select("doc_key", "text_hash", found.alias("found"))
         .filter("size(found) > 0")
         .select(
