@@ -8,8 +8,9 @@ before the full sets are compared.
 
 How large groups are kept linear: documents with equal sets become one class first. Within a bucket
 each class is compared with the bucket's first class only, so a large group of near copies becomes a
-star instead of all its pairs. Pairs of a bucket that are still in different components afterwards
-are then all screened by their sketches, so no link is lost by comparing with one member.
+star instead of all its pairs. Members of a bucket that are still in different components afterwards
+are then compared all with all, inside tasks that return only links, so none is lost by comparing with
+one member.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ BANDS, ROWS = 20, 6
 SAMPLES = BANDS * ROWS
 SKETCH_WORDS = 8
 SKETCH_BITS = 64 * SKETCH_WORDS
+TILE = 512
 _MULTIPLIERS = (mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _ORDER = [np.uint64(k) for k in (0xA24BAED4963EE407, 0x9FB21C651E98DF25, 0xC2B2AE3D27D4EB4F)]
 
@@ -140,6 +142,33 @@ def _similar(percent: int):
     return run
 
 
+def _tile_links(percent: int):
+    """Links between different components among the members of a bucket's tile pair, one for each two components."""
+
+    def run(group: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()]
+        node, component, tile = (group[c].to_numpy() for c in ("node", "component", "tile"))
+        sizes = np.array([len(s) for s in sets])
+        _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        member = np.repeat(np.arange(len(sets)), sizes)[count[column] > 1]
+        column = (np.cumsum(count > 1) - 1)[column[count[column] > 1]]
+        order = np.argsort(column, kind="stable")
+        member, column = member[order], column[order]
+        common = np.zeros((len(sets), len(sets)), np.float32)
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+            a, b = np.searchsorted(column, (start, start + 4096))
+            has = np.zeros((len(sets), 4096), np.float32)
+            has[member[a:b], column[a:b] - start] = 1
+            common += has @ has.T
+        linked = (common > 0) & (100 * common >= percent * (sizes[:, None] + sizes - common))
+        linked &= (component[:, None] < component) & ((tile[:, None] != tile) | (group["first"][0] == group["second"][0]))
+        x, y = np.nonzero(linked)
+        _, one = np.unique(np.stack([component[x], component[y]]), axis=1, return_index=True)
+        return pa.table({"a": node[x[one]], "b": node[y[one]]})
+
+    return run
+
+
 def _sketch_distance(x: str, y: str) -> F.Column:
     parts = [F.bit_count(F.get(x, F.lit(i)).bitwiseXOR(F.get(y, F.lit(i)))) for i in range(SKETCH_WORDS)]
     return sum(parts[1:], parts[0])
@@ -187,43 +216,49 @@ def near_duplicates(docs: DataFrame, percent: int = 85, work: Workspace | None =
             pairs = pairs.join(sketches.select(F.col("node").alias(end), F.col("sketch").alias(f"s{end}")), end)
         return pairs.filter(_sketch_distance("sa", "sb") <= limit).select("a", "b").distinct()
 
-    stars = members.filter("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    linked = work.save(_confirmed(texts, ends(stars), percent, work), "linked")
-    first_components = work.save(connected_components(linked, work), "components")
+    def pairs_of(rows: DataFrame, x: str, y: str) -> DataFrame:
+        return rows.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
 
-    # Pairs of a bucket that are not connected yet: those whose sketches are close are compared in full.
-    placed = members.join(first_components, "node", "left").select(
-        "bucket", "node", F.coalesce("component", "node").alias("component")
-    )
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo <> hi")
-    open_rows = work.save(placed.join(mixed, "bucket", "left_semi").join(sketches, "node"), "open")
-    left, right = (
-        open_rows.select("bucket", *[F.col(c).alias(f"{c}_{e}") for c in ("node", "component", "sketch", "n_shingles")])
-        for e in "ab"
-    )
-    small, large = F.least("n_shingles_a", "n_shingles_b"), F.greatest("n_shingles_a", "n_shingles_b")
-    rest = (
-        left.join(right, "bucket")
-        .filter(
-            (F.col("component_a") < F.col("component_b")) & (small * 100 >= large * percent)
-            & (_sketch_distance("sketch_a", "sketch_b") <= limit)
+    first_links = _confirmed(texts, ends(pairs_of(members.filter("node <> leader"), "node", "leader")), percent, work)
+    components = work.save(connected_components(work.save(first_links, "linked"), work), "components")
+
+    def open_rows() -> DataFrame:
+        """Rows of the buckets whose members are not all connected yet."""
+        placed = members.join(components, "node", "left").select(
+            "bucket", "node", F.coalesce("component", "node").alias("component")
         )
-        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-        .distinct()
+        mixed = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+        return work.save(placed.join(mixed.filter("lo <> hi"), "bucket", "left_semi"), "open")
+
+    def merged(links: DataFrame) -> DataFrame:
+        """The components after ``links`` have joined some of them."""
+        bridges = work.save(links, "bridges")
+        for end in "ab":
+            at = components.select(F.col("node").alias(end), F.col("component").alias(f"c{end}"))
+            bridges = bridges.join(at, end, "left").withColumn(end, F.coalesce(f"c{end}", end)).drop(f"c{end}")
+        joined = connected_components(bridges, work).select(F.col("node").alias("component"), F.col("component").alias("joined"))
+        nodes = components.union(joined.select(F.col("component").alias("node"), "component")).distinct()
+        return work.save(nodes.join(joined, "component", "left").select("node", F.coalesce("joined", "component").alias("component")), "components")
+
+    # What is still unconnected in a bucket is compared in full, all with all, in tiles of bounded size.
+    # Buckets with the same members say the same, so one of them is enough.
+    rows = open_rows()
+    alike = rows.groupBy("bucket").agg(F.bit_xor(F.xxhash64("node")).alias("who"), F.count("*").alias("size"))
+    alike = alike.groupBy("who", "size").agg(F.min("bucket").alias("bucket"))
+    sets = work.save(_sets_of(texts, rows.select("node")), "sets")
+    tiles = (
+        rows.join(alike.select("bucket", F.ceil(F.col("size") / TILE).cast("int").alias("tiles")), "bucket")
+        .withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .select("bucket", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"), "tile", "node", "component")
+        .join(sets, "node")
     )
-    late = work.save(_confirmed(texts, rest, percent, work), "late")
-    bridges = late
-    for end in "ab":
-        at = first_components.select(F.col("node").alias(end), F.col("component").alias(f"c{end}"))
-        bridges = bridges.join(at, end, "left").withColumn(end, F.coalesce(f"c{end}", end)).drop(f"c{end}")
-    joined = work.save(connected_components(bridges, work), "joined")
-    work.drop(members, open_rows)
+    components = merged(tiles.groupBy("bucket", "first", "second").applyInArrow(_tile_links(percent), "a bigint, b bigint"))
+    work.drop(members)
 
     groups = (
         classes.select("set_a", "set_b", "n_shingles", "node")
-        .join(first_components, "node", "left")
-        .withColumn("node", F.coalesce("component", "node")).drop("component")
-        .join(joined, "node", "left")
+        .join(components, "node", "left")
         .select("set_a", "set_b", "n_shingles", F.coalesce("component", "node").alias("component_id"))
     )
     out = features.select("doc_id", "n_shingles", "set_a", "set_b").join(groups, ["set_a", "set_b", "n_shingles"], "left")
@@ -237,11 +272,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85, work: Workspace | None =
 def _confirmed(texts: DataFrame, pairs: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
     pairs = work.save(pairs, "pairs")
-    nodes = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = work.save(
-        texts.join(nodes, "doc_id", "left_semi").mapInArrow(_full_sets, "node bigint, shingles binary"), "sets"
-    )
+    sets = work.save(_sets_of(texts, pairs.select("a").union(pairs.select("b"))), "sets")
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"
     )
     return both.select("a", "b", "x", "y").mapInArrow(_similar(percent), "a bigint, b bigint")
+
+
+def _sets_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(node, shingles)`` of the listed documents."""
+    nodes = nodes.toDF("doc_id").distinct()
+    return texts.join(nodes, "doc_id", "left_semi").mapInArrow(_full_sets, "node bigint, shingles binary")
