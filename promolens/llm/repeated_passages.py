@@ -354,11 +354,14 @@ def cut_repeated_passages(docs: DataFrame, width: int = 50, work: Workspace | No
 
     question = "part int, chunk bigint, body binary"
     triggers = chunks.mapInArrow(_ask_triggers(width, parts), question)
-    shared = work.save(triggers.groupBy("part").applyInArrow(_answer_triggers, answer), "shared")
+    shared = work.save(triggers.repartition(parts, "part").groupBy("part").applyInArrow(_answer_triggers, answer), "shared")
     asked = work.save(
         chunks.join(by_chunk(shared), "chunk", "left").mapInArrow(_ask_phrases(width, parts), question), "phrases"
     )
-    first = work.save(asked.filter("part >= 0").groupBy("part").applyInArrow(_answer_phrases(width), answer), "first")
+    first = work.save(
+        asked.filter("part >= 0").repartition(parts, "part").groupBy("part").applyInArrow(_answer_phrases(width), answer),
+        "first",
+    )
     places = asked.filter("part = -1").select("chunk", F.col("body").alias("places"))
     ready = chunks.join(places, "chunk").join(by_chunk(first), "chunk", "left")
     return ready.mapInArrow(
