@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 # How byte-level vocabularies of this kind split text into words.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 400_000, 48
+_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 200_000, 48
 
 
 def _byte_characters() -> dict[str, int]:
@@ -130,9 +130,11 @@ def tokenizer_functions(spark: SparkSession, tokenizer_file: str) -> tuple[Calla
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _loaded(shared.value)
         for column in texts:
-            packed = [codec.encode(t.as_py() or "") for t in column]
-            ends = np.cumsum([0, *map(len, packed)]) // 4
-            yield pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(packed), np.int32))
+            packed, ends = bytearray(), [0]
+            for text in column:
+                packed += codec.encode(text.as_py() or "")
+                ends.append(len(packed) // 4)
+            yield pa.ListArray.from_arrays(np.array(ends, np.int32), np.frombuffer(packed, np.int32))
 
     @F.arrow_udf("string")
     def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
