@@ -249,6 +249,17 @@ def roi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis(spark, data_dir).roi_trend()
 
 
+def campaign_roi_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis(spark, data_dir).campaign_roi_series()
+
+
+def program_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete programme record, read back from the export snapshot that this call writes."""
+    from promolens.plans import export
+
+    return export.program_record(analysis(spark, data_dir))
+
+
 def run_rate_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis(spark, data_dir).run_rate_projection()
 
@@ -326,9 +337,9 @@ def live_campaign_lookup(spark: SparkSession, data_dir: str, skus=None, day=None
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str, str]:
     import uuid
 
-    from promolens.plans.export import export_root
+    from promolens.session import checkpoint_dir
 
-    base = export_root(spark).rsplit("/", 1)[0] + f"/promolens-stream/{name}-{uuid.uuid4().hex[:8]}"
+    base = f"{checkpoint_dir(spark)}/promolens-stream/{name}-{uuid.uuid4().hex[:8]}"
     return f"{base}/state", f"{base}/result", f"{base}/checkpoint"
 
 

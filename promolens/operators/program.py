@@ -314,6 +314,21 @@ def roi_trend(scorecard: DataFrame, n: int = 10) -> DataFrame:
     return s.withColumn("roi_trend", F.col("recent_avg_roi") - F.col("early_avg_roi"))
 
 
+def campaign_roi_series(scorecard: DataFrame, n: int = 10) -> DataFrame:
+    """ROI of every campaign in date order; flags mark the campaigns behind :func:`roi_trend`'s two means."""
+    positive = F.col("roi") > 0
+    order = Window.orderBy("campaign_date", "campaign_id")
+    so_far = F.sum(positive.cast("int")).over(order)
+    return scorecard.select(
+        F.row_number().over(order).cast("long").alias("position"), "campaign_id", "campaign_date", "roi",
+        so_far.alias("so_far"), F.sum(positive.cast("int")).over(Window.partitionBy()).alias("in_all"),
+    ).select(
+        "position", "campaign_id", "campaign_date", "roi",
+        F.coalesce(positive & (F.col("so_far") <= n), F.lit(False)).alias("is_early"),
+        F.coalesce(positive & (F.col("so_far") > F.col("in_all") - n), F.lit(False)).alias("is_recent"),
+    )
+
+
 def run_rate_projection(monthly: DataFrame, months: int = 3) -> DataFrame:
     """GMV, discount and net incremental per active month times ``months``, with break-even."""
     s = monthly.agg(

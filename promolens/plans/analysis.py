@@ -133,6 +133,7 @@ class PromoAnalysis:
         self._buyers_fit: bool | None = None
         self._event_days: list[dt.date] | None = None
         self.run_id = uuid.uuid4().hex[:12]
+        self.source: str | None = None  # the data folder, when the tables come from one
 
     @property
     def base_dir(self) -> str:
@@ -148,7 +149,9 @@ class PromoAnalysis:
 
     @classmethod
     def from_path(cls, spark: SparkSession, data_dir: str, config: PromoConfig = DEFAULT_CONFIG) -> "PromoAnalysis":
-        return cls(spark, load_tables(spark, data_dir), config)
+        run = cls(spark, load_tables(spark, data_dir), config)
+        run.source = data_dir.rstrip("/")
+        return run
 
     def close(self) -> None:
         """Release the in-memory tables of this run (not those borrowed from a parent run)."""
@@ -608,6 +611,10 @@ class PromoAnalysis:
     def roi_trend(self) -> DataFrame:
         return program.roi_trend(self.campaign_scorecard())
 
+    @_planned
+    def campaign_roi_series(self) -> DataFrame:
+        return program.campaign_roi_series(self.campaign_scorecard())
+
     @_planned
     def run_rate_projection(self) -> DataFrame:
         return program.run_rate_projection(self.monthly_trend())

@@ -10,6 +10,7 @@ write and a stopped run simply starts over in a fresh folder.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,10 @@ from promolens.functions.joins import assemble
 from promolens.operators import campaigns, program
 from promolens.plans.analysis import PromoAnalysis
 from promolens.session import checkpoint_dir
+from promolens.sources.tables import DISCOUNT_SOURCES
 
 # Per-campaign inputs of the programme roll-ups, stored in each record so frozen campaigns still count.
-ROLLUP_PARTS = ("scorecard", "lost_sales", "funding")
+ROLLUP_PARTS = ("scorecard", "lost_sales", "funding", "discounts")
 CAMPAIGNS = "campaigns"
 MANIFEST = "manifest"
 PROGRAMME = "programme"
@@ -86,11 +88,20 @@ def latest_due_campaign(run: PromoAnalysis) -> tuple[list[int], dt.date]:
 
 
 # ---------------------------------------------------------------- storage helpers
-def export_root(spark: SparkSession, root: str | None = None) -> str:
-    """Folder for snapshots and reports: ``root``, else ``<checkpoint folder>/promolens-export``."""
+def export_root(run: PromoAnalysis, root: str | None = None) -> str:
+    """Folder for snapshots and reports: ``root``, else one for the run's data folder.
+
+    The default lies beside the checkpoint folders of single applications and is named after the data
+    folder, so later applications find the last snapshot and data sets never mix. A run over tables that
+    did not come from a folder has nothing to carry forward and gets a folder of its own.
+    """
     if root:
         return root
-    return checkpoint_dir(spark) + "/promolens-export"
+    if run.source is None:
+        return f"{run.base_dir}/export"
+    own = checkpoint_dir(run.spark)
+    shared = run.spark.conf.get("spark.checkpoint.dir", None) or own.rsplit("/", 1)[0]
+    return f"{shared.rstrip('/')}/promolens-export/{hashlib.sha1(run.source.encode()).hexdigest()[:16]}"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -121,20 +132,30 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
 
 
 # ---------------------------------------------------------------- export
-def _programme(records: DataFrame, stamp: dt.datetime) -> DataFrame:
+USER_TOTALS = ("total_buyers", "total_new", "total_existing", "total_reactivated", "new_returned_30", "new_return_rate_pct")
+
+
+def _programme(records: DataFrame, stamp: dt.datetime, benchmark: float) -> DataFrame:
     """The programme record (one row) from stored campaign records, frozen and fresh alike."""
     scorecard = records.select("campaign_id", "scorecard.*")
-    lost = records.select("campaign_id", "lost_sales.*")
-    funding = records.select("campaign_id", "funding.*")
-    kpis = program.program_kpis(scorecard, lost)
-    money = funding.agg(
-        F.coalesce(F.sum("growth_spend"), F.lit(0)).cast("decimal(38,2)").alias("total_growth_spend"),
-        F.coalesce(F.sum("maker_spend"), F.lit(0)).cast("decimal(38,2)").alias("total_maker_spend"),
+    stock = records.select("campaign_id", "stockout.*")
+    operations = program.program_operations(
+        stock.drop("coverage_pct"), stock.select("campaign_id", "coverage_pct"), records.select("campaign_id", "funding.*")
     )
+    discounts = records.agg(*[
+        F.coalesce(F.sum(F.col("discounts")[s]), F.lit(0)).cast("decimal(38,2)").alias(f"disc_{s}") for s in DISCOUNT_SOURCES
+    ])
+    users = program.program_users(records.select(F.explode("retention_segments").alias("s")).select("s.*"), benchmark)
     monthly = program.monthly_trend(scorecard)
-    months = monthly.agg(F.sort_array(F.collect_list(F.struct(*monthly.columns))).alias("monthly"))
-    parts = [p.withColumn("_record", F.lit(1)) for p in (kpis, money, months)]
-    return assemble(parts, key="_record").drop("_record").withColumn(
+    parts = [
+        program.program_kpis(scorecard, records.select("campaign_id", "lost_sales.*")),
+        operations,
+        discounts,
+        users.select(*USER_TOTALS),
+        monthly.agg(F.sort_array(F.collect_list(F.struct(*monthly.columns))).alias("monthly")),
+        scorecard.agg(F.sort_array(F.collect_list(F.struct(*scorecard.columns))).alias("scorecards")),
+    ]
+    return assemble([p.withColumn("_record", F.lit(1)) for p in parts], key="_record").drop("_record").withColumn(
         "generated_at", F.lit(stamp).cast("timestamp_ntz")
     )
 
@@ -147,6 +168,7 @@ def export_records(run: PromoAnalysis) -> DataFrame:
             _nested(run.campaign_scorecard(), "scorecard"),
             _nested(run.lost_sales(), "lost_sales"),
             _nested(run.funding_split(), "funding"),
+            _nested(run.discount_breakdown(), "discounts"),
         ],
     )
 
@@ -157,45 +179,72 @@ def batch_export(
     force: bool | None = None,
     now: dt.datetime | None = None,
 ) -> DataFrame:
-    """Run the export and return its section manifest, read back from the new snapshot.
+    """Run the export and return its section manifest, read back from the new snapshot."""
+    return run.spark.read.parquet(f"{write_snapshot(run, root, force, now)}/{MANIFEST}")
 
-    Non-frozen campaigns are analysed together in one sub-run restricted to
-    them, so the facts are read once for all of them and only over their
-    windows; frozen campaigns keep the previous snapshot's records. The
-    records are written partitioned by ``campaign_id``, then the programme
-    record, then the manifest, which marks the snapshot complete.
+
+def write_snapshot(
+    run: PromoAnalysis,
+    root: str | None = None,
+    force: bool | None = None,
+    now: dt.datetime | None = None,
+) -> str:
+    """Run the export and return the folder of the new snapshot.
+
+    A frozen campaign keeps its record of the previous snapshot. All others, and frozen ones that the
+    previous snapshot lacks, are analysed together in one sub-run, so the facts are read once for all of
+    them and only over their windows, and every due campaign is in every snapshot. The records are written
+    partitioned by ``campaign_id``, then the programme record, then the manifest, which marks the snapshot
+    complete.
     """
     spark = run.spark
     cfg = run.cfg
     force = cfg.force_refresh if force is None else force
     now = now or dt.datetime.now().replace(microsecond=0)
-    root = export_root(spark, root)
+    root = export_root(run, root)
     previous = latest_snapshot(spark, root)
     target = f"{root}/snapshot-{now:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
 
     plan = refresh_plan(run.due(), run.t.stored_sections, cfg.as_of, cfg.freeze_days, force).persist()
-    fresh_ids = plan.filter(F.col("action") != "FROZEN").select("campaign_id")
-    frozen_ids = plan.filter(F.col("action") == "FROZEN").select("campaign_id")
-    fresh_campaigns = run.campaign_table().select(*campaigns.CAMPAIGN_COLUMNS).join(
-        fresh_ids, "campaign_id", "left_semi"
+    kept = None if previous is None else _read_existing(spark, f"{previous}/{CAMPAIGNS}")
+    if kept is not None and {*ROLLUP_PARTS, "generated_at"} <= set(kept.columns):
+        kept = kept.join(plan.filter(F.col("action") == "FROZEN").select("campaign_id"), "campaign_id", "left_semi")
+    else:
+        kept = None  # nothing stored, or stored without what the programme record needs
+    due = run.due().select(*campaigns.CAMPAIGN_COLUMNS)
+    fresh = run.derive(due if kept is None else due.join(kept.select("campaign_id"), "campaign_id", "left_anti"))
+    records = export_records(fresh).withColumns(
+        {"computed_as_of": F.lit(cfg.as_of), "generated_at": F.lit(now).cast("timestamp_ntz")}
     )
-    fresh = run.derive(fresh_campaigns)
-    records = export_records(fresh).withColumn("computed_as_of", F.lit(cfg.as_of))
-    if previous is not None:
-        kept = _read_existing(spark, f"{previous}/{CAMPAIGNS}")
-        if kept is not None:
-            kept = kept.join(frozen_ids, "campaign_id", "left_semi")
-            records = records.unionByName(kept, allowMissingColumns=True)
+    if kept is not None:
+        records = records.unionByName(kept, allowMissingColumns=True)
     records.repartition("campaign_id").write.mode("errorifexists").partitionBy("campaign_id").parquet(
         f"{target}/{CAMPAIGNS}"
     )
     fresh.close()
 
     stored_records = spark.read.schema(records.schema).parquet(f"{target}/{CAMPAIGNS}")
-    _programme(stored_records, now).write.mode("errorifexists").json(f"{target}/{PROGRAMME}")
+    _programme(stored_records, now, cfg.new_return_benchmark).write.mode("errorifexists").json(f"{target}/{PROGRAMME}")
     section_manifest(plan, run.t.stored_sections, now).write.mode("errorifexists").parquet(f"{target}/{MANIFEST}")
     plan.unpersist()
-    return spark.read.parquet(f"{target}/{MANIFEST}")
+    return target
+
+
+# Columns of the stored programme record, apart from its lists of months and scorecards.
+PROGRAM_RECORD = """campaigns bigint, total_gmv double, total_discount double, avg_roi double, total_net_incremental double,
+    net_positive_count bigint, net_positive_pct double, avg_multiplier double, total_net_units bigint, total_net_gmv double,
+    generation_count bigint, neutral_count bigint, destruction_count bigint, total_post_dip double, post_dip_pct double,
+    total_lost_sales_gmv double, lost_sales_pct double, potential_gmv double, value_verdict string,
+    avg_sell_through_pct double, avg_coverage_pct double, avg_soldout_pct double,
+    total_growth_spend decimal(38,2), total_maker_spend decimal(38,2), disc_platform decimal(38,2),
+    disc_makers decimal(38,2), disc_commercial decimal(38,2), disc_partners decimal(38,2), disc_shrinkage decimal(38,2),
+    disc_blackbox decimal(38,2), disc_monetization decimal(38,2), total_buyers bigint, total_new bigint,
+    total_existing bigint, total_reactivated bigint, new_returned_30 bigint, new_return_rate_pct double"""
+
+
+def program_record(run: PromoAnalysis, root: str | None = None, force: bool | None = None) -> DataFrame:
+    """Run the export and read the programme record back from the snapshot it wrote: one row."""
+    return run.spark.read.schema(PROGRAM_RECORD).json(f"{write_snapshot(run, root, force)}/{PROGRAMME}")
 
 
 def _read_existing(spark: SparkSession, path: str) -> DataFrame | None:
@@ -222,8 +271,7 @@ def section_manifest(plan: DataFrame, stored_sections: DataFrame, stamp: dt.date
 
 def incremental_refresh(run: PromoAnalysis, root: str | None = None, force: bool | None = None) -> dict[str, DataFrame]:
     """Run the export; return the new snapshot's campaign records, programme record and manifest."""
-    batch_export(run, root, force)
-    snap = latest_snapshot(run.spark, export_root(run.spark, root))
+    snap = write_snapshot(run, root, force)
     return {
         CAMPAIGNS: run.spark.read.parquet(f"{snap}/{CAMPAIGNS}"),
         PROGRAMME: run.spark.read.json(f"{snap}/{PROGRAMME}"),
@@ -284,12 +332,11 @@ def campaign_report(run: PromoAnalysis, root: str | None = None, now: dt.datetim
     """
     spark = run.spark
     now = now or dt.datetime.now().replace(microsecond=0)
-    target = f"{export_root(spark, root)}/report-{now:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
+    target = f"{export_root(run, root)}/report-{now:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
     records = export_records(run).withColumn("generated_at", F.lit(now).cast("timestamp_ntz"))
     records.write.mode("errorifexists").json(f"{target}/{CAMPAIGNS}")
-    _programme(spark.read.schema(records.schema).json(f"{target}/{CAMPAIGNS}"), now).write.mode(
-        "errorifexists"
-    ).json(f"{target}/{PROGRAMME}")
+    stored_records = spark.read.schema(records.schema).json(f"{target}/{CAMPAIGNS}")
+    _programme(stored_records, now, run.cfg.new_return_benchmark).write.mode("errorifexists").json(f"{target}/{PROGRAMME}")
     return spark.read.schema(records.schema).json(f"{target}/{CAMPAIGNS}")
 
 

@@ -63,6 +63,37 @@ def test_export_reuses_frozen_results(spark, scratch):
     assert programme["campaigns"] == 2 and programme["total_gmv"] == pytest.approx(150.0)
 
 
+def test_every_due_campaign_is_in_every_snapshot(spark, sf001, scratch):
+    """Campaigns that the manifest calls stored are computed when the previous snapshot lacks them."""
+    from promolens import jobs
+
+    run = jobs.analysis(spark, sf001)
+    first = export.program_record(run, scratch).collect()[0]
+    kpis = run.program_kpis().collect()[0]
+    assert first["campaigns"] == run.due().count()
+    expected = kpis.asDict() | run.program_operations().collect()[0].asDict() | run.program_users().collect()[0].asDict()
+    for name, value in first.asDict().items():
+        if name in expected:
+            assert value == (pytest.approx(expected[name]) if isinstance(value, float) else expected[name]), name
+    assert float(sum(first[c] for c in first.asDict() if c.startswith("disc_"))) == pytest.approx(first["total_discount"])
+    second = export.program_record(run, scratch).collect()[0]
+    assert [pytest.approx(v) if isinstance(v, float) else v for v in first] == list(second)
+    snap = export.latest_snapshot(spark, scratch)
+    stamps = spark.read.parquet(f"{snap}/campaigns").groupBy("generated_at").count().count()
+    assert stamps == 2  # frozen records were reused, the others computed again
+
+
+def test_roi_series_gives_the_trend(spark, sf001):
+    from promolens import jobs
+
+    run = jobs.analysis(spark, sf001)
+    series, trend = run.campaign_roi_series().collect(), run.roi_trend().collect()[0]
+    assert sorted(r["position"] for r in series) == list(range(1, run.due().count() + 1))
+    for flag, mean in (("is_early", "early_avg_roi"), ("is_recent", "recent_avg_roi")):
+        rois = [r["roi"] for r in series if r[flag]]
+        assert sum(rois) / len(rois) == pytest.approx(trend[mean])
+
+
 def test_incomplete_snapshot_is_ignored(spark, scratch):
     spark.createDataFrame([(1,)], "x int").write.parquet(f"{scratch}/snapshot-29990101000000-partial/campaigns")
     assert export.latest_snapshot(spark, scratch) is None
