@@ -8,10 +8,11 @@ so each task keeps the ids of the words it has seen, within a bound. Decoding jo
 
 from __future__ import annotations
 
-import heapq
 import json
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 # How byte-level vocabularies of this kind split text into words.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 200_000, 48
+_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 400_000, 48
 
 
 def _byte_characters() -> dict[str, int]:
@@ -40,7 +41,7 @@ class _Words(dict):
         self._encode = encode
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self._encode(word.encode()), np.int32).tobytes()
+        ids = array("i", self._encode(word.encode())).tobytes()
         if len(word) <= _REMEMBERED_LENGTH:
             if len(self) >= _REMEMBERED_WORDS:
                 self.clear()
@@ -65,10 +66,13 @@ class BytePairs:
         self.first = [0] * 256
         for char, byte in to_byte.items():
             self.first[byte] = vocab[char]
-        self.merges = {}
+        # A pair of neighbours is one number, left * size + right; ranks lead back to it and to what it makes.
+        self.size, self.ranks, self.pairs, self.made = size, {}, [], []
         for rank, pair in enumerate(spec["model"]["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges[vocab[left], vocab[right]] = (rank, vocab[left + right])
+            self.pairs.append(vocab[left] * size + vocab[right])
+            self.made.append(vocab[left + right])
+            self.ranks[self.pairs[-1]] = rank
         self.words = _Words(self.merge)
         self.split = regex.compile(WORD_PATTERN).findall
         self.parts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split if self.special else None
@@ -76,26 +80,26 @@ class BytePairs:
     def merge(self, word: bytes) -> list[int]:
         """Ids of one word."""
         ids = [self.first[b] for b in word]
-        n, merges = len(ids), self.merges
+        n, size, rank_of = len(ids), self.size, self.ranks.get
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        queue = []
-        for i in range(n - 1):
-            if found := merges.get((ids[i], ids[i + 1])):
-                queue.append((found[0], i, ids[i], ids[i + 1], found[1]))
-        heapq.heapify(queue)
+        # An entry is rank * n + position, so the lowest rank comes first and the leftmost of equals.
+        queue = [r * n + i for i in range(n - 1) if (r := rank_of(ids[i] * size + ids[i + 1])) is not None]
+        heapify(queue)
         while queue:
-            _, i, left, right, merged = heapq.heappop(queue)
+            rank, i = divmod(heappop(queue), n)
             j = after[i]
-            if ids[i] != left or j >= n or ids[j] != right:
+            if j == n or ids[i] < 0 or ids[i] * size + ids[j] != self.pairs[rank]:
                 continue  # stale: one of the two symbols has merged with another
-            ids[i], ids[j] = merged, -1
+            ids[i] = merged = self.made[rank]
+            ids[j] = -1
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if found := merges.get((merged, ids[k])):
-                    heapq.heappush(queue, (found[0], i, merged, ids[k], found[1]))
-            if (h := before[i]) >= 0 and (found := merges.get((ids[h], merged))):
-                heapq.heappush(queue, (found[0], h, ids[h], merged, found[1]))
+                if (r := rank_of(merged * size + ids[k])) is not None:
+                    heappush(queue, r * n + i)
+            h = before[i]
+            if h >= 0 and (r := rank_of(ids[h] * size + merged)) is not None:
+                heappush(queue, r * n + h)
         return [i for i in ids if i >= 0]
 
     def encode(self, text: str) -> bytes:
