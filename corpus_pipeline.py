@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from promolens.llm.byte_pairs import tokenizer_functions
 from promolens.llm.decontamination import contamination
@@ -47,7 +48,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     ).select(*docs.columns)
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())  # a type object: a type name would need a running session at import
 def _whole_characters(kept):
     import pyarrow as pa
 
