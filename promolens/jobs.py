@@ -18,9 +18,16 @@ from promolens.sources.tables import read_table
 _RUNS: dict[tuple, PromoAnalysis] = {}
 
 
+def _input_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Name, size and time of change of each table in ``data_dir``, so that changed input starts a new analysis."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    tables = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    return tuple(sorted((t.getPath().getName(), t.getLen(), t.getModificationTime()) for t in tables))
+
+
 def analysis(spark: SparkSession, data_dir: str, config: PromoConfig = DEFAULT_CONFIG) -> PromoAnalysis:
     """The shared analysis of ``data_dir`` for this session and configuration."""
-    key = (spark.sparkContext.applicationId, id(spark), os.path.abspath(data_dir), config)
+    key = (spark.sparkContext.applicationId, id(spark), os.path.abspath(data_dir), _input_state(spark, data_dir), config)
     run = _RUNS.get(key)
     if run is None:
         run = _RUNS[key] = PromoAnalysis.from_path(spark, data_dir, config)

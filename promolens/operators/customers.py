@@ -185,19 +185,22 @@ def buyer_category_history(
     country: str,
     lo: dt.date,
     hi: dt.date,
+    lookback: int,
     buyers_fit: bool = False,
 ) -> DataFrame:
     """Distinct (user, category, line day, header day) of raw in-country lines of campaign buyers.
 
     Reads the raw lines (``counts_to_gmv`` ignored) between the literal bounds
-    ``lo``/``hi``, which Spark pushes to the scan, and keeps only users who
-    bought in some campaign (a semi join on the distinct buyer ids).
+    ``lo``/``hi``, which Spark pushes to the scan, of orders placed up to
+    ``lookback`` days before a campaign that the same user bought in. The
+    headers are cut to these orders before the lines are joined.
     """
     raw = order_lines.filter(
         (F.col("country") == country) & F.col("category").isNotNull() & F.col("order_date").between(lo, hi)
     ).select("order_id", "category", "order_date")
-    users = buyers.select("user_id").distinct()
-    headers = orders.filter(F.col("user_id").isNotNull()).join(small(users, buyers_fit), "user_id", "left_semi")
+    bought = buyers.select(F.col("user_id").alias("b_user"), "campaign_date").distinct()
+    before = (F.col("user_id") == F.col("b_user")) & F.datediff("campaign_date", "order_day").between(1, lookback)
+    headers = orders.join(small(bought, buyers_fit), before, "left_semi")
     return (
         raw.join(headers.select("order_id", "user_id", "order_day"), "order_id")
         .select("user_id", "category", "order_date", "order_day")

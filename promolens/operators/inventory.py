@@ -189,58 +189,40 @@ def stockout_summary(due: DataFrame, positions: DataFrame, kpis: DataFrame) -> D
     )
 
 
-def warehouse_order_days(sales: DataFrame, lo: dt.date, hi: dt.date) -> tuple[DataFrame, DataFrame]:
-    """Distinct orders per warehouse and day, and the orders whose lines carry several dates.
+def warehouse_order_days(sales: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
+    """Orders per warehouse by line date and the order's previous date there.
 
-    Returns ``(day_counts, multi_day)``: ``day_counts(warehouse_id, day, n)``
-    and ``multi_day(warehouse_id, order_id, day)`` listing each date of an
-    order seen on more than one date at that warehouse.
+    Returns ``warehouse_id, day, previous, n``. Most orders have one date and a
+    null ``previous``; one whose lines carry several dates is counted under each
+    of them. This small table answers any window exactly, see
+    :func:`window_capacity`, after one aggregation over the lines.
     """
     per_order = (
         sales.filter(F.col("order_date").between(lo, hi))
         .groupBy("warehouse_id", "order_id")
-        .agg(F.collect_set("order_date").alias("dates"))
+        .agg(F.sort_array(F.collect_set("order_date")).alias("dates"))
     )
-    day_counts = (
-        per_order.select("warehouse_id", F.explode("dates").alias("day")).groupBy("warehouse_id", "day").count()
+    steps = F.transform("dates", lambda day, i: F.struct(day.alias("day"), F.get("dates", i - 1).alias("previous")))
+    return (
+        per_order.select("warehouse_id", F.inline(steps))
+        .groupBy("warehouse_id", "day", "previous")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    multi = per_order.filter(F.size("dates") > 1).select("warehouse_id", "order_id", F.explode("dates").alias("day"))
-    return day_counts.withColumnRenamed("count", "n"), multi
 
 
-def window_capacity(
-    due: DataFrame,
-    day_counts: DataFrame,
-    multi: DataFrame,
-    lo: int,
-    hi: int,
-) -> DataFrame:
+def window_capacity(due: DataFrame, order_days: DataFrame, lo: int, hi: int) -> DataFrame:
     """Exact distinct orders per campaign and warehouse with a date in ``[T+lo, T+hi]``.
 
-    Sums per-day distinct counts over the window, then removes the double
-    counts of orders seen on more than one date inside the window.
+    An order counts at its first date inside the window: the one whose previous
+    date is missing or lies before the window.
     """
-    days = campaign_days(due, lo, hi).select("campaign_id", "day")
-    summed = (
-        day_counts.join(bridge(days), "day")
-        .groupBy("campaign_id", "warehouse_id")
-        .agg(F.sum("n").alias("n"))
-    )
-    overlap = (
-        multi.join(bridge(days), "day")
-        .groupBy("campaign_id", "warehouse_id", "order_id")
-        .agg((F.count(F.lit(1)) - 1).alias("extra"))
-        .groupBy("campaign_id", "warehouse_id")
-        .agg(F.sum("extra").alias("extra"))
-    )
+    days = campaign_days(due, lo, hi).select("campaign_id", "campaign_date", "day")
+    first_inside = F.col("previous").isNull() | (F.col("previous") < F.date_add("campaign_date", lo))
     return (
-        summed.join(overlap, ["campaign_id", "warehouse_id"], "left")
-        .select(
-            "campaign_id",
-            "warehouse_id",
-            (F.col("n") - F.coalesce(F.col("extra"), F.lit(0))).cast("long").alias("capacity"),
-        )
-        .filter(F.col("capacity") > 0)
+        order_days.join(bridge(days), "day")
+        .filter(first_inside)
+        .groupBy("campaign_id", "warehouse_id")
+        .agg(F.sum("n").alias("capacity"))
     )
 
 

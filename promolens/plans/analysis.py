@@ -86,11 +86,13 @@ def _base(bucket: str | None = None, sort: str | None = None) -> Callable:
                 if bucket is None:
                     if sort is not None:
                         df = df.sortWithinPartitions(sort)
+                    self._written.append((path, None))
                     df.write.mode("errorifexists").parquet(path)
                     self._cache[name] = self.spark.read.parquet(path)
                 else:
                     n = self.buckets
                     table = f"promolens_{self.run_id}_{name}_{attempt}"
+                    self._written.append((path, table))
                     (
                         df.repartition(n, bucket)
                         .write.mode("errorifexists")
@@ -111,7 +113,9 @@ class PromoAnalysis:
     """All analyses of one run, over the tables in ``tables``.
 
     ``campaign_table`` replaces the catalog's campaigns (for ad hoc lookups);
-    it needs the columns of :func:`campaigns.campaign_build`.
+    it needs the columns of :func:`campaigns.campaign_build`. With ``lookup``,
+    the run serves one campaign: it reads only the order headers that this
+    campaign needs instead of storing a directory of all orders.
     """
 
     def __init__(
@@ -120,6 +124,7 @@ class PromoAnalysis:
         tables: PromoTables,
         config: PromoConfig = DEFAULT_CONFIG,
         campaign_table: DataFrame | None = None,
+        lookup: bool = False,
     ):
         self.spark = spark
         self.t = tables
@@ -127,6 +132,9 @@ class PromoAnalysis:
         self._campaign_table = campaign_table
         self._cache: dict[str, DataFrame] = {}
         self._borrowed: set[str] = set()
+        self._lookup = lookup
+        self._written: list[tuple[str, str | None]] = []  # folder and table name of each base
+        self._derived: list[PromoAnalysis] = []
         self._bounds: tuple[dt.date, dt.date] | None = None
         self._bridges_fit: bool | None = None
         self._base_dir: str | None = None
@@ -154,13 +162,26 @@ class PromoAnalysis:
         return run
 
     def close(self) -> None:
-        """Release the in-memory tables of this run (not those borrowed from a parent run)."""
+        """Release the in-memory tables and delete the bases of this run and of those derived from it.
+
+        Tables borrowed from a parent run stay. Results that were not yet computed can't be any more.
+        """
+        for run in self._derived:
+            run.close()
+        self._derived.clear()
         for name, df in self._cache.items():
             if name not in self._borrowed:
                 df.unpersist()
         self._cache.clear()
-
-    def derive(self, campaign_table: DataFrame) -> "PromoAnalysis":
+        sc = self.spark.sparkContext
+        while self._written:
+            path, table = self._written.pop()
+            if table is not None:
+                self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def derive(self, campaign_table: DataFrame, lookup: bool = False) -> "PromoAnalysis":
         """A run over other campaigns on the same tables, reusing this run's bases where valid.
 
         The order directory does not depend on campaigns and is always shared.
@@ -168,12 +189,13 @@ class PromoAnalysis:
         materialised here and the new campaigns' dates lie within this run's
         date span, since they are built over that span.
         """
-        sub = PromoAnalysis(self.spark, self.t, self.cfg, campaign_table=campaign_table)
+        sub = PromoAnalysis(self.spark, self.t, self.cfg, campaign_table=campaign_table, lookup=lookup)
+        self._derived.append(sub)
         shared = ["orders"]
         first, last = self.bounds
         sub_first, sub_last = sub.bounds
         if first <= sub_first and sub_last <= last and self.cfg.segment_lookback_days is not None:
-            shared += ["user_days", "warehouse_day_orders", "multi_date_orders"]
+            shared += ["user_days", "warehouse_orders"]
         for name in shared:
             if name in self._cache:
                 sub._cache[name] = self._cache[name]
@@ -295,21 +317,62 @@ class PromoAnalysis:
 
     @_base(bucket="order_id")
     def orders(self) -> DataFrame:
-        return bases.order_directory(self.t.order_headers, self.cfg.country, self.cfg.vertical_token)
+        return self._directory(self.t.order_headers)
 
-    @_base(bucket="user_id")
-    def user_days(self) -> DataFrame:
+    def _directory(self, headers: DataFrame) -> DataFrame:
+        return bases.order_directory(headers, self.cfg.country, self.cfg.vertical_token)
+
+    @property
+    def _stores_orders(self) -> bool:
+        return not self._lookup or "orders" in self._cache
+
+    def orders_of(self, sales: DataFrame) -> DataFrame:
+        """Directory entries that ``sales`` can match; a lookup reads the headers of these orders only."""
+        if self._stores_orders:
+            return self.orders()
+        return self._directory(self.t.order_headers.join(sales.select("order_id"), "order_id", "left_semi"))
+
+    def orders_between(self, first: dt.date | None, last: dt.date, of_buyers: bool = False) -> DataFrame:
+        """Directory entries of orders placed on the days from ``first`` (None: any) to ``last``.
+
+        A lookup pushes the bounds to the scan of the headers and, with ``of_buyers``, drops the orders
+        of everyone else before anything is shuffled.
+        """
+        if self._stores_orders:
+            day = F.col("order_day")
+            return self.orders().filter(day <= last if first is None else day.between(first, last))
+        headers = self.t.order_headers.filter(
+            F.col("order_ts") < F.lit(last + dt.timedelta(days=1)).cast("timestamp_ntz")
+        )
+        if first is not None:
+            headers = headers.filter(F.col("order_ts") >= F.lit(first).cast("timestamp_ntz"))
+        if of_buyers:
+            headers = headers.join(self.buyers().select("user_id"), "user_id", "left_semi")
+        return self._directory(headers)
+
+    def _history_span(self) -> tuple[dt.date | None, dt.date]:
         c = self.cfg
         if c.segment_lookback_days is None:
-            # Segments look at the whole history: no lower bound.
-            last = self.span(0, 61)[1]
-            return bases.user_days(self.orders().filter(F.col("order_day") <= last))
-        first, last = self.span(-max(c.segment_lookback_days, c.stockpiling_window_days), 61)
-        return bases.user_days(self.orders().filter(F.col("order_day").between(first, last)))
+            return None, self.span(0, 61)[1]  # segments look at the whole history
+        return self.span(-max(c.segment_lookback_days, c.stockpiling_window_days), 61)
+
+    @_base(bucket="user_id")
+    def user_days(self) -> DataFrame:
+        return bases.user_days(self.orders_between(*self._history_span()))
+
+    @_base()
+    def _days_of_buyers(self) -> DataFrame:
+        return bases.user_days(self.orders_between(*self._history_span(), of_buyers=True))
+
+    def buyer_days(self) -> DataFrame:
+        """Days of at least all campaign buyers: the shared table, or in a lookup theirs alone."""
+        stored = self._stores_orders or "user_days" in self._cache
+        return self.user_days() if stored else self._days_of_buyers()
 
     @_base()
     def lines(self) -> DataFrame:
-        return bases.campaign_lines(self.sku_sales_within(0, 0), self.orders(), self.due_skus(), self.due_dates())
+        sales = self.sku_sales_within(0, 0)
+        return bases.campaign_lines(sales, self.orders_of(sales), self.due_skus(), self.due_dates())
 
     @_base()
     def buyers(self) -> DataFrame:
@@ -325,13 +388,14 @@ class PromoAnalysis:
     @_base()
     def segments(self) -> DataFrame:
         c = self.cfg
-        return bases.buyer_segments(self.buyers(), self.user_days(), c.segment_lookback_days, c.segment_active_days)
+        return bases.buyer_segments(self.buyers(), self.buyer_days(), c.segment_lookback_days, c.segment_active_days)
 
     @_base()
     def timeline(self) -> DataFrame:
         lo, hi = self.cfg.timeline_window
         window = bases.sku_days(self.due_skus(), lo, hi)
-        return bases.daily_timeline(self.sku_sales_within(lo, hi), self.orders(), window)
+        sales = self.sku_sales_within(lo, hi)
+        return bases.daily_timeline(sales, self.orders_of(sales), window)
 
     @_base()
     def basket(self) -> DataFrame:
@@ -381,8 +445,9 @@ class PromoAnalysis:
     @_cached
     def product_affinity(self) -> DataFrame:
         lb = self.cfg.affinity_lookback_days
+        sales = self.sku_sales_within(-lb, -1)
         return impact.product_affinity(
-            self.due(), self.buyers(), self.sku_sales_within(-lb, -1), self.orders(), self.due_skus(), lb, self.buyers_fit
+            self.due(), self.buyers(), sales, self.orders_of(sales), self.due_skus(), lb, self.buyers_fit
         )
 
     @_planned
@@ -423,7 +488,8 @@ class PromoAnalysis:
     def approx_campaign_reach(self, rsd: float = 0.01) -> DataFrame:
         lo, hi = self.cfg.timeline_window
         window = bases.sku_days(self.due_skus(), lo, hi)
-        return bases.approx_daily_reach(self.sku_sales_within(lo, hi), self.orders(), window, rsd)
+        sales = self.sku_sales_within(lo, hi)
+        return bases.approx_daily_reach(sales, self.orders_of(sales), window, rsd)
 
     # ------------------------------------------------------------------ customers
     def retention_by_segment(self, include_event_day: bool | None = None) -> DataFrame:
@@ -433,7 +499,7 @@ class PromoAnalysis:
         if name not in self._cache:
             with broadcast_bridges(self.bridges_fit):
                 self._cache[name] = customers.retention_by_segment(
-                    self.segments(), self.user_days(), c.retention_horizons, flag
+                    self.segments(), self.buyer_days(), c.retention_horizons, flag
                 ).persist(StorageLevel.MEMORY_AND_DISK)
         return self._cache[name]
 
@@ -450,8 +516,9 @@ class PromoAnalysis:
     @_cached
     def repeat_purchase(self) -> DataFrame:
         h = self.cfg.repeat_horizon_days
+        sales = self.sku_sales_within(1, h)
         return customers.repeat_purchase(
-            self.due(), self.buyers(), self.sku_sales_within(1, h), self.orders(), self.due_skus(), h, self.buyers_fit
+            self.due(), self.buyers(), sales, self.orders_of(sales), self.due_skus(), h, self.buyers_fit
         )
 
     @_cached
@@ -459,7 +526,8 @@ class PromoAnalysis:
         lb = self.cfg.cross_sell_lookback_days
         lo, hi = self.span(-lb, -1)
         history = customers.buyer_category_history(
-            self.t.order_lines, self.orders(), self.buyers(), self.cfg.country, lo, hi, self.buyers_fit
+            self.t.order_lines, self.orders_between(lo, hi, of_buyers=True), self.buyers(), self.cfg.country, lo, hi, lb,
+            self.buyers_fit,
         )
         return customers.cross_sell(self.due(), self.lines(), self.basket(), history, lb)
 
@@ -507,23 +575,13 @@ class PromoAnalysis:
     def stockout_summary(self) -> DataFrame:
         return inventory.stockout_summary(self.due(), self.positions_by_city(), self.impact_kpis())
 
-    def _order_days(self) -> tuple[DataFrame, DataFrame]:
-        lb = max(self.cfg.order_mix_lookback_days, self.cfg.lost_sales_lookback_days)
-        lo, hi = self.span(-lb, -1)
-        return inventory.warehouse_order_days(self.sales(), lo, hi)
-
-    @_base()
-    def warehouse_day_orders(self) -> DataFrame:
-        return self._order_days()[0]
-
     @_base()
-    def multi_date_orders(self) -> DataFrame:
-        return self._order_days()[1]
+    def warehouse_orders(self) -> DataFrame:
+        lb = max(self.cfg.order_mix_lookback_days, self.cfg.lost_sales_lookback_days)
+        return inventory.warehouse_order_days(self.sales(), *self.span(-lb, -1))
 
     def _capacity(self, lookback: int) -> DataFrame:
-        return inventory.window_capacity(
-            self.due(), self.warehouse_day_orders(), self.multi_date_orders(), -lookback, -1
-        )
+        return inventory.window_capacity(self.due(), self.warehouse_orders(), -lookback, -1)
 
     @_cached
     def stockout_order_mix(self) -> DataFrame:

@@ -76,7 +76,7 @@ def adhoc_campaign(spark: SparkSession, skus: list[int], day: dt.date) -> DataFr
 
 def adhoc_analysis(run: PromoAnalysis, skus: list[int], day: dt.date) -> PromoAnalysis:
     """An analysis of one ad hoc campaign over the same tables and settings."""
-    return run.derive(adhoc_campaign(run.spark, skus, day))
+    return run.derive(adhoc_campaign(run.spark, skus, day), lookup=True)
 
 
 def latest_due_campaign(run: PromoAnalysis) -> tuple[list[int], dt.date]:

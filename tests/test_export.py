@@ -1,6 +1,9 @@
 """Refresh plan, snapshot export with frozen reuse, nested report round trip."""
 
 import datetime as dt
+import os
+import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,6 +130,44 @@ def test_live_lookup_equals_catalog_campaign(spark):
     assert rec[0]["demand_shift"] == catalog_rec["demand_shift"]
 
 
+def test_lookup_stores_no_order_directory_and_equals_the_catalog_campaign(spark):
+    run = PromoAnalysis(spark, worked_example(spark))
+    lookup = export.adhoc_analysis(run, [2, 1], dt.date(2026, 3, 15))
+    names = ["impact_section", "daily_timeline", "retention_by_segment", "repeat_purchase", "cross_sell"]
+    found = {name: getattr(lookup, name)().drop("campaign_id").collect() for name in names}
+    assert not {"orders", "user_days"} & set(lookup._cache)
+    for name in names:
+        same = getattr(run, name)().filter(F.col("campaign_id") == "Cola_2026-03-15").drop("campaign_id").collect()
+        assert sorted(map(str, found[name])) == sorted(map(str, same)), name
+
+
+def test_closing_a_run_deletes_its_own_tables_only(spark):
+    tables = worked_example(spark)
+    run, other = PromoAnalysis(spark, tables), PromoAnalysis(spark, tables)
+    for r in (run, other):
+        r.segments()
+    folders = [Path(path.removeprefix("file:")) for path, _ in run._written]
+    names = [table for _, table in run._written if table]
+    assert names and all(f.exists() for f in folders)
+    run.close()
+    assert not any(f.exists() for f in folders) and not any(map(spark.catalog.tableExists, names))
+    assert other.user_mix().count() == other.due().count()
+    assert run.user_mix().collect() == other.user_mix().collect()  # a closed run builds its tables anew
+
+
+def test_changed_input_starts_a_new_analysis(spark, sf001, tmp_path):
+    from promolens import jobs
+
+    for table in Path(sf001).glob("*.parquet"):
+        shutil.copy(table, tmp_path / table.name)
+    first = jobs.analysis(spark, str(tmp_path))
+    assert jobs.analysis(spark, str(tmp_path)) is first
+    lines = tmp_path / "order_lines.parquet"
+    lines.chmod(0o644)
+    os.utime(lines, (1, 1))
+    assert jobs.analysis(spark, str(tmp_path)) is not first
+
+
 def test_executive_totals_follow_short_window_scorecards(spark, sf001):
     from promolens import jobs
 

@@ -32,11 +32,12 @@ def test_window_capacity_counts_multi_date_orders_once(spark):
 
     # (warehouse, order, line date): order 2 has lines on two dates, order 3 on a date outside the window.
     lines = [(1, 1, d(-3)), (1, 1, d(-3)), (1, 2, d(-2)), (1, 2, d(-1)), (1, 3, d(0)), (2, 4, d(-30)),
-             (2, 5, d(-31)), (2, 6, d(-31)), (2, 6, d(-30))]
+             (2, 5, d(-31)), (2, 6, d(-31)), (2, 6, d(-30)),
+             (3, 7, d(-40)), (3, 7, d(-20)), (3, 7, d(-10)), (3, 7, d(2))]
     sales = spark.createDataFrame(lines, "warehouse_id bigint, order_id bigint, order_date date")
     due = spark.createDataFrame([("c", t)], "campaign_id string, campaign_date date")
-    counts, multi = warehouse_order_days(sales, d(-60), d(5))
-    got = {(r["warehouse_id"], r["capacity"]) for r in window_capacity(due, counts, multi, -30, -1).collect()}
+    counts = warehouse_order_days(sales, d(-60), d(5))
+    got = {(r["warehouse_id"], r["capacity"]) for r in window_capacity(due, counts, -30, -1).collect()}
     brute = {}
     for w, o, day in lines:
         if d(-30) <= day <= d(-1):
