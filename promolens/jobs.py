@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promolens.config import DEFAULT_CONFIG, PromoConfig
 from promolens.plans.analysis import PromoAnalysis
-from promolens.sources.tables import read_table
+from promolens.sources.tables import load_tables, read_table
 
 _RUNS: dict[tuple, PromoAnalysis] = {}
 
@@ -75,6 +75,35 @@ def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis(spark, data_dir).buyer_segments()
 
 
+def budget_rule_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budgets of all campaigns when the first non-zero catalog row counts instead of the maximum."""
+    return analysis(spark, data_dir).budget_rule_first()
+
+
+def discount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products of orders whose discount in the ledger and on the order lines disagree."""
+    from promolens.operators import audit
+
+    lines, ledger = (read_table(spark, data_dir, name) for name in ("order_lines", "discount_ledger"))
+    return audit.discount_reconciliation(lines, ledger, DEFAULT_CONFIG.growth_token)
+
+
+def input_audit(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Faults of the input per rule. The faulty rows go to the new Parquet table ``quarantine``.
+
+    Without a path, that table gets a folder of its own in the session's checkpoint folder.
+    """
+    import uuid
+
+    from promolens.operators import audit
+    from promolens.session import checkpoint_dir
+
+    tables = load_tables(spark, data_dir)
+    path = quarantine or f"{checkpoint_dir(spark)}/promolens-quarantine/{uuid.uuid4().hex}"
+    audit.faulty_rows(tables).write.mode("errorifexists").parquet(path)
+    return audit.input_audit(tables, spark.read.parquet(path))
+
+
 # ---------------------------------------------------------------- impact
 def impact_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis(spark, data_dir).impact_kpis()
@@ -137,6 +166,16 @@ def stockpiling_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis(spark, data_dir).stockpiling_test()
 
 
+def category_substitution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether campaigns took sales from other products of their categories."""
+    return analysis(spark, data_dir).category_substitution()
+
+
+def control_group_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the choice of control group moves the stockpiling test."""
+    return analysis(spark, data_dir).control_group_sensitivity()
+
+
 def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis(spark, data_dir).approx_campaign_reach()
 
@@ -146,6 +185,11 @@ def retention_by_segment(spark: SparkSession, data_dir: str, include_event_day:
     return analysis(spark, data_dir).retention_by_segment(include_event_day)
 
 
+def include_event_day_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention that also counts orders after midnight of the campaign day, the campaign order included."""
+    return analysis(spark, data_dir).retention_by_segment(include_event_day=True)
+
+
 def retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis(spark, data_dir).retention_summary()
 
@@ -166,6 +210,11 @@ def top_companion_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis(spark, data_dir).top_companion_categories()
 
 
+def deal_buyer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaigns, spend and regular orders of every campaign buyer."""
+    return analysis(spark, data_dir).deal_buyer_profile()
+
+
 def program_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis(spark, data_dir).program_users()
 
@@ -215,6 +264,11 @@ def days_of_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis(spark, data_dir).days_of_inventory()
 
 
+def campaign_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock against expected orders for every warehouse of every upcoming campaign."""
+    return analysis(spark, data_dir).campaign_readiness()
+
+
 # ---------------------------------------------------------------- programme
 def campaign_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis(spark, data_dir).campaign_scorecard()

@@ -298,3 +298,42 @@ def top_companion_categories(basket: DataFrame, k: int) -> DataFrame:
         .filter(F.col("rank") <= k)
         .select("campaign_id", F.col("rank").cast("int").alias("rank"), "category", "orders", "units", "gmv")
     )
+
+
+def deal_buyer_profile(lines: DataFrame, segments: DataFrame, due_skus: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per campaign buyer over all campaigns, and whether they ever order without a deal.
+
+    An order line that several campaigns of a day share counts for the first of them alone. Regular orders are
+    in-vertical orders after the buyer's first campaign day without any campaign line; they are reduced to one
+    row per user and day before they meet the buyers.
+    """
+    buyers = segments.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("campaigns"),
+        F.min("campaign_date").alias("first_date"),
+        F.max("campaign_date").alias("last_date"),
+        F.min_by("segment", "campaign_date").alias("first_segment"),
+    )
+    owner = due_skus.groupBy("sku", "campaign_date").agg(F.min("campaign_id").alias("campaign_id"))
+    spend = (
+        lines.join(bridge(owner), ["sku", "campaign_date", "campaign_id"], "left_semi")
+        .groupBy("user_id")
+        .agg(money_sum("gmv").alias("gmv"), money_sum("discount").alias("discount"))
+    )
+    regular_days = (
+        orders.filter("in_vertical AND user_id IS NOT NULL")
+        .join(lines.select("order_id"), "order_id", "left_anti")
+        .groupBy("user_id", "order_day")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    regular = (
+        regular_days.join(buyers.select("user_id", "first_date"), "user_id")
+        .filter(F.col("order_day") > F.col("first_date"))
+        .groupBy("user_id")
+        .agg(F.sum("n").alias("regular_orders"))
+    )
+    return (
+        buyers.join(spend, "user_id")
+        .join(regular, "user_id", "left")
+        .fillna(0, ["regular_orders"])
+        .select(*buyers.columns, "gmv", "discount", "regular_orders", (F.col("regular_orders") == 0).alias("deal_only"))
+    )

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolens.functions.joins import bridge
-from promolens.functions.exprs import cents, chg, count_where, dbl, div_round_half_up
-from promolens.operators.bases import campaign_days
+from promolens.functions.exprs import cents, chg, count_where, dbl, div_round_half_up, money_sum, nz
+from promolens.operators.bases import campaign_days, sku_days
 
 
 def _between(lo: int, hi: int) -> F.Column:
@@ -330,3 +330,135 @@ def stockpiling_test(
         (b_chg - c_chg).alias("did_gap"),
         ((b_chg - c_chg) < -10).alias("is_stockpiling"),
     )
+
+
+def category_substitution(
+    due: DataFrame, lines: DataFrame, sales: DataFrame, sku_sales: DataFrame, due_skus: DataFrame, cannib: DataFrame
+) -> DataFrame:
+    """Sales of other products in a campaign's categories on ``T`` against their ``[-28,-8]`` daily mean.
+
+    All sales are first summed per category and day, once for all campaigns. What the campaign's own SKUs
+    sold is then taken off, so no order line is repeated for each campaign that shares its category.
+    """
+    categories = lines.filter("category IS NOT NULL").select("campaign_id", "category").distinct()
+    in_window = (F.col("day_index") == 0) | _between(-28, -8)
+    amounts = [F.sum(nz("gmv")).alias("gmv"), F.count(F.lit(1)).alias("n")]
+    per_category_day = sales.groupBy("category", F.col("order_date").alias("day")).agg(*amounts)
+    days = campaign_days(due, -28, 0).filter(in_window).select("campaign_id", "day", "day_index")
+    all_products = days.join(categories, "campaign_id").join(per_category_day, ["category", "day"])
+    own_days = sku_days(due_skus, -28, 0).filter(in_window).select(
+        "campaign_id", "day_index", "sku", F.col("day").alias("order_date")
+    )
+    own_products = (
+        sku_sales.join(bridge(own_days), ["sku", "order_date"])
+        .groupBy("campaign_id", "category", "day_index")
+        .agg(*amounts)
+        .join(categories, ["campaign_id", "category"])
+    )
+    columns = ["campaign_id", "day_index", "gmv", "n"]
+    siblings = (
+        all_products.select(*columns)
+        .unionByName(own_products.select("campaign_id", "day_index", (-F.col("gmv")).alias("gmv"), (-F.col("n")).alias("n")))
+        .groupBy("campaign_id", "day_index")
+        .agg(F.sum("gmv").alias("gmv"), F.sum("n").alias("n"))
+        .filter("n > 0")
+    )
+    before = F.col("day_index") < 0
+    sums = siblings.groupBy("campaign_id").agg(
+        (dbl(F.sum(F.when(before, F.col("gmv")))) / F.nullif(count_where(before), F.lit(0))).alias("baseline"),
+        money_sum(F.when(~before, F.col("gmv"))).alias("event"),
+    )
+    n_categories = categories.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("categories"))
+    baseline, event = nz("baseline", 0.0), nz("event").cast("decimal(38,2)")
+    out = (
+        due.select("campaign_id")
+        .join(n_categories, "campaign_id", "left")
+        .join(sums, "campaign_id", "left")
+        .join(cannib.select("campaign_id", "incremental_gmv"), "campaign_id", "left")
+    )
+    return out.select(
+        "campaign_id",
+        nz("categories").cast("long").alias("categories"),
+        baseline.alias("sibling_baseline_gmv"),
+        event.alias("sibling_event_gmv"),
+        (dbl(event) - baseline).alias("sibling_change_gmv"),
+        chg(event, baseline).alias("sibling_change_pct"),
+        (nz("incremental_gmv", 0.0) + dbl(event) - baseline).alias("category_growth_gmv"),
+        (chg(event, baseline) < -5).alias("is_substituting"),
+    )
+
+
+def control_group_sensitivity(
+    due: DataFrame, buyers: DataFrame, days: DataFrame, first_days: DataFrame, window: int
+) -> DataFrame:
+    """The stockpiling test against two complete controls: recent customers, and all earlier customers.
+
+    ``first_days`` holds each user's first order day. A user's orders are summed once per campaign date, not
+    per campaign. Each control is everyone who qualifies on that date less the campaign's buyers who do.
+    """
+    dates = due.select("campaign_date").distinct()
+    near = dates.select(
+        "campaign_date", F.explode(F.sequence(F.lit(-window), F.lit(window))).alias("off")
+    ).select("campaign_date", "off", F.date_add("campaign_date", F.col("off")).alias("order_day"))
+    off, n = F.col("off"), F.col("n_orders")
+    per_user = (
+        days.join(bridge(near), "order_day")
+        .groupBy("user_id", "campaign_date")
+        .agg(
+            F.sum(F.when(off < 0, n).otherwise(0)).alias("before"),
+            F.sum(F.when(off > 0, n).otherwise(0)).alias("after"),
+        )
+        .join(first_days, "user_id")
+    )
+    is_active, is_open = F.col("before") > 0, F.col("first_day") < F.col("campaign_date")
+    sums = [
+        count_where(is_active).alias("active_size"),
+        nz(F.sum("before")).alias("before"),
+        nz(F.sum(F.when(is_active, F.col("after")))).alias("active_after"),
+        nz(F.sum(F.when(is_open, F.col("after")))).alias("open_after"),
+    ]
+    everyone = per_user.groupBy("campaign_date").agg(*sums).join(
+        _customers_before(dates, first_days), "campaign_date", "right"
+    )
+    members = buyers.select("campaign_id", "campaign_date", "user_id")
+    bought = members.join(per_user, ["user_id", "campaign_date"]).groupBy("campaign_id").agg(
+        F.count(F.lit(1)).alias("buyers"), count_where(is_open).alias("open_size"), nz(F.sum("after")).alias("after"), *sums
+    )
+    b = bought.select("campaign_id", *[F.col(c).alias(f"b_{c}") for c in bought.columns if c != "campaign_id"])
+    j = due.select("campaign_id", "campaign_date").join(everyone, "campaign_date", "left").join(b, "campaign_id", "left")
+    j = j.fillna(0)
+
+    def control(c: str) -> F.Column:
+        return F.col(c) - F.col(f"b_{c}")
+
+    changes = j.select(
+        "campaign_id",
+        F.col("b_buyers").cast("long").alias("buyers"),
+        control("active_size").cast("long").alias("active_size"),
+        control("open_size").cast("long").alias("open_size"),
+        chg("b_after", "b_before").alias("buyer_change_pct"),
+        chg(control("active_after"), control("before")).alias("active_change_pct"),
+        chg(control("open_after"), control("before")).alias("open_change_pct"),
+    )
+    active_gap = F.col("buyer_change_pct") - F.col("active_change_pct")
+    open_gap = F.col("buyer_change_pct") - F.col("open_change_pct")
+    return changes.select(
+        "*",
+        active_gap.alias("active_gap"),
+        open_gap.alias("open_gap"),
+        (F.col("open_change_pct") - F.col("active_change_pct")).alias("bias_points"),
+        (active_gap < -10).alias("stockpiling_active"),
+        (open_gap < -10).alias("stockpiling_open"),
+    )
+
+
+def _customers_before(dates: DataFrame, first_days: DataFrame) -> DataFrame:
+    """Per date, how many users had ordered earlier: a running count over one row per calendar day."""
+    starts = first_days.groupBy(F.col("first_day").alias("campaign_date")).agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.orderBy("campaign_date").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = starts.unionByName(dates.withColumn("n", F.lit(0).cast("long"))).groupBy("campaign_date").agg(
+        F.sum("n").alias("n")
+    )
+    return per_day.select("campaign_date", nz(F.sum("n").over(earlier)).alias("open_size")).join(
+        bridge(dates), "campaign_date", "left_semi"
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolens.functions.joins import bridge
-from promolens.functions.exprs import cents, count_where, dbl, div_round_half_up, money_sum, pct, ratio
+from promolens.functions.exprs import cents, count_where, dbl, div_round_half_up, money_sum, nz, pct, ratio
 from promolens.operators.bases import campaign_days, sku_days
 
 
@@ -432,3 +432,44 @@ def days_of_inventory(
         cover("stock_post").alias("doi_post"),
         F.coalesce(cover("stock_post") < 14, F.lit(False)).alias("at_risk"),
     )
+
+
+def campaign_readiness(
+    upcoming: DataFrame,
+    upcoming_skus: DataFrame,
+    warehouses: DataFrame,
+    recent_sales: DataFrame,
+    lots: DataFrame,
+    past: DataFrame,
+) -> DataFrame:
+    """Whether live stock covers the orders to expect at each warehouse of an upcoming campaign.
+
+    ``recent_sales`` are the sales lines of the days that measure a warehouse's usual orders, ``past`` the
+    result of :func:`lost_sales`, which gives the share of orders that campaigns win and their mean value.
+    """
+    capacity = (
+        recent_sales.select("warehouse_id", "order_id").distinct().groupBy("warehouse_id").agg(
+            F.count(F.lit(1)).alias("capacity")
+        )
+    )
+    usable = lots.filter(~F.coalesce(F.col("is_deleted"), F.lit(False))).join(bridge(upcoming_skus), "sku").filter(
+        F.col("expires_at").isNull() | (F.col("expires_at") > F.col("campaign_date").cast("timestamp_ntz"))
+    )
+    stock = usable.groupBy("campaign_id", "warehouse_id").agg(F.sum(nz("stock") - nz("reserved")).alias("live_stock"))
+    conversion = past.select(ratio(F.sum("campaign_orders"), F.sum("stocked_capacity"))).scalar()
+    order_value = past.select(ratio(F.sum("campaign_gmv"), F.sum("campaign_orders"))).scalar()
+    return (
+        upcoming.select("campaign_id")
+        .join(warehouses.select("campaign_id", "warehouse_id"), "campaign_id")
+        .join(capacity, "warehouse_id", "left")
+        .join(stock, ["campaign_id", "warehouse_id"], "left")
+        .select(
+            "campaign_id",
+            "warehouse_id",
+            nz("capacity").cast("long").alias("capacity"),
+            nz("live_stock").cast("long").alias("live_stock"),
+        )
+        .withColumn("expected_orders", dbl("capacity") * conversion)
+        .withColumn("unmet_orders", F.greatest(F.lit(0.0), F.col("expected_orders") - F.greatest(F.lit(0), "live_stock")))
+        .withColumn("gmv_at_risk", F.col("unmet_orders") * order_value)
+    )

@@ -288,6 +288,11 @@ class PromoAnalysis:
     def active_warehouses(self, by_city: bool = True) -> DataFrame:
         return self.warehouses_by_city() if by_city else self.warehouses_nationwide()
 
+    @_planned
+    def budget_rule_first(self) -> DataFrame:
+        groups = campaigns.campaign_groups(self.catalog_rows(), "first")
+        return groups.select("campaign_id", "budget_maker", "budget_growth")
+
     # ------------------------------------------------------------------ bases
     def sales(self) -> DataFrame:
         return bases.sales_lines(self.t.order_lines, self.cfg.country)
@@ -484,6 +489,22 @@ class PromoAnalysis:
             self.due(), self.buyers(), self.user_days(), c.stockpiling_control_size, c.stockpiling_window_days
         )
 
+    @_planned
+    def category_substitution(self) -> DataFrame:
+        return demand.category_substitution(
+            self.due(), self.lines(), self.sales_within(-28, 0), self.sku_sales_within(-28, 0), self.due_skus(),
+            self.cannibalization(),
+        )
+
+    @_planned
+    def control_group_sensitivity(self) -> DataFrame:
+        first_days = self.orders().filter("user_id IS NOT NULL").groupBy("user_id").agg(
+            F.min("order_day").alias("first_day")
+        )
+        return demand.control_group_sensitivity(
+            self.due(), self.buyers(), self.user_days(), first_days, self.cfg.stockpiling_window_days
+        )
+
     @_planned
     def approx_campaign_reach(self, rsd: float = 0.01) -> DataFrame:
         lo, hi = self.cfg.timeline_window
@@ -535,6 +556,10 @@ class PromoAnalysis:
     def top_companion_categories(self) -> DataFrame:
         return customers.top_companion_categories(self.basket(), self.cfg.top_categories)
 
+    @_planned
+    def deal_buyer_profile(self) -> DataFrame:
+        return customers.deal_buyer_profile(self.lines(), self.segments(), self.due_skus(), self.orders())
+
     @_planned
     def program_users(self) -> DataFrame:
         return program.program_users(self.retention_by_segment(False), self.cfg.new_return_benchmark)
@@ -628,6 +653,17 @@ class PromoAnalysis:
             hi,
         )
 
+    @_planned
+    def campaign_readiness(self) -> DataFrame:
+        upcoming = self.campaign_table().filter(~F.col("is_due"))
+        as_of = self.cfg.as_of
+        first = as_of - dt.timedelta(days=self.cfg.lost_sales_lookback_days)
+        recent = self.sales().filter(F.col("order_date").between(first, as_of - dt.timedelta(days=1)))
+        return inventory.campaign_readiness(
+            upcoming, campaigns.campaign_skus(upcoming), self.warehouses_by_city(), recent, self.t.inventory_lots,
+            self.lost_sales(),
+        )
+
     # ------------------------------------------------------------------ programme
     @_cached
     def campaign_scorecard(self) -> DataFrame:
