@@ -31,6 +31,7 @@ SAMPLES = BANDS * ROWS
 SKETCH_WORDS = 8
 SKETCH_BITS = 64 * SKETCH_WORDS
 TILE = 512
+BROADCAST_IDS = 4_000_000  # about 200 MB in each executor
 _MULTIPLIERS = (mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _ORDER = [np.uint64(k) for k in (0xA24BAED4963EE407, 0x9FB21C651E98DF25, 0xC2B2AE3D27D4EB4F)]
 
@@ -245,7 +246,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, work: Workspace | None =
     rows = open_rows()
     alike = rows.groupBy("bucket").agg(F.bit_xor(F.xxhash64("node")).alias("who"), F.count("*").alias("size"))
     alike = alike.groupBy("who", "size").agg(F.min("bucket").alias("bucket"))
-    sets = work.save(_sets_of(texts, rows.select("node")), "sets")
+    sets = work.save(_sets_of(texts, rows.select("node"), work), "sets")
     tiles = (
         rows.join(alike.select("bucket", F.ceil(F.col("size") / TILE).cast("int").alias("tiles")), "bucket")
         .withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
@@ -272,14 +273,20 @@ def near_duplicates(docs: DataFrame, percent: int = 85, work: Workspace | None =
 def _confirmed(texts: DataFrame, pairs: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
     pairs = work.save(pairs, "pairs")
-    sets = work.save(_sets_of(texts, pairs.select("a").union(pairs.select("b"))), "sets")
+    sets = work.save(_sets_of(texts, pairs.select("a").union(pairs.select("b")), work), "sets")
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"
     )
     return both.select("a", "b", "x", "y").mapInArrow(_similar(percent), "a bigint, b bigint")
 
 
-def _sets_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``(node, shingles)`` of the listed documents."""
-    nodes = nodes.toDF("doc_id").distinct()
+def _sets_of(texts: DataFrame, nodes: DataFrame, work: Workspace) -> DataFrame:
+    """``(node, shingles)`` of the listed documents.
+
+    The distinct ids are stored first, so that their number is known: up to ``BROADCAST_IDS`` of them go to
+    the texts. Only beyond that are the texts shuffled to meet them.
+    """
+    nodes = work.save(nodes.toDF("doc_id").distinct(), "nodes")
+    if nodes.count() <= BROADCAST_IDS:
+        nodes = F.broadcast(nodes)
     return texts.join(nodes, "doc_id", "left_semi").mapInArrow(_full_sets, "node bigint, shingles binary")

@@ -3,6 +3,7 @@
 import random
 import re
 
+from promolens.llm import near_duplicates as module
 from promolens.llm.near_duplicates import near_duplicates
 
 
@@ -70,3 +71,13 @@ def test_sample_documents(spark, sf001):
     got = result(near_duplicates(docs))
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == brute(rows)
+
+
+def test_groups_do_not_depend_on_the_broadcast_of_ids(spark, monkeypatch):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join(words[: 60 - i % 4] + [f"end{i % 3}"])) for i in range(12)] + [(12, "alone here now"), (13, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = {tuple(r) for r in near_duplicates(docs).collect()}
+    monkeypatch.setattr(module, "BROADCAST_IDS", 0)
+    assert {tuple(r) for r in near_duplicates(docs).collect()} == expected
+    assert {r[:3] for r in expected} == brute(rows)
