@@ -1,16 +1,21 @@
 """Near-duplicate vectors by sorted projection passes.
 
 In each pass every vector gets 64 random hashes, the signs of its projections on random directions, and
-the vectors are sorted by these bits in turn. Similar vectors agree on most signs, so they tend to lie near
-each other, and each is compared with a bounded window of those after it. One pass misses pairs that a
-leading bit divides; passes use directions of their own, and verified links of all passes are united.
+the vectors are sorted by these bits in turn. Similar vectors agree on most signs, so they tend to share a
+run, the vectors with the same first bits. All vectors of a run are compared, however crowded it is, so the
+chance to miss a pair depends on the number of bits and passes only. Both are set by how close together
+the vectors lie. Passes use directions of their own, and verified links of all passes are united.
+
+A run that is long or divided between tasks is compared in parts first. What is still unconnected in it
+afterwards is compared in full, in tiles of bounded size.
 
 Links found that way connect groups. How many vectors each one links with is then counted over its whole
-group, in tiles of bounded size, so that a window never caps the count.
+group, in tiles too.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -22,18 +27,40 @@ from pyspark.sql import functions as F
 from promolens.llm.components import connected_components
 from promolens.llm.workspace import Workspace
 
-WINDOW = 32
 TILE = 1024
+SAMPLE = 2000
+PAIRS_PER_ROW = 256  # comparisons that take as long as sorting one more row
+_RUN = ["pass", "size", "run"]
 
 
-def passes_needed(count: int, least_cosine: float, miss: float = 1e-3) -> int:
-    """Passes after which a pair at ``least_cosine`` is missed with chance ``miss``.
+def plan_passes(count: int, agreement: np.ndarray, least_cosine: float, miss: float = 1e-3) -> tuple[int, int]:
+    """Leading bits of a run, and passes after which a pair at ``least_cosine`` is missed with chance ``miss``.
 
-    A pair meets in a window if the signs that narrow ``count`` vectors down to one window agree.
+    ``agreement`` has the chance to agree on a sign for a sample of the pairs of all ``count`` vectors. More
+    bits make runs shorter but take more passes; the cheapest choice is returned. No bits compare all pairs.
     """
     agree = 1 - math.acos(least_cosine) / math.pi
-    meet = agree ** max(0.0, math.log2(max(count, 1) / WINDOW))
-    return max(1, math.ceil(math.log(miss) / math.log1p(-min(meet, 1 - 1e-9))))
+    choices = []
+    together = np.ones_like(agreement)
+    for bits in range(41):
+        passes = math.ceil(math.log(miss) / math.log1p(-(agree**bits))) if bits else 1
+        pairs = count * float(together.mean()) if len(together) else 0.0
+        choices.append((passes * (1 + pairs / PAIRS_PER_ROW), bits, passes))
+        together = together * agreement
+    return min(choices)[1:]
+
+
+def _sampled_agreement(classes: DataFrame, count: int) -> np.ndarray:
+    """For pairs of sampled vectors, the chance that a random plane has both on one side; 0 if they never meet."""
+    every = F.pmod(F.xxhash64("vector"), F.lit(-(-count // SAMPLE) or 1)) == 0
+    sample = classes.filter(every).select("vector").toArrow()["vector"]
+    sizes = np.array([len(v.as_buffer()) for v in sample])
+    agreement = np.zeros((len(sizes), len(sizes)))
+    for size in np.unique(sizes):
+        at = np.flatnonzero(sizes == size)
+        x = _units(sample.take(pa.array(at)))
+        agreement[np.ix_(at, at)] = 1 - np.arccos(np.clip(x @ x.T, -1, 1)) / math.pi
+    return agreement[np.triu_indices(len(sizes), 1)]
 
 
 def _usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,38 +103,105 @@ def _project(passes: int):
     return run
 
 
-def _window_links(least_cosine: float):
-    """Links inside windows of the sorted rows, as one link from each vector to the first of its chain."""
+def _chains(links: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric link matrix, the first row that a chain of links leads to."""
+    np.fill_diagonal(links, True)
+    label, old = np.arange(len(links)), None
+    at = np.flatnonzero(links.sum(axis=1) > 1)
+    links = links[np.ix_(at, at)]
+    while len(at) and not np.array_equal(label, old):
+        old = label.copy()
+        label[at] = np.where(links, label[at], len(label)).min(axis=1)
+    return label
+
+
+def _run_links(least_cosine: float, bits: int):
+    """Links inside runs of the sorted rows, as one link ``(a, b)`` from each vector to the first of its chain.
+
+    Runs at either end of a task's rows may go on in another task, and long ones are compared in parts of
+    ``TILE`` vectors. The members ``a`` of such runs are returned too, with the run they are in.
+    """
+
+    def compared(table: pa.Table, last: bool, parted: list) -> tuple[pa.RecordBatch, pa.Table]:
+        """Links and members of parted runs in ``table``, and its rows that wait for the next batch."""
+        table = table.combine_chunks()
+        nodes, signs = table["node"].to_numpy(), table["signs"].to_numpy()
+        runs = np.stack([table["pass"].to_numpy(), table["size"].to_numpy(), signs >> (64 - bits) if bits else signs * 0])
+        starts = [0, *(np.flatnonzero((runs[:, 1:] != runs[:, :-1]).any(axis=0)) + 1).tolist(), len(nodes)]
+        links, members, rest = [np.zeros((2, 0), np.int64)], [np.zeros(0, np.int64)], len(nodes)
+        for start, end in itertools.pairwise(starts):
+            name = runs[:, start].tolist()
+            for a in range(start, end, TILE):
+                b = min(a + TILE, end)
+                if b == len(nodes) and b - a < TILE and not last:
+                    rest = a
+                    break
+                if not parted or b - a == TILE or b == len(nodes):
+                    parted[:] = name
+                if parted == name:
+                    members.append(np.arange(a, b))
+                if b - a > 1:
+                    x = _units(table["vector"].slice(a, b - a))
+                    label = _chains(x @ x.T >= least_cosine)
+                    at = np.flatnonzero(label != np.arange(b - a))
+                    links.append(np.stack([nodes[a + label[at]], nodes[a + at]]))
+        (a, b), at = np.concatenate(links, axis=1), np.concatenate(members)
+        link = pa.table({"a": a, "b": b})
+        member = pa.table({"a": nodes[at], "pass": runs[0, at], "size": runs[1, at], "run": runs[2, at]})
+        return pa.concat_tables([link, member], promote_options="default"), table.slice(rest)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: pa.Table | None = None  # the last rows of the batch before, to be compared with this one
+        held: pa.Table | None = None
+        parted: list = []  # the last run known to be parted; the first one of a task counts as such
         for batch in batches:
             table = pa.Table.from_batches([batch])
-            if held is not None:
-                table = pa.concat_tables([held, table])
-            held = table.slice(max(0, table.num_rows - WINDOW))
-            group = table["pass"].to_numpy().astype(np.int64) * 2**32 + table["size"].to_numpy()
-            for a, b in zip(*(lambda cuts: (cuts[:-1], cuts[1:]))([0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)])):
-                if b - a < 2:
-                    continue
-                x, nodes = _units(table["vector"].slice(a, b - a)), table["node"].slice(a, b - a).to_numpy()
-                linked = [(k, np.einsum("ij,ij->i", x[:-k], x[k:]) >= least_cosine) for k in range(1, min(WINDOW, b - a - 1) + 1)]
-                linked = [(k, at) for k, m in linked if len(at := np.flatnonzero(m))]
-                label = np.arange(b - a)
-                changed = True
-                while changed:
-                    old = label.copy()
-                    for k, at in linked:
-                        low = np.minimum(label[at], label[at + k])
-                        np.minimum.at(label, at, low)
-                        np.minimum.at(label, at + k, low)
-                    changed = not np.array_equal(old, label)
-                at = np.flatnonzero(label != np.arange(b - a))
-                yield pa.RecordBatch.from_arrays([pa.array(nodes[label[at]]), pa.array(nodes[at])], ["a", "b"])
+            found, held = compared(table if held is None else pa.concat_tables([held, table]), False, parted)
+            yield from found.combine_chunks().to_batches()
+        if held is not None and held.num_rows:
+            yield from compared(held, True, parted)[0].combine_chunks().to_batches()
+
+    return run
+
+
+def _cross_links(least_cosine: float):
+    """Links between different components in one tile pair of a run, one for each two components."""
+
+    def run(group: pa.Table) -> pa.Table:
+        x, node, component = _units(group["vector"]), group["node"].to_numpy(), group["component"].to_numpy()
+        a, b = np.nonzero((x @ x.T >= least_cosine) & (component[:, None] < component))
+        _, one = np.unique(np.stack([component[a], component[b]]), axis=1, return_index=True)
+        return pa.table({"a": node[a[one]], "b": node[b[one]]})
 
     return run
 
 
+def _links_across_parts(members: DataFrame, components: DataFrame, classes: DataFrame, least_cosine: float) -> DataFrame:
+    """Links that are missing between the ``components`` of parted runs, whose ``members`` have ``node`` and run.
+
+    A component of more than ``TILE`` vectors has tiles of its own, which are not compared with each other.
+    """
+    large = components.groupBy("component").count().filter(F.col("count") > TILE).select("component", F.lit(True).alias("large"))
+    placed = (
+        members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        .join(large, "component", "left")
+        .withColumn("large", F.coalesce("large", F.lit(False)))
+        .withColumn("owner", F.when(F.col("large"), F.col("component")).otherwise(0))
+    )
+    tiles = placed.groupBy(*_RUN, "large", "owner").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
+    tile = F.xxhash64("large", "owner", "slot")
+    each = tiles.withColumn("slot", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(*_RUN, "large", "owner", tile.alias("tile"))
+    others = each.select(*_RUN, F.col("large").alias("other_large"), F.col("owner").alias("other_owner"), F.col("tile").alias("other"))
+    pairs = each.join(others, _RUN).filter("NOT (large AND other_large AND owner = other_owner)").select(
+        *_RUN, "tile", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second")
+    )
+    return (
+        placed.join(tiles, [*_RUN, "large", "owner"]).withColumn("slot", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
+        .select(*_RUN, tile.alias("tile"), "node", "component").join(pairs, [*_RUN, "tile"])
+        .join(classes.select("node", "vector"), "node")
+        .groupBy(*_RUN, "first", "second").applyInArrow(_cross_links(least_cosine), "a bigint, b bigint")
+    )
+
+
 def _tile_links(least_cosine: float):
     """For the vectors of one tile pair, the members of vectors linked with each in the other tile."""
 
@@ -140,13 +234,19 @@ def vector_links(vectors: DataFrame, least_cosine: float = 0.95, work: Workspace
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
     usable = work.save(rows.mapInArrow(_usable, "vec_id bigint, vector binary").distinct(), "usable")
     classes = work.save(usable.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("members")), "classes")
-    passes = passes_needed(classes.count(), least_cosine)
+    count = classes.count()
+    bits, passes = plan_passes(count, _sampled_agreement(classes, count), least_cosine)
     projected = classes.select("node", "vector").mapInArrow(
         _project(passes), "pass int, size int, signs bigint, node bigint, vector binary"
     )
     ordered = projected.repartitionByRange("pass", "size", "signs", "node").sortWithinPartitions("pass", "size", "signs", "node")
-    found = work.save(ordered.mapInArrow(_window_links(least_cosine), "a bigint, b bigint").distinct(), "found")
-    components = work.save(connected_components(found, work), "components")
+    found = work.save(ordered.mapInArrow(_run_links(least_cosine, bits), "a bigint, b bigint, pass bigint, size bigint, run bigint"), "found")
+    components = work.save(connected_components(found.filter("b IS NOT NULL").select("a", "b"), work), "components")
+    members = found.filter("b IS NULL").select(*_RUN, F.col("a").alias("node"))
+    across = work.save(_links_across_parts(members, components, classes, least_cosine), "across")
+    if not across.isEmpty():
+        links = components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(across)
+        components = work.save(connected_components(links, work), "components")
 
     sizes = components.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
     placed = (

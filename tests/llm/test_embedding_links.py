@@ -27,6 +27,30 @@ def test_equals_all_pairs(spark):
     assert [got[i].n_links for i in range(len(rows))] == (links.sum(1) - 1).tolist()
 
 
+def test_isolated_pairs_inside_a_crowd(spark):
+    rng = np.random.default_rng(5)
+
+    def near(x, cosine):
+        """Vectors of unit length at about ``cosine`` to those of ``x``."""
+        side = rng.standard_normal(x.shape)
+        side -= (side * x).sum(1, keepdims=True) * x
+        return cosine * x + (1 - cosine**2) ** 0.5 * side / np.linalg.norm(side, axis=1)[:, None]
+
+    center = near(np.eye(1, 64), 0.5)
+    crowd = near(np.repeat(center, 9000, axis=0), 0.9)  # at 0.81 to each other
+    x = np.concatenate([crowd, near(crowd[:600], 0.951), near(np.repeat(center, 1500, axis=0), 0.99), near(np.eye(64), 0.1)])
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    got = {r.vec_id: r for r in vector_links(df).collect()}
+    links = x @ x.T >= 0.95
+    label = np.arange(len(x))
+    while not np.array_equal(label, new := np.where(links, label, len(x)).min(1)):
+        label = new
+    assert (links.sum(1) == 2).sum() >= 1000
+    missed = sum(got[k].component_id != label[k] for k in range(len(x)))
+    assert missed <= 3  # a pair is missed with chance 1e-3
+    assert sum(got[k].n_links != links[k].sum() - 1 for k in range(len(x))) <= 2 * missed
+
+
 def test_empty_and_repeated_rows(spark):
     df = spark.createDataFrame([(1, [1.0, 0.0]), (1, [1.0, 0.0]), (None, [1.0, 0.0]), (2, [1.0, 0.01])], "vec_id bigint, embedding array<float>")
     got = sorted((tuple(r) for r in vector_links(df).collect()), key=str)
