@@ -29,8 +29,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates; of rows that repeat an id, one."""
-    groups = near_duplicates(docs)
+    """Keeps one document of each group that shares 80 % of its five-word shingles; of rows that repeat an id, one."""
+    groups = near_duplicates(docs, percent=80, width=5)
     kept = groups.filter("kept AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("copies"))
     chosen = docs.join(kept, "doc_id")
     single = chosen.filter("copies = 1").select(*docs.columns)

@@ -1,6 +1,7 @@
 """Near-duplicate documents by MinHash and odd sketches.
 
-The set of a document is its distinct three-word shingles. MinHash samples of the set are used twice:
+The set of a document is its distinct shingles of a few words (three by default). MinHash samples of the
+set are used twice:
 groups of them (bands) bring similar documents into common buckets, and all of them folded into a
 small parity bitmap (an odd sketch) estimate the similarity of a pair from the population count of
 the XOR of two bitmaps. That estimate is precise where similarity is high, so it screens candidates
@@ -26,8 +27,7 @@ from promolens.llm.components import connected_components
 from promolens.llm.textbytes import mix, slices, text_bytes, word_hashes
 from promolens.llm.workspace import Workspace
 
-BANDS, ROWS = 20, 6
-SAMPLES = BANDS * ROWS
+SAMPLES = 120
 SKETCH_WORDS = 8
 SKETCH_BITS = 64 * SKETCH_WORDS
 TILE = 512
@@ -36,19 +36,25 @@ _MULTIPLIERS = (mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) >> np.uint64(32)
 _ORDER = [np.uint64(k) for k in (0xA24BAED4963EE407, 0x9FB21C651E98DF25, 0xC2B2AE3D27D4EB4F)]
 
 
+def band_rows(percent: int, miss: float = 1e-4) -> int:
+    """Most samples in a band, up to six, with which the bands miss a pair at ``percent`` with chance ``miss``."""
+    return next((n for n in (6, 5, 4, 3, 2) if (1 - (percent / 100) ** n) ** (SAMPLES // n) <= miss), 1)
+
+
 def shingle_sets(column: pa.Array, width: int = 3) -> Iterator[tuple[int, list[np.ndarray]]]:
     """Sorted distinct shingle hashes of each text, a slice of documents at a time.
 
     A text of fewer than ``width`` words, but not none, has its whole sequence as one shingle.
     """
     data, offsets = text_bytes(column)
+    order = [*_ORDER, *mix(np.arange(3, max(width, 3), dtype=np.uint64))]
     for first, last in slices(offsets):
         own = offsets[first : last + 1]
         words, counts = word_hashes(data[own[0] : own[-1]], own - own[0])
         tail = np.concatenate([words, np.zeros(width - 1, np.uint64)])
         shingles = np.zeros(len(words), np.uint64)
         for k in range(width):
-            shingles += tail[k : k + len(words)] * _ORDER[k % 3] + np.uint64(k)
+            shingles += tail[k : k + len(words)] * order[k] + np.uint64(k)
         shingles = mix(shingles)
         ends = np.cumsum(counts)
         out = []
@@ -68,18 +74,18 @@ def shingle_sets(column: pa.Array, width: int = 3) -> Iterator[tuple[int, list[n
         yield first, out
 
 
-def _signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Band keys and odd sketches of non-empty sets."""
+def _signatures(sets: list[np.ndarray], rows_each: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of bands of ``rows_each`` samples, and odd sketches, of non-empty sets."""
     sizes = np.array([len(s) for s in sets])
     starts = np.cumsum(sizes) - sizes
     values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
-    bands = np.zeros((len(sets), BANDS), np.uint64)
+    bands = np.zeros((len(sets), SAMPLES // rows_each), np.uint64)
     sketch = np.zeros((len(sets), SKETCH_WORDS), np.uint64)
     rows = np.arange(len(sets))
     for k in range(SAMPLES):
         least = np.minimum.reduceat(values * _MULTIPLIERS[k], starts).astype(np.uint64)
         bit = mix(least + (np.uint64(k + 1) << np.uint64(32)))
-        bands[:, k // ROWS] = mix(bands[:, k // ROWS] + bit)
+        bands[:, k // rows_each] = mix(bands[:, k // rows_each] + bit)
         at = (bit >> np.uint64(20)) % np.uint64(SKETCH_BITS)
         sketch[rows, (at >> np.uint64(6)).astype(np.int64)] ^= np.uint64(1) << (at & np.uint64(63))
     return bands.view(np.int64), sketch.view(np.int64)
@@ -94,32 +100,38 @@ def _lists(table: np.ndarray) -> pa.Array:
 _FEATURES = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, sketch array<bigint>"
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch.column(0)
-        for first, sets in shingle_sets(batch.column(1)):
-            full = [s if len(s) else np.zeros(1, np.uint64) for s in sets]
-            bands, sketch = _signatures(full)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    ids.slice(first, len(sets)),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(np.array([mix(s).sum() for s in full], np.uint64).view(np.int64)),
-                    pa.array(np.array([mix(s + _ORDER[0]).sum() for s in full], np.uint64).view(np.int64)),
-                    _lists(bands),
-                    _lists(sketch),
-                ],
-                ["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"],
-            )
-
-
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, sets in shingle_sets(batch.column(1)):
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(first, len(sets)), pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["node", "shingles"],
-            )
+def _features(width: int, rows_each: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0)
+            for first, sets in shingle_sets(batch.column(1), width):
+                full = [s if len(s) else np.zeros(1, np.uint64) for s in sets]
+                bands, sketch = _signatures(full, rows_each)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        ids.slice(first, len(sets)),
+                        pa.array([len(s) for s in sets], pa.int64()),
+                        pa.array(np.array([mix(s).sum() for s in full], np.uint64).view(np.int64)),
+                        pa.array(np.array([mix(s + _ORDER[0]).sum() for s in full], np.uint64).view(np.int64)),
+                        _lists(bands),
+                        _lists(sketch),
+                    ],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"],
+                )
+
+    return run
+
+
+def _full_sets(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, sets in shingle_sets(batch.column(1), width):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, len(sets)), pa.array([s.tobytes() for s in sets], pa.binary())],
+                    ["node", "shingles"],
+                )
+
+    return run
 
 
 def _similar(percent: int):
@@ -182,8 +194,9 @@ def widest_distance(percent: int) -> int:
     return int(np.ceil(SKETCH_BITS / 2 * (1 - np.exp(-2 * differing / SKETCH_BITS)) + 8))
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85, work: Workspace | None = None) -> DataFrame:
-    """Groups of documents linked by ``100 * intersection >= percent * union`` of their shingle sets.
+def near_duplicates(docs: DataFrame, percent: int = 85, work: Workspace | None = None, width: int = 3) -> DataFrame:
+    """Groups of documents linked by ``100 * intersection >= percent * union`` of their sets of
+    shingles of ``width`` words.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns one row per row of
     ``docs``: ``doc_id``, ``n_shingles`` (size of its set), ``component_id`` (smallest ``doc_id``
@@ -195,7 +208,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, work: Workspace | None =
     """
     work = work or Workspace(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    features = work.save(texts.mapInArrow(_features, _FEATURES), "features")
+    features = work.save(texts.mapInArrow(_features(width, band_rows(percent)), _FEATURES), "features")
     usable = features.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = work.save(
         usable.groupBy("set_a", "set_b", "n_shingles").agg(
@@ -220,7 +233,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, work: Workspace | None =
     def pairs_of(rows: DataFrame, x: str, y: str) -> DataFrame:
         return rows.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
 
-    first_links = _confirmed(texts, ends(pairs_of(members.filter("node <> leader"), "node", "leader")), percent, work)
+    first_links = _confirmed(texts, ends(pairs_of(members.filter("node <> leader"), "node", "leader")), percent, width, work)
     components = work.save(connected_components(work.save(first_links, "linked"), work), "components")
 
     def open_rows() -> DataFrame:
@@ -246,7 +259,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, work: Workspace | None =
     rows = open_rows()
     alike = rows.groupBy("bucket").agg(F.bit_xor(F.xxhash64("node")).alias("who"), F.count("*").alias("size"))
     alike = alike.groupBy("who", "size").agg(F.min("bucket").alias("bucket"))
-    sets = work.save(_sets_of(texts, rows.select("node"), work), "sets")
+    sets = work.save(_sets_of(texts, rows.select("node"), width, work), "sets")
     tiles = (
         rows.join(alike.select("bucket", F.ceil(F.col("size") / TILE).cast("int").alias("tiles")), "bucket")
         .withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
@@ -270,17 +283,17 @@ def near_duplicates(docs: DataFrame, percent: int = 85, work: Workspace | None =
     )
 
 
-def _confirmed(texts: DataFrame, pairs: DataFrame, percent: int, work: Workspace) -> DataFrame:
+def _confirmed(texts: DataFrame, pairs: DataFrame, percent: int, width: int, work: Workspace) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
     pairs = work.save(pairs, "pairs")
-    sets = work.save(_sets_of(texts, pairs.select("a").union(pairs.select("b")), work), "sets")
+    sets = work.save(_sets_of(texts, pairs.select("a").union(pairs.select("b")), width, work), "sets")
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"
     )
     return both.select("a", "b", "x", "y").mapInArrow(_similar(percent), "a bigint, b bigint")
 
 
-def _sets_of(texts: DataFrame, nodes: DataFrame, work: Workspace) -> DataFrame:
+def _sets_of(texts: DataFrame, nodes: DataFrame, width: int, work: Workspace) -> DataFrame:
     """``(node, shingles)`` of the listed documents.
 
     The distinct ids are stored first, so that their number is known: up to ``BROADCAST_IDS`` of them go to
@@ -289,4 +302,4 @@ def _sets_of(texts: DataFrame, nodes: DataFrame, work: Workspace) -> DataFrame:
     nodes = work.save(nodes.toDF("doc_id").distinct(), "nodes")
     if nodes.count() <= BROADCAST_IDS:
         nodes = F.broadcast(nodes)
-    return texts.join(nodes, "doc_id", "left_semi").mapInArrow(_full_sets, "node bigint, shingles binary")
+    return texts.join(nodes, "doc_id", "left_semi").mapInArrow(_full_sets(width), "node bigint, shingles binary")

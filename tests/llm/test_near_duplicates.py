@@ -7,15 +7,15 @@ from promolens.llm import near_duplicates as module
 from promolens.llm.near_duplicates import near_duplicates
 
 
-def shingles(text):
+def shingles(text, width=3):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not words:
         return frozenset()
-    return frozenset(tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2)))
+    return frozenset(tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1)))
 
 
-def brute(rows, percent=85):
-    sets = [(i, shingles(t)) for i, t in rows]
+def brute(rows, percent=85, width=3):
+    sets = [(i, shingles(t, width)) for i, t in rows]
     parent = {i: i for i, _ in rows if i is not None}
 
     def root(x):
@@ -53,6 +53,16 @@ def test_equals_brute_force_on_edited_copies(spark):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == brute(rows)
 
 
+def test_wider_shingles(spark):
+    rng = random.Random(8)
+    rows = [(1, "a b c d e"), (2, "d b c a e"), (3, "a b c d")]
+    for k in range(40):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(100)]
+        rows += [(10 * k + 10, " ".join(base)), (10 * k + 11, " ".join(base + [f"x{i}" for i in range(15 + k % 16)]))]
+    got = result(near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), percent=80, width=5))
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == brute(rows, 80, 5)
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, " \n"), (4, "One two"), (5, "one\ttwo "), (6, "one"), (7, "a b c"), (7, "a b c"),
             (8, "a b c a b c"), (None, "a b c"), (9, "ÉÈ É x"), (10, "éè é x"), (11, "two one")]
