@@ -28,14 +28,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return docs.filter(quality_score(model)("text") >= THRESHOLD)
 
 
+def _with_keys(docs: DataFrame, work: Workspace) -> DataFrame:
+    """``docs`` with a ``row_key`` of its own for each row, in the order of ``doc_id``; rows without one come last."""
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return work.save(ordered.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group that shares 80 % of its five-word shingles; of rows that repeat an id, one."""
-    groups = near_duplicates(docs, percent=80, width=5)
-    kept = groups.filter("kept AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("copies"))
-    chosen = docs.join(kept, "doc_id")
-    single = chosen.filter("copies = 1").select(*docs.columns)
-    repeated = chosen.filter("copies > 1").select(*docs.columns).dropDuplicates(["doc_id"])
-    return single.unionByName(repeated).unionByName(docs.filter("doc_id IS NULL"))
+    """Keeps one document of each group that shares 80 % of its five-word shingles, whatever ids its rows have."""
+    keyed = _with_keys(docs, Workspace(spark, "near-duplicate-rows"))
+    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), percent=80, width=5)
+    kept = groups.filter("kept").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -19,3 +19,10 @@ def test_near_duplicates_share_four_fifths_of_five_words(spark):
     rows = [(1, words("a", 100)), (2, block), (3, words("c", 400)), (4, edits)]
     left = corpus_pipeline.keep_one_of_each_group(spark, documents(spark, rows), "")
     assert sorted(r.doc_id for r in left.collect()) == [1, 3, 4]
+
+
+def test_near_duplicates_are_found_by_row(spark):
+    rows = [(7, words("a", 50)), (7, words("b", 50)), (7, words("b", 50)), (5, words("c", 50)), (9, words("c", 50)),
+            (None, words("c", 50)), (None, words("d", 50)), (None, words("d", 50))]
+    left = corpus_pipeline.keep_one_of_each_group(spark, documents(spark, rows), "")
+    assert sorted(((r.doc_id, r.text[0]) for r in left.collect()), key=str) == [(5, "c"), (7, "a"), (7, "b"), (None, "d")]
