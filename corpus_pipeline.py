@@ -43,11 +43,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Removes passages that an earlier document has. Characters cut in two by a span's edge go with it."""
-    left = cut_repeated_passages(docs.select("doc_id", "text"))
-    cut = left.filter("size(spans) > 0").select("doc_id", _whole_characters("kept").alias("new_text"))
+    """Removes passages that an earlier row has, in the order of ids. Characters cut in two by a span's edge go with it."""
+    keyed = _with_keys(docs, Workspace(spark, "repeated-passage-rows"))
+    left = cut_repeated_passages(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    cut = left.filter("size(spans) > 0").select(F.col("doc_id").alias("row_key"), _whole_characters("kept").alias("new_text"))
     text = F.coalesce("new_text", "text")
-    return docs.join(cut, "doc_id", "left").withColumns(
+    return keyed.join(cut, "row_key", "left").withColumns(
         {"text": text, "n_chars": F.when(F.col("new_text").isNotNull(), F.length(text)).otherwise(F.col("n_chars"))}
     ).select(*docs.columns)
 

@@ -26,3 +26,11 @@ def test_near_duplicates_are_found_by_row(spark):
             (None, words("c", 50)), (None, words("d", 50)), (None, words("d", 50))]
     left = corpus_pipeline.keep_one_of_each_group(spark, documents(spark, rows), "")
     assert sorted(((r.doc_id, r.text[0]) for r in left.collect()), key=str) == [(5, "c"), (7, "a"), (7, "b"), (None, "d")]
+
+
+def test_repeats_are_cut_from_rows_without_an_id(spark):
+    passage = words("passage", 20)
+    rows = [(None, f"{passage} first"), (3, f"{passage} second"), (None, f"{passage} third"), (3, f"{passage} fourth")]
+    left = corpus_pipeline.cut_repeats(spark, documents(spark, rows), "").collect()
+    assert len(left) == 4 and all(r.n_chars == len(r.text) for r in left)
+    assert [r.doc_id for r in left if passage in r.text] == [3]
