@@ -4,7 +4,8 @@ A page is cut into text blocks, and markup that says what a part is for (menus,
 comments and so on) removes that part. Where a page marks its article, the article's blocks are its text.
 Elsewhere templates give themselves away by repetition: pages are put in order of host and path, each is
 aligned with its nearest neighbour by the longest common subsequence of their blocks, and shared blocks
-go. A page that shares all but a few blocks is a copy of its neighbour, not a template, and loses nothing.
+go. A page that shares most blocks is a copy of its neighbour or has a long template. Then only blocks that a
+second page has too go, and none if hardly any text would be left.
 
 Pages are dealt out by ranges of host and path, so a host with very many pages is spread over many tasks.
 """
@@ -14,9 +15,10 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from promolens.llm.web_archive import url_key
 
 COPY_SHARE = 0.7
+LEAST_OWN_TEXT = 0.1
 _ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
 _TOKENS = re.compile(
     rf"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<(script|style|noscript|template|svg|textarea|select|iframe|title)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
@@ -136,14 +139,17 @@ def shared_blocks(ours: list[str], theirs: list[str]) -> set[int]:
     return out
 
 
-def main_text(blocks: list[Block], neighbour: list[Block]) -> str:
-    """The text of a page, given the blocks of the page with the nearest URL (none if it has no neighbour)."""
+def main_text(blocks: list[Block], near: list[list[Block]]) -> str:
+    """The text of a page, given the blocks of up to two pages with the nearest URLs, the nearest first."""
     own = [b.text for b in blocks if b.in_article]
     if not own:
         own = [b.text for b in blocks]
-        shared = shared_blocks(own, [b.text for b in neighbour])
-        if len(shared) < COPY_SHARE * len(own):
-            own = [t for i, t in enumerate(own) if i not in shared]
+        shared, *further = [shared_blocks(own, [b.text for b in page]) for page in near] or [set()]
+        if len(shared) >= COPY_SHARE * len(own):
+            shared = shared & further[0] if further else set()
+            if sum(len(t) for i, t in enumerate(own) if i not in shared) < LEAST_OWN_TEXT * sum(map(len, own)):
+                shared = set()
+        own = [t for i, t in enumerate(own) if i not in shared]
     return "\n".join(own)
 
 
@@ -157,29 +163,27 @@ def _common(a: str, b: str) -> int:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Streams pages in URL order, holding the one before and the one after."""
+    """Streams pages in URL order, holding the two before and the two after."""
 
     def rows() -> Iterator[tuple]:
         for batch in batches:
             for key, page_id, url, page in zip(*(batch[c] for c in ("key", "page_id", "url", "html"))):
                 yield key.as_py(), page_id.as_py(), url.as_py(), text_blocks(page.as_py() or "")
-        yield None
-
-    done: list[tuple] = []
-    before = page = None
-    for after in rows():
-        if page is not None:
-            near = [
-                (_common(page[0], other[0]), -k, other[3]) for k, other in enumerate((before, after))
-                if other is not None and other[0].partition(")")[0] == page[0].partition(")")[0]
-            ]
-            done.append((page[1], page[2], main_text(page[3], max(near, key=lambda n: n[:2])[2] if near else [])))
-            if len(done) == 1000 or after is None:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*done), (pa.int64(), pa.string(), pa.string()))], ["page_id", "url", "text"]
-                )
-                done = []
-        before, page = page, after
+        yield from (None, None)
+
+    def texts() -> Iterator[tuple]:
+        held: deque = deque([None] * 4, 5)
+        for row in rows():
+            held.append(row)
+            if (page := held[2]) is not None:
+                host = page[0].partition(")")[0]
+                near = [(-_common(page[0], held[k][0]), abs(k - 2), k) for k in (0, 1, 3, 4) if held[k] and held[k][0].partition(")")[0] == host]
+                yield page[1], page[2], main_text(page[3], [held[k][3] for *_, k in sorted(near)[:2]])
+
+    for done in batched(texts(), 1000):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*done), (pa.int64(), pa.string(), pa.string()))], ["page_id", "url", "text"]
+        )
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

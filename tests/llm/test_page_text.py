@@ -27,6 +27,13 @@ def test_templates_without_markup_go_by_differencing(spark):
     assert copies[0] == copies[1] != "" and "Article 1 begins" in copies[0]
 
 
+def test_short_articles_in_a_long_template(spark):
+    menu = "".join(f"<div>Menu {k}</div>" for k in range(15))
+    page = lambda k: menu + "".join(f"<div>Article {k} line {j}</div>" for j in range(5))
+    got = texts(spark, [(k, f"http://a.b/{k}", page(k)) for k in range(6)])
+    assert all(got[k] == "\n".join(f"Article {k} line {j}" for j in range(5)) for k in range(6))
+
+
 def test_longest_common_subsequence():
     assert shared_blocks(list("abcbd"), list("xbcdb")) in ({1, 2, 3}, {1, 2, 4})
     assert shared_blocks([], ["a"]) == shared_blocks(["a"], []) == set()
