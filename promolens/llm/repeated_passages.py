@@ -3,11 +3,11 @@
 A rolling hash sets triggers in the text: the position whose hash is the smallest of all in a string of
 ``width`` bytes. Every string of that length holds its own trigger, and equal strings hold it at the same
 place, so the text between triggers parses into phrases that are alike wherever a passage repeats. The
-dictionary is the set of distinct phrases, each with the smallest document that has it. Ordering its
-suffixes to a depth of ``width`` bytes, under their trigger, then tells for every string of the corpus
-which document has it first. Only phrases whose trigger occurs in several documents are ordered at all.
+dictionary is the set of distinct phrases, each with the smallest document that has it. Grouping its
+suffixes by their trigger and a hash of their first ``width`` bytes then tells for every string of the corpus
+which document has it first. Only phrases whose trigger occurs in several documents are compared at all.
 
-The parts of that order are computed in different tasks. Documents are packed into chunks of a few
+The groups are formed in different tasks. Documents are packed into chunks of a few
 megabytes. Chunks ask, in packed arrays dealt by trigger, and get one bit or one word for each question
 back, in the order asked. A phrase is sent once for each chunk however many copies the chunk has, so
 passages shared by very many documents load no task more than others.
