@@ -58,6 +58,38 @@ class Block:
     in_article: bool
 
 
+def _content_place(tokens: list[re.Match]) -> tuple[int, bool]:
+    """Position of the main element, or of the first article that is not short beside the longest, and whether it is a main.
+
+    The position is -1 if there is neither.
+    """
+    opened: list[int] = []
+    lengths: dict[int, int] = {}
+    for i, token in enumerate(tokens):
+        tag = (token[3] or "").lower()
+        if tag == "main" and not token[2]:
+            return i, True
+        if tag == "article":
+            if not token[2]:
+                opened.append(i)
+            elif opened:
+                start = opened.pop()
+                lengths[start] = token.start() - tokens[start].end()
+    least = max(lengths.values(), default=0) / 4
+    return min((i for i, length in lengths.items() if length >= least), default=-1), False
+
+
+def _still_open(tokens: list[re.Match], start: int, place: int) -> bool:
+    """Whether the element that begins at ``start`` is, or holds, the one at ``place``."""
+    tag, depth = tokens[start][3].lower(), 1
+    for i in range(start + 1, place):
+        if (tokens[i][3] or "").lower() == tag:
+            depth += -1 if tokens[i][2] else 1
+            if depth == 0:
+                return False
+    return start <= place
+
+
 def text_blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, without the parts whose markup says they are not content."""
     blocks: list[Block] = []
@@ -65,6 +97,7 @@ def text_blocks(page: str) -> list[Block]:
     article = 0  # depth of open article elements
     skipped: list | None = None  # [tag, depth] of the part being left out
     mains: list[str] = []
+    marked = False  # whether an article was opened
     end = 0
 
     def close_block() -> None:
@@ -74,7 +107,9 @@ def text_blocks(page: str) -> list[Block]:
                 blocks.append(Block(text, article > 0))
             pieces.clear()
 
-    for token in _TOKENS.finditer(page):
+    tokens = list(_TOKENS.finditer(page))
+    place, is_main = _content_place(tokens)
+    for i, token in enumerate(tokens):
         if skipped is None and token.start() > end:
             pieces.append(page[end : token.start()])
         end = token.end()
@@ -101,13 +136,16 @@ def text_blocks(page: str) -> list[Block]:
             continue
         said = " ".join(a or b or c for a, b, c in _ROLES.findall(token[4])) if token[4] else ""
         # A header inside an article holds its title.
-        if (tag in _ASIDE and not (tag == "header" and article)) or (said and tag not in ("html", "body") and _PURPOSES.search(said)):
+        unwanted = (tag in _ASIDE and not (tag == "header" and article)) or (said and tag not in ("html", "body") and _PURPOSES.search(said))
+        # A name such as has-sidebar can belong to a wrapper around the content. Articles after the first can be comments.
+        if unwanted and not ((is_main or not marked) and _still_open(tokens, i, place)):
             if re.search(rf"</{tag}\s*>", page[end:], re.I):  # one that is never closed can't be told from what follows
                 close_block()
                 skipped = [tag, 1]
         elif tag in ("article", "main") or (said and _MAIN.search(said)):
             mains.append(tag)
             article += 1
+            marked = True
     if skipped is None:
         pieces.append(page[end:])
     close_block()

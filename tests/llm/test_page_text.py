@@ -17,6 +17,16 @@ def test_marked_article(spark):
     assert texts(spark, [(1, "http://a.b/1", page)]) == {1: "Big & small\nOne two three four\nFive"}
 
 
+def test_wrappers_around_the_content():
+    said = lambda page: [b.text for b in text_blocks(page) if b.in_article]
+    aside = "<div class=sidebar><article>Teaser</article></div>"
+    for tag in ("article", "main"):
+        content = f"<{tag} class=has-sidebar><p>The whole story of the day</p></{tag}>"
+        comments = "<div class=comments><article>A comment that is longer than the story</article></div>"
+        assert said(f"{aside}<div class='content-sidebar-wrap'><div>{content}</div>{aside}</div>{aside}") == ["The whole story of the day"]
+        assert said(f"{content}{comments}") == ["The whole story of the day"]
+
+
 def test_templates_without_markup_go_by_differencing(spark):
     page = lambda k: f"<div>Site name</div><div>Article {k} begins</div><div>and goes on {k}</div><div>All rights</div>"
     rows = [(k, f"http://a.b/news/{k}", page(k)) for k in range(6)] + [(9, "http://c.d/", page(9))]
