@@ -11,6 +11,7 @@ from promolens.llm.byte_pairs import tokenizer_functions
 from promolens.llm.decontamination import contamination
 from promolens.llm.embedding_links import vector_links
 from promolens.llm.near_duplicates import near_duplicates
+from promolens.llm.packed_ids import read_documents, write_tokens
 from promolens.llm.page_text import extract_text
 from promolens.llm.quality import THRESHOLD, quality_score, train_quality
 from promolens.llm.repeated_passages import cut_repeated_passages
@@ -105,3 +106,15 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None =
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def stored_document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
+    """Token ids of all documents written to packed files and read back: where each document begins, and a checksum.
+
+    Every document ends with ``end_id``; ``tokenizer`` is a JSON file, by default the one in ``TOKENIZER_DIR``.
+    """
+    store = write_tokens(
+        _read(spark, data_dir, "documents", "doc_id", "text"),
+        tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id,
+    )
+    return read_documents(spark, store).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
