@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from promolens.llm.textbytes import BYTE_VALUES, mix, text_bytes
 from promolens.llm.workspace import Workspace
@@ -94,22 +95,35 @@ class _Chunk:
         self.data = _unpack(row["texts"], np.uint8)
 
 
+def _pack_table(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
 def _pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ids, texts, size = [], [], 0
+    """Chunks of documents; columns after id and text travel along as an Arrow table."""
+    ids, texts, carried, size = [], [], [], 0
 
     def row() -> pa.RecordBatch:
         data = np.concatenate(texts)
         return pa.RecordBatch.from_pylist([{
             "ids": _pack(np.array(ids, np.int64)), "texts": _pack(data), "n_bytes": len(data),
             "offsets": _pack(np.cumsum([0, *map(len, texts)]).astype(np.int64)),
-        }], pa.schema([("ids", pa.binary()), ("texts", pa.binary()), ("n_bytes", pa.int64()), ("offsets", pa.binary())]))
+            "carried": _pack_table(pa.Table.from_batches(carried)) if carried else None,
+        }], pa.schema([
+            ("ids", pa.binary()), ("texts", pa.binary()), ("n_bytes", pa.int64()), ("offsets", pa.binary()), ("carried", pa.binary())]))
 
     for batch in batches:
         data, offsets = text_bytes(batch.column(1))
-        for doc_id, begin, end in zip(batch.column(0).to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist()):
+        others = batch.select(batch.schema.names[2:]) if batch.num_columns > 2 else None
+        for at, (doc_id, begin, end) in enumerate(zip(batch.column(0).to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist())):
             if ids and size + end - begin > CHUNK_BYTES:
                 yield row()
-                ids, texts, size = [], [], 0
+                ids, texts, carried, size = [], [], [], 0
+            if others is not None:
+                carried.append(others.slice(at, 1))
             ids.append(_NO_ID if doc_id is None else doc_id)
             texts.append(data[begin:end].copy())
             size += end - begin
@@ -294,7 +308,7 @@ _OUT = pa.schema([
 
 
 def _cut(width: int):
-    """Each document with its removed spans and the bytes that are left."""
+    """Each document with its removed spans, the bytes that are left and the columns it carried."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -322,15 +336,22 @@ def _cut(width: int):
                     else:
                         spans = []
                     docs.append({"doc_id": None if doc_id == _NO_ID else doc_id, "n_bytes": b - a, "spans": spans, "kept": text.tobytes()})
-                yield from _rows(docs, _OUT)
+                for out in _rows(docs, _OUT):
+                    if row["carried"] is not None:
+                        others = pa.ipc.open_stream(row["carried"]).read_all().combine_chunks().to_batches()[0]
+                        out = pa.RecordBatch.from_arrays([*out.columns, *others.columns], [*_OUT.names, *others.schema.names])
+                    yield out
 
     return run
 
 
-def cut_repeated_passages(docs: DataFrame, width: int = 50, work: Workspace | None = None) -> DataFrame:
+def cut_repeated_passages(
+    docs: DataFrame, width: int = 50, work: Workspace | None = None, carry: str | None = None
+) -> DataFrame:
     """Documents without the bytes that lie in a string of ``width`` bytes which a smaller ``doc_id`` also has.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Strings are compared as UTF-8 bytes on
+    ``docs`` needs ``doc_id`` and ``text``; of the other columns only ``carry`` (a struct for several) comes back,
+    so that nothing has to be joined to the texts afterwards. Strings are compared as UTF-8 bytes on
     the whole input, overlaps count, and none crosses from one document to another. Returns one row per row:
     ``doc_id``, ``n_bytes``, ``spans`` (removed byte ranges, start and end) and ``kept`` (the bytes left, as
     binary, since a span can end inside a character).
@@ -340,9 +361,14 @@ def cut_repeated_passages(docs: DataFrame, width: int = 50, work: Workspace | No
     """
     if not GRAM <= width <= GRAM + 63:
         raise ValueError("width must lie between 20 and 83")
-    work = work or Workspace(docs.sparkSession, "repeated-passages")
-    packed = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        _pack_documents, "ids binary, texts binary, n_bytes bigint, offsets binary"
+    work = work or Workspace(docs.sparkSession, "repeated-passages", free_shuffles=True)
+    columns = [F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")]
+    result = StructType.fromDDL("doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary")
+    if carry is not None:
+        columns.append(F.col(carry))
+        result.add(docs.schema[carry])
+    packed = docs.select(*columns).mapInArrow(
+        _pack_documents, "ids binary, texts binary, n_bytes bigint, offsets binary, carried binary"
     )
     chunks = work.save(packed.withColumn("chunk", F.monotonically_increasing_id()), "chunks")
     total = chunks.agg(F.sum("n_bytes")).first()[0] or 0
@@ -354,16 +380,16 @@ def cut_repeated_passages(docs: DataFrame, width: int = 50, work: Workspace | No
 
     question = "part int, chunk bigint, body binary"
     triggers = chunks.mapInArrow(_ask_triggers(width, parts), question)
-    shared = work.save(triggers.repartition(parts, "part").groupBy("part").applyInArrow(_answer_triggers, answer), "shared")
+    shared = work.save(triggers.repartitionById(parts, "part").groupBy("part").applyInArrow(_answer_triggers, answer), "shared")
     asked = work.save(
         chunks.join(by_chunk(shared), "chunk", "left").mapInArrow(_ask_phrases(width, parts), question), "phrases"
     )
+    work.drop(shared)
     first = work.save(
-        asked.filter("part >= 0").repartition(parts, "part").groupBy("part").applyInArrow(_answer_phrases(width), answer),
+        asked.filter("part >= 0").repartitionById(parts, "part").groupBy("part").applyInArrow(_answer_phrases(width), answer),
         "first",
     )
-    places = asked.filter("part = -1").select("chunk", F.col("body").alias("places"))
+    places = work.save(asked.filter("part = -1").select("chunk", F.col("body").alias("places")), "places")
+    work.drop(asked)
     ready = chunks.join(places, "chunk").join(by_chunk(first), "chunk", "left")
-    return ready.mapInArrow(
-        _cut(width), "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
-    )
+    return ready.mapInArrow(_cut(width), result)

@@ -12,12 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promolens.session import checkpoint_dir
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Workspace:
-    """Named intermediate tables under ``<checkpoint folder>/<purpose>-<random>``."""
+    """Named intermediate tables under ``<checkpoint folder>/<purpose>-<random>``.
+
+    With ``free_shuffles``, the shuffle files behind a table go as soon as it is written. That halves the disk
+    that large texts take, but a step that runs again has to shuffle again.
+    """
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, purpose: str, free_shuffles: bool = False):
         self.spark = spark
+        self.free_shuffles = free_shuffles
         self.root = f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
         self._made: dict[int, str] = {}
 
@@ -30,7 +37,13 @@ class Workspace:
         writer = df.write.option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
+        before = self.spark.conf.get(_FREE_SHUFFLES)
+        if self.free_shuffles:
+            self.spark.conf.set(_FREE_SHUFFLES, "true")
+        try:
+            writer.parquet(path)
+        finally:
+            self.spark.conf.set(_FREE_SHUFFLES, before)
         out = self.spark.read.schema(df.schema).parquet(path)
         self._made[id(out)] = path
         return out
