@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -28,29 +28,46 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return docs.filter(quality_score(model)("text") >= THRESHOLD)
 
 
-def _with_keys(docs: DataFrame, work: Workspace) -> DataFrame:
-    """``docs`` with a ``row_key`` of its own for each row, in the order of ``doc_id``; rows without one come last."""
-    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-    return work.save(ordered.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` as ``doc_id``, ``text`` and ``row``: its other columns, out of the way of any names used here.
+
+    This ``doc_id`` numbers the rows in the order of their ids, those without one last, so that rows which
+    share an id or have none are told apart.
+    """
+    others = F.struct(*(F.col(c) for c in docs.columns if c != "text"))
+    row = F.struct(others.alias("others"), F.col("text").isNotNull().alias("has_text"))
+    ordered = docs.select("doc_id", "text", row.alias("row")).orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return ordered.select(F.monotonically_increasing_id().alias("doc_id"), "text", "row")
+
+
+def _restored(rows: DataFrame, docs: DataFrame, changed: dict[str, Column]) -> DataFrame:
+    """The columns of ``docs`` out of ``row``, but for those in ``changed``."""
+    others = F.col("row.others")
+    return rows.select(*((changed[c] if c in changed else others.getField(c)).alias(c) for c in docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group that shares 80 % of its five-word shingles, whatever ids its rows have."""
-    keyed = _with_keys(docs, Workspace(spark, "near-duplicate-rows"))
-    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), percent=80, width=5)
-    kept = groups.filter("kept").select(F.col("doc_id").alias("row_key"))
-    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
+    """Keeps one document of each group that shares 80 % of its five-word shingles, whatever ids its rows have.
+
+    Documents without words are all kept; an empty table stays empty.
+    """
+    keyed = Workspace(spark, "near-duplicate-rows", free_shuffles=True).save(_with_keys(docs), "keyed")
+    groups = near_duplicates(keyed.select("doc_id", "text"), percent=80, width=5)
+    kept = keyed.join(groups.filter("kept").select("doc_id"), "doc_id", "left_semi")
+    return _restored(kept, docs, {"text": F.col("text")})
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Removes passages that an earlier row has, in the order of ids. Characters cut in two by a span's edge go with it."""
-    keyed = _with_keys(docs, Workspace(spark, "repeated-passage-rows"))
-    left = cut_repeated_passages(keyed.select(F.col("row_key").alias("doc_id"), "text"))
-    cut = left.filter("size(spans) > 0").select(F.col("doc_id").alias("row_key"), _whole_characters("kept").alias("new_text"))
-    text = F.coalesce("new_text", "text")
-    return keyed.join(cut, "row_key", "left").withColumns(
-        {"text": text, "n_chars": F.when(F.col("new_text").isNotNull(), F.length(text)).otherwise(F.col("n_chars"))}
-    ).select(*docs.columns)
+    """Removes passages that an earlier row has, in the order of ids. Characters cut in two by a span's edge go with it.
+
+    A null text stays null; every row of the table comes back.
+    """
+    left = cut_repeated_passages(_with_keys(docs), carry="row").withColumn("kept", _whole_characters("kept"))
+    changed = {"text": F.when(F.col("row.has_text"), F.col("kept"))}
+    if "n_chars" in docs.columns:
+        counted = F.length("kept").cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(F.size("spans") > 0, counted).otherwise(F.col("row.others.n_chars"))
+    return _restored(left, docs, changed)
 
 
 @F.arrow_udf(StringType())  # a type object: a type name would need a running session at import
@@ -61,11 +78,11 @@ def _whole_characters(kept):
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that repeat benchmark passages."""
+    """Drops documents that repeat benchmark passages; those without a text have none."""
     found = contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).filter("contaminated")
-    marked = docs.withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+    marked = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), F.struct("*").alias("row"))
     same = marked["doc_id"].eqNullSafe(found["doc_id"]) & (marked["text_hash"] == found["text_hash"])
-    return marked.join(found.select("doc_id", "text_hash"), same, "left_anti").select(*docs.columns)
+    return marked.join(found.select("doc_id", "text_hash"), same, "left_anti").select("row.*")
 
 
 def add_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
