@@ -410,7 +410,7 @@ def stream_event_day_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
     run = analysis(spark, data_dir)
     state, out, ckpt = _stream_dirs(spark, "event-day-kpis")
-    job = EventDayKpiStream(spark, run.due(), state, out, ckpt, run.cfg)
+    job = EventDayKpiStream(spark, run.due(), state, out, ckpt, run.cfg, spark.sparkContext.defaultParallelism)
     q = job.start(os.path.join(data_dir, "order_lines.parquet"), os.path.join(data_dir, "order_headers.parquet"))
     q.awaitTermination()
     job.refresh()

@@ -1,18 +1,12 @@
 """Growth and maker funding maintained from the discount ledger read as a stream.
 
-Bookings may arrive days after the event. Each micro-batch matches its ledger
-rows to the static campaign line keys on (order, product, local event day),
-sums them per campaign into a partial appended as a new attempt of
-``batch_id=<n>`` (readers keep the newest complete attempt per batch, so a
-replayed batch never counts twice) and then upserts the per-campaign totals:
-a new version of the result table holds the sum of all committed partials,
-left-joined from the due campaigns.
+Bookings may arrive days after the event. Each micro-batch matches its ledger rows to the static campaign line
+keys on (order, product, local event day), sums them per campaign and adds the sums to the totals so far. Work
+and storage depend on the batch and the number of campaigns, not on how many batches came before.
 """
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +14,18 @@ from promolens.config import DEFAULT_CONFIG, PromoConfig
 from promolens.functions.exprs import local_day_of_instant
 from promolens.sources.tables import SCHEMAS
 from promolens.streaming.event_day import stream_source
-from promolens.streaming.versions import read_latest_version, read_state, write_attempt, write_version
+from promolens.streaming.totals import CampaignTotals
+from promolens.streaming.versions import VersionedTable
+
+_SUMS = {"growth_spend": "decimal(38,2)", "maker_spend": "decimal(38,2)"}
 
 
 class FundingLedgerStream:
     """Per-campaign growth and maker spend from a ledger stream.
 
     ``line_keys`` holds the distinct ``(campaign_id, campaign_date, order_id,
-    product_ref)`` of the campaign lines; ``due`` the due campaign ids.
+    product_ref)`` of the campaign lines; ``due`` the due campaign ids. Totals are kept in ``state_dir``,
+    the table for readers in ``output_dir``.
     """
 
     def __init__(
@@ -41,13 +39,11 @@ class FundingLedgerStream:
         config: PromoConfig = DEFAULT_CONFIG,
     ):
         self.spark = spark
-        self.due = due.select("campaign_id")
         self.keys = line_keys.select("campaign_id", "campaign_date", "order_id", "product_ref").distinct()
-        self.state_dir = state_dir.rstrip("/")
-        self.output_dir = output_dir
+        self.totals = CampaignTotals(spark, due, state_dir, _SUMS)
+        self.output = VersionedTable(spark, output_dir)
         self.checkpoint_dir = checkpoint_dir
         self.cfg = config
-        self._lock = threading.Lock()
 
     def partials(self, ledger: DataFrame) -> DataFrame:
         """Growth and maker sums per campaign of one batch of ledger rows."""
@@ -68,26 +64,12 @@ class FundingLedgerStream:
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with self._lock:
-            write_attempt(self.partials(batch), f"{self.state_dir}/partials", batch_id)
-            self.refresh()
+        self.totals.add(self.partials(batch), batch_id)
+        self.refresh()
 
     def refresh(self) -> None:
-        """Upsert: per-campaign totals of all committed partials, written as a new result version."""
-        parts = read_state(
-            self.spark,
-            f"{self.state_dir}/partials",
-            "campaign_id string, growth_spend decimal(38,2), maker_spend decimal(38,2)",
-        )
-        totals = parts.groupBy("campaign_id").agg(
-            F.sum("growth_spend").alias("growth_spend"), F.sum("maker_spend").alias("maker_spend")
-        )
-        out = self.due.join(totals, "campaign_id", "left").select(
-            "campaign_id",
-            F.coalesce("growth_spend", F.lit(0)).cast("decimal(38,2)").alias("growth_spend"),
-            F.coalesce("maker_spend", F.lit(0)).cast("decimal(38,2)").alias("maker_spend"),
-        )
-        write_version(out, self.output_dir)
+        """Replace the result table by the newest totals."""
+        self.output.write(self.totals.read())
 
     def start(self, ledger_path: str, available_now: bool = True, max_files: int | None = None):
         reader = self.spark.readStream
@@ -100,4 +82,4 @@ class FundingLedgerStream:
 
     def result(self) -> DataFrame:
         """The newest complete version of the funding table."""
-        return read_latest_version(self.spark, self.output_dir)
+        return self.output.read()

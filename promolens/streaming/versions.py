@@ -1,70 +1,52 @@
-"""Append-only versioned folders for streaming state and results.
+"""Small tables that a stream replaces as a whole: one folder a version, of which the newest complete one counts.
 
-A micro-batch replayed after a restart must replace its earlier output
-without deleting anything: each write goes to a fresh ``attempt=<stamp>``
-folder and readers keep, per batch, only the newest attempt whose write
-completed (Spark's ``_SUCCESS`` marker). Result tables work the same way, one
-``version=<stamp>`` folder per refresh, read newest-complete-first.
+A version is complete once Spark has written its ``_SUCCESS`` marker, so readers never see half a table. Each
+is named after the micro-batch it includes. A batch that runs again after a restart starts from the version
+before it, and so replaces what it wrote the first time instead of adding to it.
 """
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def stamp() -> str:
-    """A sortable, unique folder suffix."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _children(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(
-        s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith(prefix)
-    )
-
-
-def _complete(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, f"{path}/_SUCCESS")
-    return fs.exists(p)
-
-
-def write_attempt(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("errorifexists").parquet(f"{root}/batch_id={batch_id}/attempt={stamp()}")
-
-
-def latest_attempts(spark: SparkSession, root: str) -> list[str]:
-    """Per batch, the newest completed attempt folder."""
-    out = []
-    for batch in _children(spark, root, "batch_id="):
-        done = [a for a in _children(spark, batch, "attempt=") if _complete(spark, a)]
-        if done:
-            out.append(done[-1])
-    return out
-
-
-def read_state(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    paths = latest_attempts(spark, root)
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-
-
-def write_version(df: DataFrame, root: str) -> None:
-    df.write.mode("errorifexists").parquet(f"{root}/version={stamp()}")
-
-
-def read_latest_version(spark: SparkSession, root: str) -> DataFrame:
-    done = [v for v in _children(spark, root, "version=") if _complete(spark, v)]
-    if not done:
-        raise FileNotFoundError(f"no complete version under {root}")
-    return spark.read.parquet(done[-1])
+KEPT = 3  # newest versions that stay for readers that have just opened one
+_NAME = re.compile(r"version=(\d+)-\d+-\w+$")
+
+
+class VersionedTable:
+    """The versions of one table under ``root``. Only versions that this object wrote are ever removed."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._written: list[str] = []
+
+    def _at(self, path: str):
+        target = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), target
+
+    def write(self, df: DataFrame, batch_id: int = 0) -> None:
+        """A new version of the table; older ones of this run make room for it."""
+        path = f"{self.root}/version={batch_id:012d}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        self._written.append(path)
+        while len(self._written) > KEPT:
+            store, target = self._at(self._written.pop(0))
+            store.delete(target, True)
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The newest complete version, or that of the batches before number ``before``; none if there is none."""
+        store, root = self._at(self.root)
+        names = sorted(s.getPath().getName() for s in store.listStatus(root)) if store.exists(root) else []
+        for name in reversed(names):
+            found = _NAME.match(name)
+            if not found or (before is not None and int(found[1]) >= before):
+                continue
+            store, marker = self._at(f"{self.root}/{name}/_SUCCESS")
+            if store.exists(marker):
+                return self.spark.read.parquet(f"{self.root}/{name}")
+        return None

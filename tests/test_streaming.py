@@ -80,3 +80,44 @@ def test_funding_stream_with_late_bookings_and_restart(spark, scratch):
     job = FundingLedgerStream(spark, run.due(), run.lines(), state, out, ckpt)
     job.start(f"{folder}/*", max_files=1).awaitTermination()
     assert sorted(job.result().collect()) == expected
+
+
+def test_totals_replace_a_repeated_batch_and_stay_small(spark, scratch):
+    """A batch that runs again after a crash counts once, and old versions make room."""
+    from promolens.streaming.totals import CampaignTotals
+    from promolens.streaming.versions import KEPT
+
+    due = spark.createDataFrame([("a",), ("b",)], "campaign_id string")
+    changes = lambda n: spark.createDataFrame([("a", n), ("a", 1), ("gone", 5)], "campaign_id string, n bigint")
+    totals = CampaignTotals(spark, due, f"{scratch}/totals", {"n": "bigint"})
+    assert sorted(map(tuple, totals.read().collect())) == [("a", 0), ("b", 0)]
+    for batch in range(4):
+        totals.add(changes(10), batch)
+    again = CampaignTotals(spark, due, f"{scratch}/totals", {"n": "bigint"})  # a restarted query repeats batch 3
+    again.add(changes(20), 3)
+    assert sorted(map(tuple, again.read().collect())) == [("a", 3 * 11 + 21), ("b", 0)]
+    for batch in range(4, 9):
+        again.add(changes(0), batch)
+    assert sorted(map(tuple, again.read().collect())) == [("a", 3 * 11 + 21 + 5), ("b", 0)]
+    assert len(os.listdir(f"{scratch}/totals")) == 2 * KEPT
+
+
+def test_unfinished_version_is_ignored(spark, scratch):
+    from promolens.streaming.versions import VersionedTable
+
+    table = VersionedTable(spark, f"{scratch}/t")
+    assert table.read() is None
+    table.write(spark.range(2), 1)
+    os.makedirs(f"{scratch}/t/version=000000000009-1-ab")
+    assert table.read().count() == 2 and table.read(before=1) is None
+
+
+def test_streams_equal_batch_results(spark, sf001):
+    """The whole sample tables, read as streams to their end."""
+    from promolens import jobs
+
+    for live, batch in ((jobs.stream_event_day_kpis, jobs.impact_kpis), (jobs.stream_funding_ledger, jobs.funding_split)):
+        expected = batch(spark, sf001)
+        got = live(spark, sf001)
+        assert got.dtypes == expected.dtypes
+        assert sorted(got.collect()) == sorted(expected.collect())
