@@ -281,23 +281,39 @@ def basket_lines(sales: DataFrame, lines: DataFrame, due_skus: DataFrame, due_da
     )
 
 
-def approx_daily_reach(sales: DataFrame, orders: DataFrame, window_days: DataFrame, rsd: float) -> DataFrame:
-    """The daily timeline with HyperLogLog estimates of distinct orders and users.
+# 2^14 registers: a standard error of 0.8 % after any number of merges; small counts are nearly exact.
+_SKETCH_LOG2 = 14
 
-    One aggregation with mergeable sketches replaces the exact distinct
-    shuffles; estimates are capped by the row count of the lines behind them.
+
+def sku_day_reach(sales: DataFrame, orders: DataFrame) -> DataFrame:
+    """Sales of each SKU and day with HyperLogLog sketches of its orders and buyers.
+
+    The sketches merge, so the reach of any set of SKUs and days comes from this table alone.
     """
-    lines = sales.join(
-        bridge(window_days),
-        (sales["sku"] == window_days["sku"]) & (sales["order_date"] == window_days["day"]),
-    ).select("campaign_id", "day_index", "order_id", "gmv", "units")
-    with_user = lines.join(orders.select("order_id", "user_id"), "order_id", "left")
-    agg = with_user.groupBy("campaign_id", "day_index").agg(
+    with_user = sales.select("sku", "order_date", "order_id", "gmv", "units").join(
+        orders.select("order_id", "user_id"), "order_id", "left")
+    return with_user.groupBy("sku", "order_date").agg(
+        F.sum("gmv").alias("gmv"),
+        F.sum("units").alias("units"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.hll_sketch_agg("order_id", _SKETCH_LOG2).alias("order_sketch"),
+        F.hll_sketch_agg("user_id", _SKETCH_LOG2).alias("user_sketch"),
+    )
+
+
+def approx_daily_reach(reach: DataFrame, window_days: DataFrame) -> DataFrame:
+    """The daily timeline with estimates of distinct orders and users, merged from :func:`sku_day_reach`.
+
+    Estimates are capped by the row count of the lines behind them.
+    """
+    days = reach.join(
+        bridge(window_days), (reach["sku"] == window_days["sku"]) & (reach["order_date"] == window_days["day"]))
+    agg = days.groupBy("campaign_id", "day_index").agg(
         F.sum("gmv").cast("decimal(38,2)").alias("gmv"),
         F.sum("units").cast("long").alias("units"),
-        F.approx_count_distinct("order_id", rsd).alias("approx_orders"),
-        F.approx_count_distinct("user_id", rsd).alias("approx_users"),
-        F.count(F.lit(1)).alias("n_lines"),
+        F.hll_sketch_estimate(F.hll_union_agg("order_sketch")).alias("approx_orders"),
+        F.hll_sketch_estimate(F.hll_union_agg("user_sketch")).alias("approx_users"),
+        F.sum("n_lines").alias("n_lines"),
     )
     return agg.select(
         "campaign_id",

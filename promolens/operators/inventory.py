@@ -61,36 +61,48 @@ def product_performance(lines: DataFrame) -> DataFrame:
     )
 
 
-def stock_positions(
-    inventory: DataFrame,
-    due_skus: DataFrame,
-    warehouses: DataFrame,
-    country: str,
-    lo: dt.date,
-    hi: dt.date,
-    broadcast_warehouses: bool = True,
+STOCK_DAYS = {"opening": -1, "closing": 0, "next_day": 1, "week_later": 7}
+
+
+def stock_around_event(
+    inventory: DataFrame, due_skus: DataFrame, country: str, lo: dt.date, hi: dt.date
 ) -> DataFrame:
-    """Opening (``T-1``), closing (``T``) and next-day (``T+1``) stock per campaign, warehouse, SKU.
+    """Stock of each campaign SKU and warehouse on the days of ``STOCK_DAYS``, side by side, from one scan.
 
-    Snapshots of one day add up (repeats included); null stock and missing
-    days count as 0. ``lo``/``hi`` bound the snapshot dates for the scan.
+    Snapshots of one day add up (repeats included) and null stock counts as 0; a day without any
+    snapshot is null. ``had_stock`` says whether a snapshot at ``T-1`` showed any. ``lo``/``hi`` bound the
+    snapshot dates for the scan.
     """
-    window = sku_days(due_skus, -1, 1)
+    window = sku_days(due_skus, min(STOCK_DAYS.values()), max(STOCK_DAYS.values())).filter(
+        F.col("day_index").isin(*STOCK_DAYS.values())
+    )
     snaps = inventory.filter((F.col("country") == country) & F.col("snapshot_date").between(lo, hi))
     joined = snaps.join(
         bridge(window),
         (snaps["sku"] == window["sku"]) & (snaps["snapshot_date"] == window["day"]),
     ).select("campaign_id", "warehouse_id", window["sku"], "day_index", "on_hand")
-    wh = warehouses.select("campaign_id", "warehouse_id")
-    joined = joined.join(bridge(wh) if broadcast_warehouses else wh, ["campaign_id", "warehouse_id"])
     off = F.col("day_index")
-    stock = F.coalesce(F.col("on_hand"), F.lit(0))
     return joined.groupBy("campaign_id", "warehouse_id", "sku").agg(
-        F.coalesce(F.sum(F.when(off == -1, stock)), F.lit(0)).cast("long").alias("opening"),
-        F.coalesce(F.sum(F.when(off == 0, stock)), F.lit(0)).cast("long").alias("closing"),
-        F.coalesce(F.sum(F.when(off == 1, stock)), F.lit(0)).cast("long").alias("next_day"),
-        (count_where(off == -1) > 0).alias("has_opening_row"),
-        (count_where(off == 0) > 0).alias("has_closing_row"),
+        *[F.sum(F.when(off == day, nz("on_hand"))).cast("long").alias(name) for name, day in STOCK_DAYS.items()],
+        (count_where((off == -1) & (F.col("on_hand") > 0)) > 0).alias("had_stock"),
+    )
+
+
+def stock_positions(stock: DataFrame, warehouses: DataFrame, broadcast_warehouses: bool = True) -> DataFrame:
+    """Opening (``T-1``), closing (``T``) and next-day (``T+1``) stock per campaign, active warehouse and SKU.
+
+    ``stock`` is :func:`stock_around_event`; missing days count as 0.
+    """
+    days = ("opening", "closing", "next_day")
+    wh = warehouses.select("campaign_id", "warehouse_id")
+    seen = stock.filter(F.coalesce(*days).isNotNull())
+    return seen.join(bridge(wh) if broadcast_warehouses else wh, ["campaign_id", "warehouse_id"]).select(
+        "campaign_id",
+        "warehouse_id",
+        "sku",
+        *[nz(day).alias(day) for day in days],
+        F.col("opening").isNotNull().alias("has_opening_row"),
+        F.col("closing").isNotNull().alias("has_closing_row"),
     )
 
 
@@ -364,52 +376,21 @@ def lost_sales(
     )
 
 
-def opening_stock_warehouses(
-    inventory: DataFrame, due_skus: DataFrame, country: str, lo: dt.date, hi: dt.date
-) -> DataFrame:
+def opening_stock_warehouses(stock: DataFrame) -> DataFrame:
     """(campaign, warehouse) pairs with a campaign-SKU snapshot at ``T-1`` holding stock."""
-    window = sku_days(due_skus, -1, -1)
-    snaps = inventory.filter(
-        (F.col("country") == country) & F.col("snapshot_date").between(lo, hi) & (F.col("on_hand") > 0)
-    )
-    return (
-        snaps.join(
-            bridge(window),
-            (snaps["sku"] == window["sku"]) & (snaps["snapshot_date"] == window["day"]),
-        )
-        .select("campaign_id", "warehouse_id")
-        .distinct()
-    )
+    return stock.filter("had_stock").select("campaign_id", "warehouse_id").distinct()
 
 
-def days_of_inventory(
-    due: DataFrame,
-    inventory: DataFrame,
-    timeline: DataFrame,
-    due_skus: DataFrame,
-    warehouses: DataFrame,
-    country: str,
-    lo: dt.date,
-    hi: dt.date,
-) -> DataFrame:
+def days_of_inventory(due: DataFrame, stock: DataFrame, timeline: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Days of stock cover at ``T-1`` and ``T+7`` at the ``[-14,-2]`` daily sales rate.
 
-    The rate and both results are rounded half up to one decimal exactly, in
-    integers (tenths of a unit).
+    ``stock`` is :func:`stock_around_event`. The rate and both results are rounded half up to one decimal
+    exactly, in integers (tenths of a unit).
     """
-    window = sku_days(due_skus, -1, 7).filter(F.col("day_index").isin(-1, 7))
-    snaps = inventory.filter((F.col("country") == country) & F.col("snapshot_date").between(lo, hi))
     stock = (
-        snaps.join(
-            bridge(window),
-            (snaps["sku"] == window["sku"]) & (snaps["snapshot_date"] == window["day"]),
-        )
-        .join(warehouses.select("campaign_id", "warehouse_id"), ["campaign_id", "warehouse_id"])
+        stock.join(warehouses.select("campaign_id", "warehouse_id"), ["campaign_id", "warehouse_id"])
         .groupBy("campaign_id")
-        .agg(
-            F.sum(F.when(F.col("day_index") == -1, F.coalesce(F.col("on_hand"), F.lit(0)))).alias("stock_pre"),
-            F.sum(F.when(F.col("day_index") == 7, F.coalesce(F.col("on_hand"), F.lit(0)))).alias("stock_post"),
-        )
+        .agg(F.sum("opening").alias("stock_pre"), F.sum("week_later").alias("stock_post"))
     )
     rate = (
         timeline.filter(F.col("day_index").between(-14, -2))

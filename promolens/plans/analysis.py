@@ -402,6 +402,11 @@ class PromoAnalysis:
         sales = self.sku_sales_within(lo, hi)
         return bases.daily_timeline(sales, self.orders_of(sales), window)
 
+    @_base()
+    def reach_sketches(self) -> DataFrame:
+        sales = self.sku_sales_within(*self.cfg.timeline_window)
+        return bases.sku_day_reach(sales, self.orders_of(sales))
+
     @_base()
     def basket(self) -> DataFrame:
         return bases.basket_lines(self.sales_on_event_days(), self.lines(), self.due_skus(), self.due_dates())
@@ -506,11 +511,9 @@ class PromoAnalysis:
         )
 
     @_planned
-    def approx_campaign_reach(self, rsd: float = 0.01) -> DataFrame:
-        lo, hi = self.cfg.timeline_window
-        window = bases.sku_days(self.due_skus(), lo, hi)
-        sales = self.sku_sales_within(lo, hi)
-        return bases.approx_daily_reach(sales, self.orders_of(sales), window, rsd)
+    def approx_campaign_reach(self) -> DataFrame:
+        """Estimated reach per campaign day; once its sketches are stored, no order is read again."""
+        return bases.approx_daily_reach(self.reach_sketches(), bases.sku_days(self.due_skus(), *self.cfg.timeline_window))
 
     # ------------------------------------------------------------------ customers
     def retention_by_segment(self, include_event_day: bool | None = None) -> DataFrame:
@@ -565,13 +568,18 @@ class PromoAnalysis:
         return program.program_users(self.retention_by_segment(False), self.cfg.new_return_benchmark)
 
     # ------------------------------------------------------------------ inventory
+    @_base()
+    def stock(self) -> DataFrame:
+        """Stock around every campaign: the only scan of the daily snapshots in a run."""
+        days = inventory.STOCK_DAYS.values()
+        return inventory.stock_around_event(
+            self.t.inventory_daily, self.due_skus(), self.cfg.country, *self.span(min(days), max(days))
+        )
+
     def _positions(self, warehouses: DataFrame) -> DataFrame:
-        lo, hi = self.span(-1, 1)
         # The campaign-warehouse bridge is checkpointed, so counting it is cheap.
         wh_fit = self.bridges_fit and warehouses.count() <= self.cfg.broadcast_max_rows
-        return inventory.stock_positions(
-            self.t.inventory_daily, self.due_skus(), warehouses, self.cfg.country, lo, hi, wh_fit
-        )
+        return inventory.stock_positions(self.stock(), warehouses, wh_fit)
 
     @_base()
     def positions_by_city(self) -> DataFrame:
@@ -627,31 +635,17 @@ class PromoAnalysis:
 
     @_cached
     def lost_sales(self) -> DataFrame:
-        lo, hi = self.span(-1, -1)
-        opening = inventory.opening_stock_warehouses(
-            self.t.inventory_daily, self.due_skus(), self.cfg.country, lo, hi
-        )
         return inventory.lost_sales(
             self.due(),
             self._capacity(self.cfg.lost_sales_lookback_days),
             self.warehouses_nationwide(),
-            opening,
+            inventory.opening_stock_warehouses(self.stock()),
             self.lines(),
         )
 
     @_cached
     def days_of_inventory(self) -> DataFrame:
-        lo, hi = self.span(-1, 7)
-        return inventory.days_of_inventory(
-            self.due(),
-            self.t.inventory_daily,
-            self.timeline(),
-            self.due_skus(),
-            self.warehouses_nationwide(),
-            self.cfg.country,
-            lo,
-            hi,
-        )
+        return inventory.days_of_inventory(self.due(), self.stock(), self.timeline(), self.warehouses_nationwide())
 
     @_planned
     def campaign_readiness(self) -> DataFrame:

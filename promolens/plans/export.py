@@ -344,8 +344,8 @@ def executive_report(run: PromoAnalysis) -> DataFrame:
     """The executive document in one row: short-window programme figures and their detail.
 
     Uses the short-window scorecard for the totals, and adds days of
-    inventory, cohort returns, the monthly trend, lost sales and the ranked
-    lists. Per-campaign arrays are bounded by the number of campaigns.
+    inventory, cohort returns, the monthly trend, discount sources, lost sales
+    and the ranked lists. Per-campaign arrays are bounded by the number of campaigns.
     """
     ni = run.net_incremental().join(run.due().select("campaign_id", "campaign_date"), "campaign_id")
     ni_card = ni.select(
@@ -362,6 +362,9 @@ def executive_report(run: PromoAnalysis) -> DataFrame:
         program.monthly_trend(ni_card).agg(
             F.sort_array(F.collect_list(F.struct(*program.monthly_trend(ni_card).columns))).alias("monthly_trend")
         ),
+        run.program_discounts().agg(
+            F.sort_array(F.collect_list(F.struct("rank", "source", "total", "share_pct"))).alias("discount_sources")
+        ),
         run.lost_sales().agg(
             F.sort_array(F.collect_list(F.struct(*run.lost_sales().columns))).alias("lost_sales")
         ),

@@ -119,6 +119,9 @@ def test_executive_report_is_one_document(spark):
     assert len(doc) == 1
     assert doc[0]["programme"]["campaigns"] == 1
     assert {r["list"] for r in doc[0]["rankings"]} >= {"best3_roi", "worst3_roi"}
+    assert [tuple(r) for r in doc[0]["discount_sources"]] == [
+        (r["rank"], r["source"], r["total"], r["share_pct"]) for r in sorted(run.program_discounts().collect(), key=lambda r: r["rank"])]
+    assert doc[0]["discount_sources"]
 
 
 def test_live_lookup_equals_catalog_campaign(spark):

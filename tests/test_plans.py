@@ -33,3 +33,17 @@ def test_bases_are_materialised(spark, sf001):
     text = plan_text(run.lines())
     # Read back as one scan of the materialised table, not recomputed from the facts.
     assert text.count("FileScan") == 1 and "Join" not in text and "Exchange" not in text
+
+
+def test_reach_reads_stored_sketches_only(spark, sf001):
+    run = jobs.analysis(spark, sf001)
+    run.approx_campaign_reach().collect()
+    files = run.approx_campaign_reach().inputFiles()
+    assert files and {f.split("/")[-2].split("-")[0] for f in files} <= {"reach_sketches", "catalog_rows"}
+
+
+def test_daily_snapshots_are_read_once(spark, sf001):
+    """Every stock analysis starts from the shared table of stock around the events."""
+    run = jobs.analysis(spark, sf001)
+    for name in ("stock_positions", "lost_sales", "days_of_inventory", "city_stock", "stockout_order_mix"):
+        assert not any("inventory_daily" in f for f in getattr(run, name)().inputFiles()), name
