@@ -102,6 +102,11 @@ def _pack_table(table: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
+def _copied(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """``rows`` in memory of their own, so that they don't keep the texts they came with."""
+    return rows.take(pa.array(np.arange(len(rows))))
+
+
 def _pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chunks of documents; columns after id and text travel along as an Arrow table."""
     ids, texts, carried, size = [], [], [], 0
@@ -118,15 +123,19 @@ def _pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         data, offsets = text_bytes(batch.column(1))
         others = batch.select(batch.schema.names[2:]) if batch.num_columns > 2 else None
+        taken = 0  # documents of this batch whose other columns are in a chunk already
         for at, (doc_id, begin, end) in enumerate(zip(batch.column(0).to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist())):
             if ids and size + end - begin > CHUNK_BYTES:
+                if others is not None:
+                    carried.append(_copied(others.slice(taken, at - taken)))
+                    taken = at
                 yield row()
                 ids, texts, carried, size = [], [], [], 0
-            if others is not None:
-                carried.append(others.slice(at, 1))
             ids.append(_NO_ID if doc_id is None else doc_id)
             texts.append(data[begin:end].copy())
             size += end - begin
+        if others is not None:
+            carried.append(_copied(others.slice(taken)))
     if ids:
         yield row()
 
