@@ -57,6 +57,11 @@ def campaign_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis(spark, data_dir).cities()
 
 
+def city_word_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt city words of the catalog with the city each probably means."""
+    return analysis(spark, data_dir).city_word_check()
+
+
 def active_warehouses(spark: SparkSession, data_dir: str, by_city: bool = True) -> DataFrame:
     return analysis(spark, data_dir).active_warehouses(by_city)
 
@@ -176,6 +181,11 @@ def control_group_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis(spark, data_dir).control_group_sensitivity()
 
 
+def stockpiling_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stockpiling gap of every due campaign with the range that chance allows."""
+    return analysis(spark, data_dir).stockpiling_interval()
+
+
 def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis(spark, data_dir).approx_campaign_reach()
 

@@ -104,6 +104,42 @@ def campaign_skus(campaigns: DataFrame) -> DataFrame:
     return campaigns.select("campaign_id", "campaign_date", F.explode("skus").alias("sku"))
 
 
+def _city_words(campaigns: DataFrame) -> DataFrame:
+    """The cleaned parts of each campaign's city text as ``alias``; none for campaigns that are nationwide by text."""
+    text = F.col("cities")
+    listed = campaigns.filter((text != "") & ~F.lower(text).contains(_NATIONWIDE_WORD))
+    return listed.select(
+        "campaign_id",
+        F.explode(F.split(text, _CITY_SEPARATORS, -1)).alias("part"),
+    ).select("campaign_id", F.lower(F.trim(F.regexp_replace("part", _AUDIENCE_NOTE, ""))).alias("alias"))
+
+
+def city_word_check(campaigns: DataFrame, city_aliases: DataFrame) -> DataFrame:
+    """City words of the catalog that match no alias, each with the nearest alias and its city.
+
+    A misspelt city is otherwise ignored, and a campaign without any known city silently counts as nationwide
+    (``is_nationwide``). ``distance`` counts inserted, deleted and replaced characters; of equally near aliases
+    the first in code-point order is taken. Without aliases there is nothing to suggest.
+    """
+    words = _city_words(campaigns).distinct()
+    known = city_aliases.select("alias", F.lit(True).alias("is_known")).distinct()
+    flagged = words.join(bridge(known), "alias", "left").withColumn("is_known", F.col("is_known").isNotNull())
+    placed = flagged.groupBy("campaign_id").agg(F.bool_or("is_known").alias("is_placed"))
+    unknown = flagged.filter(~F.col("is_known") & (F.col("alias") != "")).join(placed, "campaign_id")
+    # The hand-kept aliases fit one array, which every word is measured against.
+    aliases = city_aliases.filter("alias IS NOT NULL").agg(F.collect_list(F.struct("alias", "city"))).scalar()
+    nearest = F.array_min(F.transform("aliases", lambda a: F.struct(
+        F.levenshtein("alias", a["alias"]).alias("distance"), a["alias"].alias("alias"), a["city"].alias("city"))))
+    return unknown.withColumn("aliases", aliases).withColumn("nearest", nearest).select(
+        "campaign_id",
+        F.col("alias").alias("word"),
+        F.col("nearest.distance").alias("distance"),
+        F.col("nearest.alias").alias("nearest_alias"),
+        F.col("nearest.city").alias("suggested_city"),
+        (~F.col("is_placed")).alias("is_nationwide"),
+    )
+
+
 def campaign_cities(campaigns: DataFrame, city_aliases: DataFrame) -> DataFrame:
     """Canonical cities per campaign; a nationwide campaign gets one row with a null city.
 
@@ -112,13 +148,7 @@ def campaign_cities(campaigns: DataFrame, city_aliases: DataFrame) -> DataFrame:
     note, trimmed, lower-cased and matched exactly against the aliases. A
     campaign whose parts match nothing is nationwide too.
     """
-    text = F.col("cities")
-    listed = campaigns.filter((text != "") & ~F.lower(text).contains(_NATIONWIDE_WORD))
-    parts = listed.select(
-        "campaign_id",
-        F.explode(F.split(text, _CITY_SEPARATORS, -1)).alias("part"),
-    ).select("campaign_id", F.lower(F.trim(F.regexp_replace("part", _AUDIENCE_NOTE, ""))).alias("alias"))
-    matched = parts.join(bridge(city_aliases), "alias").select("campaign_id", "city").distinct()
+    matched = _city_words(campaigns).join(bridge(city_aliases), "alias").select("campaign_id", "city").distinct()
     nationwide = campaigns.select("campaign_id").join(matched, "campaign_id", "left_anti")
     return matched.unionByName(nationwide.withColumn("city", F.lit(None).cast("string")))
 

@@ -388,13 +388,12 @@ def category_substitution(
     )
 
 
-def control_group_sensitivity(
-    due: DataFrame, buyers: DataFrame, days: DataFrame, first_days: DataFrame, window: int
-) -> DataFrame:
-    """The stockpiling test against two complete controls: recent customers, and all earlier customers.
+def _orders_around_event(due: DataFrame, buyers: DataFrame, days: DataFrame, first_days: DataFrame, window: int) -> DataFrame:
+    """Per due campaign, the orders of its buyers (``b_`` columns) and of all customers around its date.
 
-    ``first_days`` holds each user's first order day. A user's orders are summed once per campaign date, not
-    per campaign. Each control is everyone who qualifies on that date less the campaign's buyers who do.
+    A user's orders are summed once per campaign date, not per campaign. ``before`` and ``after`` are totals
+    over ``window`` days, ``*_after`` those of the customers who are active (ordered in the days before) or open
+    (ordered at any time before). ``bb``, ``ab`` and ``aa`` sum the products of each user's two counts.
     """
     dates = due.select("campaign_date").distinct()
     near = dates.select(
@@ -411,34 +410,50 @@ def control_group_sensitivity(
         .join(first_days, "user_id")
     )
     is_active, is_open = F.col("before") > 0, F.col("first_day") < F.col("campaign_date")
+    squared_after = F.col("after") * F.col("after")
     sums = [
         count_where(is_active).alias("active_size"),
         nz(F.sum("before")).alias("before"),
         nz(F.sum(F.when(is_active, F.col("after")))).alias("active_after"),
         nz(F.sum(F.when(is_open, F.col("after")))).alias("open_after"),
+        nz(F.sum(F.col("before") * F.col("before"))).alias("bb"),
+        nz(F.sum(F.col("before") * F.col("after"))).alias("ab"),
+        nz(F.sum(F.when(is_active, squared_after))).alias("active_aa"),
     ]
     everyone = per_user.groupBy("campaign_date").agg(*sums).join(
         _customers_before(dates, first_days), "campaign_date", "right"
     )
     members = buyers.select("campaign_id", "campaign_date", "user_id")
     bought = members.join(per_user, ["user_id", "campaign_date"]).groupBy("campaign_id").agg(
-        F.count(F.lit(1)).alias("buyers"), count_where(is_open).alias("open_size"), nz(F.sum("after")).alias("after"), *sums
+        F.count(F.lit(1)).alias("buyers"), count_where(is_open).alias("open_size"), nz(F.sum("after")).alias("after"),
+        nz(F.sum(squared_after)).alias("aa"), *sums,
     )
     b = bought.select("campaign_id", *[F.col(c).alias(f"b_{c}") for c in bought.columns if c != "campaign_id"])
     j = due.select("campaign_id", "campaign_date").join(everyone, "campaign_date", "left").join(b, "campaign_id", "left")
-    j = j.fillna(0)
+    return j.fillna(0)
 
-    def control(c: str) -> F.Column:
-        return F.col(c) - F.col(f"b_{c}")
 
-    changes = j.select(
+def _control(c: str) -> F.Column:
+    """A sum over all customers less the campaign's buyers among them."""
+    return F.col(c) - F.col(f"b_{c}")
+
+
+def control_group_sensitivity(
+    due: DataFrame, buyers: DataFrame, days: DataFrame, first_days: DataFrame, window: int
+) -> DataFrame:
+    """The stockpiling test against two complete controls: recent customers, and all earlier customers.
+
+    ``first_days`` holds each user's first order day. Each control is everyone who qualifies on that date less
+    the campaign's buyers who do.
+    """
+    changes = _orders_around_event(due, buyers, days, first_days, window).select(
         "campaign_id",
         F.col("b_buyers").cast("long").alias("buyers"),
-        control("active_size").cast("long").alias("active_size"),
-        control("open_size").cast("long").alias("open_size"),
+        _control("active_size").cast("long").alias("active_size"),
+        _control("open_size").cast("long").alias("open_size"),
         chg("b_after", "b_before").alias("buyer_change_pct"),
-        chg(control("active_after"), control("before")).alias("active_change_pct"),
-        chg(control("open_after"), control("before")).alias("open_change_pct"),
+        chg(_control("active_after"), _control("before")).alias("active_change_pct"),
+        chg(_control("open_after"), _control("before")).alias("open_change_pct"),
     )
     active_gap = F.col("buyer_change_pct") - F.col("active_change_pct")
     open_gap = F.col("buyer_change_pct") - F.col("open_change_pct")
@@ -452,6 +467,46 @@ def control_group_sensitivity(
     )
 
 
+def _change_error(before, after, bb, ab, aa) -> F.Column:
+    """Standard error of ``100 * after / before`` when a group's users are drawn afresh; null without orders before.
+
+    The squared deviations of each user's later orders from what the group's ratio lets expect, summed. Totals are
+    enough for that: the sum is worked out exactly, so that a group without any deviation gets 0.
+    """
+    b, a, bb, ab, aa = (x.cast("decimal(38,0)") for x in (before, after, bb, ab, aa))
+    squares = b * b * aa - F.lit(2) * a * b * ab + a * a * bb
+    return F.when(before > 0, 100.0 * F.sqrt(squares.cast("double")) / (before.cast("double") * before.cast("double")))
+
+
+def stockpiling_interval(
+    due: DataFrame, buyers: DataFrame, days: DataFrame, first_days: DataFrame, window: int, fewest_buyers: int = 30
+) -> DataFrame:
+    """A 95 % interval for the stockpiling gap: does it hold beyond the chance of who happened to buy?
+
+    The gap is that of :func:`control_group_sensitivity` against recent customers. The interval allows for
+    drawing the users of both groups afresh. With fewer than ``fewest_buyers``, or a group without orders
+    before the event, the verdict is unclear.
+    """
+    col = F.col
+    j = _orders_around_event(due, buyers, days, first_days, window).select(
+        "campaign_id",
+        col("b_buyers").cast("long").alias("buyers"),
+        (chg("b_after", "b_before") - chg(_control("active_after"), _control("before"))).alias("gap"),
+        _change_error(col("b_before"), col("b_after"), col("b_bb"), col("b_ab"), col("b_aa")).alias("buyer_se"),
+        _change_error(*map(_control, ("before", "active_after", "bb", "ab", "active_aa"))).alias("control_se"),
+    )
+    reach = 1.96 * col("gap_se")
+    return (
+        j.withColumn("gap_se", F.sqrt(col("buyer_se") * col("buyer_se") + col("control_se") * col("control_se")))
+        .select("campaign_id", "buyers", "gap", "gap_se", (col("gap") - reach).alias("low"), (col("gap") + reach).alias("high"))
+        .withColumn(
+            "verdict",
+            F.when((col("buyers") < fewest_buyers) | col("gap_se").isNull(), "unclear")
+            .when(col("high") < -10, "stockpiling").when(col("low") >= -10, "no_stockpiling").otherwise("unclear"),
+        )
+    )
+
+
 def _customers_before(dates: DataFrame, first_days: DataFrame) -> DataFrame:
     """Per date, how many users had ordered earlier: a running count over one row per calendar day."""
     starts = first_days.groupBy(F.col("first_day").alias("campaign_date")).agg(F.count(F.lit(1)).alias("n"))

@@ -277,6 +277,10 @@ class PromoAnalysis:
     def cities(self) -> DataFrame:
         return campaigns.campaign_cities(self.campaign_table(), self.t.city_aliases)
 
+    @_planned
+    def city_word_check(self) -> DataFrame:
+        return campaigns.city_word_check(self.campaign_table(), self.t.city_aliases)
+
     @_base()
     def warehouses_by_city(self) -> DataFrame:
         return campaigns.active_warehouses(self.t.warehouses, self.cities(), self.cfg.country, by_city=True)
@@ -501,13 +505,19 @@ class PromoAnalysis:
             self.cannibalization(),
         )
 
+    def _first_days(self) -> DataFrame:
+        return self.orders().filter("user_id IS NOT NULL").groupBy("user_id").agg(F.min("order_day").alias("first_day"))
+
     @_planned
     def control_group_sensitivity(self) -> DataFrame:
-        first_days = self.orders().filter("user_id IS NOT NULL").groupBy("user_id").agg(
-            F.min("order_day").alias("first_day")
-        )
         return demand.control_group_sensitivity(
-            self.due(), self.buyers(), self.user_days(), first_days, self.cfg.stockpiling_window_days
+            self.due(), self.buyers(), self.user_days(), self._first_days(), self.cfg.stockpiling_window_days
+        )
+
+    @_planned
+    def stockpiling_interval(self) -> DataFrame:
+        return demand.stockpiling_interval(
+            self.due(), self.buyers(), self.user_days(), self._first_days(), self.cfg.stockpiling_window_days
         )
 
     @_planned
