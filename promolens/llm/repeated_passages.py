@@ -83,7 +83,9 @@ def phrases(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarr
     begins[1:] &= turn | ~inside[:-1]
     ends[:-1] &= turn | ~inside[1:]
     first = np.flatnonzero(begins)
-    return first, np.flatnonzero(ends) - first + 1, trigger[first] - first, least[first] >> np.uint64(6)
+    # Smallest hashes crowd at the low end. An odd factor spreads them over all 48 bits and keeps them distinct.
+    keys = ((least[first] >> np.uint64(6)) * _BASE) & np.uint64(2**48 - 1)
+    return first, np.flatnonzero(ends) - first + 1, trigger[first] - first, keys
 
 
 class _Chunk:

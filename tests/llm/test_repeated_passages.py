@@ -2,7 +2,9 @@
 
 import random
 
-from promolens.llm.repeated_passages import cut_repeated_passages
+import numpy as np
+
+from promolens.llm.repeated_passages import _dealt, cut_repeated_passages, phrases
 
 
 def brute(rows, width=50):
@@ -56,3 +58,10 @@ def test_sample_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     got = result(cut_repeated_passages(docs))
     assert got == brute([tuple(r) for r in docs.collect()]) and any(g[2] for g in got)
+
+
+def test_triggers_are_dealt_evenly():
+    data = np.random.default_rng(3).integers(97, 123, 400_000, np.uint8)
+    keys = np.unique(phrases(data, np.array([0, len(data)]), 50)[3])
+    shares = [b - a for _, a, b in _dealt(keys, 12)]
+    assert len(shares) == 12 and max(shares) < 1.2 * len(keys) / 12
