@@ -45,7 +45,7 @@ def nz(x, zero=0) -> Column:
 def floor_div(n, d) -> Column:
     """Integer floor division of longs, exact for any sign of ``n`` and ``d > 0``."""
     n, d = _c(n).cast("long"), _c(d).cast("long")
-    return ((n - F.pmod(n, d)) / d).cast("long")
+    return F.call_function("div", n - F.pmod(n, d), d)
 
 
 def div_round_half_up(num, den) -> Column:

@@ -280,6 +280,31 @@ def campaign_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- programme
+def transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units to move between the warehouses of a city before each upcoming campaign."""
+    return analysis(spark, data_dir).transfer_plan()
+
+
+def buyer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending in the 60 days after each campaign by buyer segment, against the discount."""
+    return analysis(spark, data_dir).buyer_lifetime_value()
+
+
+def acquisition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return rate of buyers won by each campaign against newcomers of ordinary days."""
+    return analysis(spark, data_dir).acquisition_quality()
+
+
+def event_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign sales by weekday and by hour."""
+    return analysis(spark, data_dir).event_timing()
+
+
+def promotion_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promotion days that sales show, matched with the catalog."""
+    return analysis(spark, data_dir).promotion_discovery()
+
+
 def campaign_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis(spark, data_dir).campaign_scorecard()
 
@@ -348,6 +373,13 @@ def refresh_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.refresh_plan(run.due(), run.t.stored_sections, cfg.as_of, cfg.freeze_days, cfg.force_refresh)
 
 
+def refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results of stored campaigns then and now; frozen ones that changed are outdated."""
+    from promolens.plans import export
+
+    return export.refresh_changes(analysis(spark, data_dir))
+
+
 def batch_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     from promolens.plans import export
 

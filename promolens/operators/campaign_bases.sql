@@ -188,13 +188,13 @@ aw_city AS (
     SELECT cc.campaign_id, q.warehouse_id, q.warehouse_name, q.city
     FROM campaign_cities cc JOIN qual_wh q ON cc.city IS NULL OR q.city = cc.city
     QUALIFY row_number() OVER (PARTITION BY cc.campaign_id, q.warehouse_id
-        ORDER BY q.synced_at DESC NULLS LAST, q.warehouse_name, q.city) = 1
+        ORDER BY q.synced_at DESC NULLS LAST, q.city, q.warehouse_name) = 1
 ),
 aw_nat AS (
     SELECT c.campaign_id, q.warehouse_id, q.warehouse_name, q.city
     FROM camp c JOIN qual_wh q ON true
     QUALIFY row_number() OVER (PARTITION BY c.campaign_id, q.warehouse_id
-        ORDER BY q.synced_at DESC NULLS LAST, q.warehouse_name, q.city) = 1
+        ORDER BY q.synced_at DESC NULLS LAST, q.city, q.warehouse_name) = 1
 ),
 snaps AS (
     SELECT ds.campaign_id, ds.campaign_date, ds.sku, i.warehouse_id, i.snapshot_date, coalesce(i.on_hand, 0) AS on_hand

@@ -184,7 +184,7 @@ def active_warehouses(
         F.explode(F.array(F.col("city"), F.lit(_ALL_CITIES))).alias("scope"),
     )
     latest = Window.partitionBy("scope", "warehouse_id").orderBy(
-        F.col("synced_at").desc_nulls_last(), F.col("warehouse_name"), F.col("city")
+        F.col("synced_at").desc_nulls_last(), F.col("city"), F.col("warehouse_name")
     )
     newest = versions.withColumn("rn", F.row_number().over(latest)).filter(F.col("rn") == 1).drop("rn")
     if by_city:
@@ -193,7 +193,7 @@ def active_warehouses(
         scopes = cities.select("campaign_id").distinct().withColumn("scope", F.lit(_ALL_CITIES))
     # A warehouse listed under two of a campaign's cities keeps its newest version.
     per_campaign = Window.partitionBy("campaign_id", "warehouse_id").orderBy(
-        F.col("synced_at").desc_nulls_last(), F.col("warehouse_name"), F.col("city")
+        F.col("synced_at").desc_nulls_last(), F.col("city"), F.col("warehouse_name")
     )
     return (
         scopes.join(newest, "scope")

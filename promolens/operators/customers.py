@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolens.functions.joins import bridge, small
-from promolens.functions.exprs import count_where, div_round_half_up, money_sum, pct
-from promolens.operators.bases import sku_days
+from promolens.functions.exprs import count_where, div_round_half_up, money_sum, nz, pct, ratio
+from promolens.operators.bases import campaign_days, sku_days
 
 SEGMENTS = ("NEW", "EXISTING", "REACTIVATED")
 
@@ -116,8 +116,7 @@ def retained_cac(due: DataFrame, retention: DataFrame, kpis: DataFrame) -> DataF
     )
 
 
-def repeat_purchase(
-    due: DataFrame,
+def repeat_lines(
     buyers: DataFrame,
     sales: DataFrame,
     orders: DataFrame,
@@ -125,24 +124,31 @@ def repeat_purchase(
     horizon: int,
     buyers_fit: bool = False,
 ) -> DataFrame:
-    """Buyers who bought any campaign SKU again in ``[T+1, T+horizon]``, with order and GMV split.
+    """Lines of campaign SKUs that campaign buyers bought again in ``[T+1, T+horizon]``.
 
-    Repeat lines are reduced to order grain (with full-price and discounted
-    flags) before counting, so the campaign aggregate has one distinct count.
+    ``known_day`` is the day from which both the line and its order are on record.
     """
     window = sku_days(due_skus, 1, horizon)
     later = sales.join(
         bridge(window),
         (sales["sku"] == window["sku"]) & (sales["order_date"] == window["day"]),
-    ).select("campaign_id", "campaign_date", "order_id", "gmv", "discount")
+    ).select("campaign_id", "campaign_date", "order_id", "order_date", "gmv", "discount")
     headers = orders.select(F.col("order_id").alias("h_order"), "user_id", "order_day")
     with_user = later.join(headers, F.col("order_id") == F.col("h_order")).drop("h_order").filter(
         F.datediff("order_day", "campaign_date").between(1, horizon)
     )
     # With the buyer set broadcast, a very active user never lands in a single shuffle partition.
-    repeat = with_user.join(
+    return with_user.join(
         small(buyers.select("campaign_id", "user_id"), buyers_fit), ["campaign_id", "user_id"], "left_semi"
-    )
+    ).select("campaign_id", "user_id", "order_id", F.greatest("order_date", "order_day").alias("known_day"), "gmv", "discount")
+
+
+def repeat_purchase(due: DataFrame, buyers: DataFrame, repeat: DataFrame) -> DataFrame:
+    """Buyers who bought any campaign SKU again, with order and GMV split; ``repeat`` holds :func:`repeat_lines`.
+
+    Repeat lines are reduced to order grain (with full-price and discounted
+    flags) before counting, so the campaign aggregate has one distinct count.
+    """
     disc = F.col("discount") > 0
     per_order = repeat.groupBy("campaign_id", "order_id", "user_id").agg(
         F.sum("gmv").alias("gmv"),
@@ -337,3 +343,107 @@ def deal_buyer_profile(lines: DataFrame, segments: DataFrame, due_skus: DataFram
         .fillna(0, ["regular_orders"])
         .select(*buyers.columns, "gmv", "discount", "regular_orders", (F.col("regular_orders") == 0).alias("deal_only"))
     )
+
+
+def first_returns(members: DataFrame, days: DataFrame, last: int) -> DataFrame:
+    """``campaign_id``, ``user_id`` and the first in-vertical order day in ``[T+1, T+last]`` of members who came back."""
+    later = days.filter(F.col("n_vertical") > 0).select(F.col("user_id").alias("r_user"), "order_day")
+    within = F.datediff("order_day", "campaign_date").between(1, last)
+    return (
+        members.join(later, (F.col("user_id") == F.col("r_user")) & within)
+        .groupBy("campaign_id", "user_id")
+        .agg(F.min("order_day").alias("first_return"))
+    )
+
+
+def buyer_lifetime_value(
+    segments: DataFrame, lines: DataFrame, orders: DataFrame, sales: DataFrame, horizon: int = 60, buyers_fit: bool = False
+) -> DataFrame:
+    """What the members of each buyer segment spend in ``[T+1, T+horizon]``, against the discount that won them.
+
+    ``orders`` must cover that window. Spending is reduced to one row per user and day before it meets the campaigns, so
+    a customer with very many orders, or in many campaigns, adds few rows.
+    """
+    buyers = segments.select("user_id").distinct()
+    visits = orders.filter("in_vertical").join(small(buyers, buyers_fit), "user_id", "left_semi")
+    spend = (
+        sales.groupBy("order_id").agg(money_sum("gmv").alias("gmv"))
+        .join(visits.select("order_id", "user_id", "order_day"), "order_id")
+        .groupBy(F.col("user_id").alias("s_user"), "order_day")
+        .agg(F.sum("gmv").alias("gmv"))
+    )
+    within = F.datediff("order_day", "campaign_date").between(1, horizon)
+    members = (
+        segments.join(spend, (F.col("user_id") == F.col("s_user")) & within, "left")
+        .groupBy("campaign_id", "segment", "user_id")
+        .agg(money_sum("gmv").alias("gmv"), F.count("s_user").alias("days"))
+    )
+    paid = lines.groupBy("campaign_id", "user_id").agg(money_sum("discount").alias("discount"))
+    return (
+        members.join(paid, ["campaign_id", "user_id"])
+        .groupBy("campaign_id", "segment")
+        .agg(
+            F.count(F.lit(1)).alias("members"),
+            count_where(F.col("days") > 0).alias("spenders"),
+            money_sum("gmv").alias(f"gmv_{horizon}d"),
+            money_sum("discount").alias("discount"),
+        )
+        .select(
+            "campaign_id", "segment", "members", "spenders", f"gmv_{horizon}d",
+            ratio(f"gmv_{horizon}d", "members").alias(f"avg_ltv_{horizon}d"),
+            "discount",
+            ratio(f"gmv_{horizon}d", "discount").alias("payback"),
+        )
+    )
+
+
+NEWCOMER_DAYS = (-28, -8)
+RETURN_DAYS = 30
+
+
+def acquisition_quality(
+    due: DataFrame, buyers: DataFrame, days: DataFrame, retention: DataFrame, as_of: dt.date, lookback: int | None
+) -> DataFrame:
+    """Whether buyers won by a campaign come back as often as newcomers of the ordinary days before it.
+
+    A newcomer's day is one with an in-vertical order and none in the ``lookback`` days before (None: ever), on which
+    the user took part in no campaign. Newcomers are counted per day first; campaigns then add up the days of
+    ``NEWCOMER_DAYS``, which can't hold two such days of one user. ``days`` must reach back ``lookback`` days before them
+    and ``RETURN_DAYS`` beyond.
+    """
+    per_user = Window.partitionBy("user_id").orderBy("order_day")
+    visits = days.filter(F.col("n_vertical") > 0).select(
+        "user_id", "order_day", F.lag("order_day").over(per_user).alias("before"), F.lead("order_day").over(per_user).alias("after")
+    )
+    is_new = F.col("before").isNull()
+    if lookback is not None:
+        is_new = is_new | (F.datediff("order_day", "before") > lookback)
+    per_day = (
+        visits.filter(is_new)
+        .join(buyers.select("user_id", F.col("campaign_date").alias("order_day")).distinct(), ["user_id", "order_day"], "left_anti")
+        .groupBy(F.col("order_day").alias("day"))
+        .agg(F.count(F.lit(1)).alias("n"), count_where(F.datediff("after", "order_day") <= RETURN_DAYS).alias("returned"))
+    )
+    ordinary = (
+        campaign_days(due, *NEWCOMER_DAYS).join(per_day, "day")
+        .groupBy("campaign_id")
+        .agg(F.sum("n").alias("ordinary_new"), F.sum("returned").alias("ordinary_returned"))
+    )
+    won = retention.filter(F.col("segment") == "NEW").select(
+        "campaign_id", F.col("cohort_size").alias("campaign_new"), F.col("ret_30_pct").alias("campaign_ret_30_pct")
+    )
+    ordinary_pct = F.lit(100.0) * F.col("ordinary_returned") / F.col("ordinary_new")
+    return (
+        due.select("campaign_id", "campaign_date")
+        .join(won, "campaign_id", "left")
+        .join(ordinary, "campaign_id", "left")
+        .select(
+            "campaign_id",
+            nz("campaign_new").alias("campaign_new"),
+            "campaign_ret_30_pct",
+            nz("ordinary_new").alias("ordinary_new"),
+            ordinary_pct.alias("ordinary_ret_30_pct"),
+            (F.col("campaign_ret_30_pct") - ordinary_pct).alias("quality_gap"),
+            (F.datediff(F.lit(as_of), "campaign_date") >= RETURN_DAYS).alias("is_mature"),
+        )
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolens.functions.joins import bridge
-from promolens.functions.exprs import cents, count_where, dbl, div_round_half_up, money_sum, nz, pct, ratio
+from promolens.functions.exprs import cents, count_where, dbl, div_round_half_up, floor_div, money_sum, nz, pct, ratio
 from promolens.operators.bases import campaign_days, sku_days
 
 
@@ -454,3 +454,36 @@ def campaign_readiness(
         .withColumn("unmet_orders", F.greatest(F.lit(0.0), F.col("expected_orders") - F.greatest(F.lit(0), "live_stock")))
         .withColumn("gmv_at_risk", F.col("unmet_orders") * order_value)
     )
+
+
+def transfer_plan(readiness: DataFrame, warehouses: DataFrame, past: DataFrame) -> DataFrame:
+    """Units to move between the warehouses of a city before an upcoming campaign.
+
+    Takes the results of :func:`campaign_readiness` and :func:`lost_sales` and each warehouse's city. The spare units
+    of a city stand in line, those of the warehouse with most of them first, and so do its missing units; units at the
+    same place in both lines are a transfer. Only the ends of each warehouse's stretch are compared, never single units.
+    """
+    rate = past.agg(nz(F.sum("campaign_orders")).cast("long").alias("won"), nz(F.sum("stocked_capacity")).cast("long").alias("of"))
+    won, of = rate.first()
+    wanted = floor_div(F.col("capacity") * won + (of - 1), F.lit(of)) if of > 0 else F.lit(0)
+    left_over = F.greatest(F.lit(0), "live_stock") - wanted
+    needs = readiness.join(warehouses.select("campaign_id", "warehouse_id", "city"), ["campaign_id", "warehouse_id"]).select(
+        "campaign_id", "city", "warehouse_id", left_over.cast("long").alias("left_over")
+    )
+
+    def line_up(rows: DataFrame, side: str) -> DataFrame:
+        line = Window.partitionBy("campaign_id", "city").orderBy(F.col("n").desc(), "warehouse_id")
+        last = F.sum("n").over(line.rowsBetween(Window.unboundedPreceding, 0))
+        return rows.select(
+            "campaign_id", "city", F.col("warehouse_id").alias(f"{side}_warehouse_id"),
+            (last - F.col("n")).alias(f"{side}_start"), last.alias(f"{side}_end"),
+        )
+
+    spare = line_up(needs.filter("left_over > 0").withColumn("n", F.col("left_over")), "from")
+    missing = line_up(needs.filter("left_over < 0").withColumn("n", -F.col("left_over")), "to")
+    units = F.least("from_end", "to_end") - F.greatest("from_start", "to_start")
+    return (
+        spare.join(missing, ["campaign_id", "city"])
+        .select("campaign_id", "city", "from_warehouse_id", "to_warehouse_id", units.alias("units"))
+        .filter("units > 0")
+    )

@@ -379,3 +379,46 @@ def campaign_rankings(scorecard: DataFrame, lists=RANKING_LISTS) -> DataFrame:
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def event_timing(due: DataFrame, lines: DataFrame, headers: DataFrame, cannib: DataFrame) -> DataFrame:
+    """Sales of all campaigns by weekday (1 is Monday) and by local hour of the order: always 31 rows.
+
+    ``headers`` holds ``order_id`` and ``order_ts`` of orders on campaign days, copies included. Lines whose order has no
+    header on its campaign's day count for the weekday only.
+    """
+    hours = headers.select(
+        F.col("order_id").alias("h_order"), F.to_date("order_ts").alias("h_day"), F.hour("order_ts").alias("bucket")
+    ).dropDuplicates(["h_order"])
+    by_hour = (
+        lines.join(hours, (F.col("order_id") == F.col("h_order")) & (F.col("campaign_date") == F.col("h_day")))
+        .groupBy("bucket", "campaign_id")
+        .agg(F.sum("gmv").alias("gmv"))
+        .select(F.lit("hour").alias("dimension"), "bucket", "gmv", F.lit(None).cast("double").alias("multiplier"))
+    )
+    by_day = (
+        due.select("campaign_id", (F.weekday("campaign_date") + 1).alias("bucket"))
+        .join(lines.groupBy("campaign_id").agg(F.sum("gmv").alias("gmv")), "campaign_id", "left")
+        .join(cannib.filter("baseline_gmv > 0").select("campaign_id", "multiplier"), "campaign_id", "left")
+        .select(F.lit("weekday").alias("dimension"), "bucket", "gmv", "multiplier")
+    )
+    sums = by_hour.unionByName(by_day).groupBy("dimension", "bucket").agg(
+        F.count(F.lit(1)).alias("campaigns"), F.sum("gmv").alias("gmv"), F.avg("multiplier").alias("avg_multiplier")
+    )
+    grid = due.sparkSession.range(31).select(
+        F.when(F.col("id") < 7, "weekday").otherwise("hour").alias("dimension"),
+        F.when(F.col("id") < 7, F.col("id") + 1).otherwise(F.col("id") - 7).cast("int").alias("bucket"),
+    )
+    return (
+        grid.join(sums, ["dimension", "bucket"], "left")
+        .withColumn("gmv", F.coalesce("gmv", F.lit(0)).cast("decimal(38,2)"))
+        .select(
+            "dimension",
+            "bucket",
+            F.coalesce("campaigns", F.lit(0)).alias("campaigns"),
+            "gmv",
+            pct("gmv", F.sum("gmv").over(Window.partitionBy("dimension"))).alias("share_pct"),
+            ratio("gmv", F.coalesce("campaigns", F.lit(0))).alias("avg_gmv"),
+            "avg_multiplier",
+        )
+    )

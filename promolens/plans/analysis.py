@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from promolens.config import DEFAULT_CONFIG, PromoConfig
 from promolens.functions.joins import bridge, broadcast_bridges
-from promolens.operators import bases, campaigns, customers, demand, impact, inventory, program
+from promolens.operators import bases, campaigns, customers, demand, discovery, impact, inventory, program
 from promolens.sources.catalog import catalog_ingest
 from promolens.session import checkpoint_dir
 from promolens.sources.tables import PromoTables, load_tables
@@ -547,12 +547,28 @@ class PromoAnalysis:
     def retained_cac(self) -> DataFrame:
         return customers.retained_cac(self.due(), self.retention_by_segment(False), self.impact_kpis())
 
-    @_cached
-    def repeat_purchase(self) -> DataFrame:
+    @_planned
+    def repeat_lines(self) -> DataFrame:
         h = self.cfg.repeat_horizon_days
         sales = self.sku_sales_within(1, h)
-        return customers.repeat_purchase(
-            self.due(), self.buyers(), sales, self.orders_of(sales), self.due_skus(), h, self.buyers_fit
+        return customers.repeat_lines(self.buyers(), sales, self.orders_of(sales), self.due_skus(), h, self.buyers_fit)
+
+    @_cached
+    def repeat_purchase(self) -> DataFrame:
+        return customers.repeat_purchase(self.due(), self.buyers(), self.repeat_lines())
+
+    @_planned
+    def buyer_lifetime_value(self) -> DataFrame:
+        orders = self.orders_between(*self.span(1, 60), of_buyers=True)
+        return customers.buyer_lifetime_value(self.segments(), self.lines(), orders, self.sales(), 60, self.buyers_fit)
+
+    @_planned
+    def acquisition_quality(self) -> DataFrame:
+        lookback = self.cfg.segment_lookback_days
+        first, last = self.span(customers.NEWCOMER_DAYS[0] - (lookback or 0), customers.NEWCOMER_DAYS[1] + customers.RETURN_DAYS)
+        days = bases.user_days(self.orders_between(None if lookback is None else first, last))
+        return customers.acquisition_quality(
+            self.due(), self.buyers(), days, self.retention_by_segment(False), self.cfg.as_of, lookback
         )
 
     @_cached
@@ -668,6 +684,10 @@ class PromoAnalysis:
             self.lost_sales(),
         )
 
+    @_planned
+    def transfer_plan(self) -> DataFrame:
+        return inventory.transfer_plan(self.campaign_readiness(), self.warehouses_by_city(), self.lost_sales())
+
     # ------------------------------------------------------------------ programme
     @_cached
     def campaign_scorecard(self) -> DataFrame:
@@ -713,6 +733,17 @@ class PromoAnalysis:
     def campaign_roi_series(self) -> DataFrame:
         return program.campaign_roi_series(self.campaign_scorecard())
 
+    @_planned
+    def event_timing(self) -> DataFrame:
+        headers = self.t.order_headers.filter(
+            (F.col("country") == self.cfg.country) & F.to_date("order_ts").isin(self.event_days)
+        )
+        return program.event_timing(self.due(), self.lines(), headers, self.cannibalization())
+
+    @_planned
+    def promotion_discovery(self) -> DataFrame:
+        return discovery.promotion_discovery(self.sales(), self.catalog_rows(), self.cfg.as_of)
+
     @_planned
     def run_rate_projection(self) -> DataFrame:
         return program.run_rate_projection(self.monthly_trend())

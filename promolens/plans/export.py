@@ -10,15 +10,18 @@ write and a stopped run simply starts over in a fresh folder.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
+import operator
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolens.config import SECTIONS
-from promolens.functions.joins import assemble
-from promolens.operators import campaigns, program
+from promolens.functions.exprs import count_where, money_sum
+from promolens.functions.joins import assemble, small
+from promolens.operators import campaigns, customers, demand, program
 from promolens.plans.analysis import PromoAnalysis
 from promolens.session import checkpoint_dir
 from promolens.sources.tables import DISCOUNT_SOURCES
@@ -61,6 +64,42 @@ def refresh_plan(
     )
 
 
+def refresh_changes(run: PromoAnalysis) -> DataFrame:
+    """What changed in each stored campaign since it was stored; frozen ones that changed are outdated.
+
+    Results are computed twice: from everything, and from what was on record when the day of storing began. Each
+    campaign has its own such day. It cuts the shared bases by their days, so the facts are not read again.
+    """
+    cfg = run.cfg
+    plan = refresh_plan(run.due(), run.t.stored_sections, cfg.as_of, cfg.freeze_days, cfg.force_refresh)
+    stamps = run.t.stored_sections.filter((F.col("section") == "impact") & F.col("has_data")).groupBy("campaign_id").agg(
+        F.max("stored_at").alias("stored_at")
+    )
+    stored = plan.filter("has_stored").select("campaign_id", "action").join(stamps, "campaign_id")
+    days = small(stored.select("campaign_id", F.to_date("stored_at").alias("stored_day")), run.bridges_fit)
+    earlier = run.timeline().join(days, "campaign_id").filter("day < stored_day").drop("stored_day")
+    shifts = [
+        shift.select("campaign_id", F.col("verdict").alias(f"verdict_{when}"), F.col("net_units").alias(f"net_units_{when}"))
+        for when, shift in (("then", demand.demand_shift(run.due(), earlier, run.impact_kpis())), ("now", run.demand_shift()))
+    ]
+    repeats = run.repeat_lines().join(days, "campaign_id").groupBy("campaign_id").agg(
+        money_sum(F.when(F.col("known_day") < F.col("stored_day"), F.col("gmv"))).alias("repeat_gmv_then"),
+        money_sum("gmv").alias("repeat_gmv_now"),
+    )
+    returns = customers.first_returns(run.buyers(), run.buyer_days(), 60).join(days, "campaign_id").groupBy("campaign_id").agg(
+        count_where(F.col("first_return") < F.col("stored_day")).alias("returned_60_then"),
+        F.count(F.lit(1)).alias("returned_60_now"),
+    )
+    pairs = ["verdict", "net_units", "repeat_gmv", "returned_60"]
+    out = stored.join(assemble([*shifts, repeats, returns]), "campaign_id").fillna(0, ["returned_60_then", "returned_60_now"])
+    out = out.withColumns({c: F.coalesce(c, F.lit(0)).cast("decimal(38,2)") for c in repeats.columns[1:]})
+    changed = functools.reduce(operator.or_, [F.col(f"{p}_then") != F.col(f"{p}_now") for p in pairs])
+    return out.select(
+        "campaign_id", "action", "stored_at", *[f"{p}_{when}" for p in pairs for when in ("then", "now")],
+        ((F.col("action") == "FROZEN") & changed).alias("is_outdated"),
+    )
+
+
 def adhoc_campaign(spark: SparkSession, skus: list[int], day: dt.date) -> DataFrame:
     """A one-row nationwide campaign table for a SKU list and date, id ``adhoc_<date>``."""
     unique = sorted({int(s) for s in skus})
