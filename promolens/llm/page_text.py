@@ -7,19 +7,21 @@ aligned with its nearest neighbour by the longest common subsequence of their bl
 go. A page that shares most blocks is a copy of its neighbour or has a long template. Then only blocks that a
 second page has too go, and none if hardly any text would be left.
 
-Pages are dealt out by ranges of host and path, so a host with very many pages is spread over many tasks.
+Pages are dealt out by ranges of host and path, so a host with very many pages is spread over many tasks. The two pages
+on either side of a range come along, so the text of a page does not depend on where ranges end.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +30,8 @@ from promolens.llm.web_archive import url_key
 
 COPY_SHARE = 0.7
 LEAST_OWN_TEXT = 0.1
-_ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+# Quotes group characters only at the start of a value.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+"""
 _TOKENS = re.compile(
     rf"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<(script|style|noscript|template|svg|textarea|select|iframe|title)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
     rf"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)({_ATTRIBUTES})>|<[!?][^>]*>",
@@ -43,12 +46,17 @@ _ASIDE = frozenset("nav footer aside form menu dialog button header".split())
 _ROLES = re.compile(
     r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I
 )
-_PURPOSES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|gdpr|popup|modal|newsletter|subscribe"
-    r"|comments?|replies|respond|disqus|side-?bar|menu|nav\w*|breadcrumbs?|footer|masthead|site-header|share|sharing|social"
-    r"|related|recommend\w*|complementary|contentinfo|search|login)(?:$|[\s_-])",
-    re.I,
+# A name tells that a part is not content if it consists of a purpose and words that say nothing: related-posts, not related-work.
+_PURPOSE = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banners?|cookies?|consent|notices?|gdpr|popup|modal|newsletter|subscribe"
+    r"|comments?|replies|respond|disqus|side-?bar|menu|nav\w*|breadcrumbs?|footer|masthead|site-?header|share|sharing|social"
+    r"|related|recommend\w*|complementary|contentinfo|search|login)"
 )
+_FILLER = (
+    r"(?:site|page|main|top|bottom|left|right|primary|secondary|global|wrap|wrapper|container|box|block|section|area|widget|bar|list"
+    r"|items?|links?|buttons?|icons?|form|inner|outer|slot|unit|signup|posts?|articles?|stories|media|reader|user|\d+)"
+)
+_PURPOSES = re.compile(rf"(?:^|\s)(?:{_FILLER}[_-]+)*{_PURPOSE}(?:[_-]+(?:{_PURPOSE}|{_FILLER}))*(?:$|\s)", re.I)
 _MAIN = re.compile(r"(?:^|\s)main(?:$|\s)", re.I)
 
 
@@ -79,15 +87,16 @@ def _content_place(tokens: list[re.Match]) -> tuple[int, bool]:
     return min((i for i, length in lengths.items() if length >= least), default=-1), False
 
 
-def _still_open(tokens: list[re.Match], start: int, place: int) -> bool:
-    """Whether the element that begins at ``start`` is, or holds, the one at ``place``."""
-    tag, depth = tokens[start][3].lower(), 1
-    for i in range(start + 1, place):
-        if (tokens[i][3] or "").lower() == tag:
-            depth += -1 if tokens[i][2] else 1
-            if depth == 0:
-                return False
-    return start <= place
+def _around(tokens: list[re.Match], place: int) -> set[int]:
+    """Positions of the element at ``place`` and of those that hold it."""
+    opened: dict[str, list[int]] = {}
+    for i, token in enumerate(tokens[: place + 1]):
+        tag = (token[3] or "").lower()
+        if not token[2]:
+            opened.setdefault(tag, []).append(i)
+        elif opened.get(tag):
+            opened[tag].pop()
+    return {i for starts in opened.values() for i in starts}
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -96,7 +105,7 @@ def text_blocks(page: str) -> list[Block]:
     pieces: list[str] = []
     article = 0  # depth of open article elements
     skipped: list | None = None  # [tag, depth] of the part being left out
-    mains: list[str] = []
+    mains: Counter = Counter()
     marked = False  # whether an article was opened
     end = 0
 
@@ -109,6 +118,8 @@ def text_blocks(page: str) -> list[Block]:
 
     tokens = list(_TOKENS.finditer(page))
     place, is_main = _content_place(tokens)
+    around = _around(tokens, place)
+    last_end = {token[3].lower(): i for i, token in enumerate(tokens) if token[2]}
     for i, token in enumerate(tokens):
         if skipped is None and token.start() > end:
             pieces.append(page[end : token.start()])
@@ -128,8 +139,8 @@ def text_blocks(page: str) -> list[Block]:
         elif tag == "br":
             pieces.append(" ")
         if closing:
-            if tag in mains:
-                mains.remove(tag)
+            if mains[tag]:
+                mains[tag] -= 1
                 article -= 1
             continue
         if tag in _VOID or token[4].endswith("/"):
@@ -138,12 +149,12 @@ def text_blocks(page: str) -> list[Block]:
         # A header inside an article holds its title.
         unwanted = (tag in _ASIDE and not (tag == "header" and article)) or (said and tag not in ("html", "body") and _PURPOSES.search(said))
         # A name such as has-sidebar can belong to a wrapper around the content. Articles after the first can be comments.
-        if unwanted and not ((is_main or not marked) and _still_open(tokens, i, place)):
-            if re.search(rf"</{tag}\s*>", page[end:], re.I):  # one that is never closed can't be told from what follows
+        if unwanted and not ((is_main or not marked) and i in around):
+            if last_end.get(tag, -1) > i:  # one that is never closed can't be told from what follows
                 close_block()
                 skipped = [tag, 1]
         elif tag in ("article", "main") or (said and _MAIN.search(said)):
-            mains.append(tag)
+            mains[tag] += 1
             article += 1
             marked = True
     if skipped is None:
@@ -200,20 +211,50 @@ def _common(a: str, b: str) -> int:
     return n
 
 
+def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first two and the last two places of a sorted range."""
+    first, last = [], deque(maxlen=2)
+    for batch in batches:
+        for row in zip(batch["key"].to_pylist(), batch["id"].to_pylist()):
+            if not last or row != last[-1]:
+                if len(first) < 2:
+                    first.append(row)
+                last.append(row)
+    if first:
+        rows = sorted({*first, *last})
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([r[0] for r in rows]), pa.array([r[1] for r in rows], pa.int64()), pa.array([r == first[0] for r in rows])],
+            ["key", "id", "is_first"],
+        )
+
+
+def _ranges(places: DataFrame) -> tuple[list[tuple], list[tuple], list[tuple]]:
+    """Where each range of pages begins, and the first and last place that it needs: itself and two places on either side.
+
+    Only four places a range come to the driver.
+    """
+    ordered = places.repartitionByRange("key", "id").sortWithinPartitions("key", "id")
+    edges = sorted(tuple(r) for r in ordered.mapInArrow(_edges, "key string, id bigint, is_first boolean").collect())
+    starts = [i for i, edge in enumerate(edges) if edge[2]]
+    at = [edge[:2] for edge in edges]
+    lasts = [at[min(i + 1, len(at) - 1)] for i in starts[1:]] + at[-1:]
+    return [at[i] for i in starts], [at[max(i - 2, 0)] for i in starts], lasts
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Streams pages in URL order, holding the two before and the two after."""
+    """Streams the pages of a range in URL order, holding the two before and the two after."""
 
     def rows() -> Iterator[tuple]:
         for batch in batches:
-            for key, page_id, url, page in zip(*(batch[c] for c in ("key", "page_id", "url", "html"))):
-                yield key.as_py(), page_id.as_py(), url.as_py(), text_blocks(page.as_py() or "")
+            for key, page_id, url, page, own in zip(*(batch[c] for c in ("key", "page_id", "url", "html", "own"))):
+                yield key.as_py(), page_id.as_py(), url.as_py(), text_blocks(page.as_py() or ""), own.as_py()
         yield from (None, None)
 
     def texts() -> Iterator[tuple]:
         held: deque = deque([None] * 4, 5)
         for row in rows():
             held.append(row)
-            if (page := held[2]) is not None:
+            if (page := held[2]) is not None and page[4]:
                 host = page[0].partition(")")[0]
                 near = [(-_common(page[0], held[k][0]), abs(k - 2), k) for k in (0, 1, 3, 4) if held[k] and held[k][0].partition(")")[0] == host]
                 yield page[1], page[2], main_text(page[3], [held[k][3] for *_, k in sorted(near)[:2]])
@@ -228,11 +269,26 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and main ``text`` for every row of ``pages`` (with ``html``; other columns ignored).
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined
-    by a line break. Null and empty pages, and pages without content, have an empty text. At the edge of a
-    task's range the neighbour is the page on the other side; template blocks are shared with either.
+    by a line break. Null and empty pages, and pages without content, have an empty text.
     """
-    ordered = (
-        pages.select(url_key("url").alias("key"), F.col("page_id").cast("bigint").alias("page_id"), "url", "html")
-        .repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
+    page_id = F.col("page_id").cast("bigint")
+    place = [F.coalesce(url_key("url"), F.lit("")).alias("key"), F.coalesce(page_id, F.lit(-(1 << 63))).alias("id")]
+    starts, firsts, lasts = _ranges(pages.select(*place))
+
+    @F.pandas_udf("array<struct<range: int, own: boolean>>")
+    def ranges_of(keys: pd.Series, ids: pd.Series) -> pd.Series:
+        out = []
+        for at in zip(keys, ids):
+            own = bisect_right(starts, at) - 1
+            out.append([{"range": k, "own": k == own} for k in range(bisect_left(lasts, at), bisect_right(firsts, at))])
+        return pd.Series(out)
+
+    dealt = (
+        pages.select(*place, page_id.alias("page_id"), "url", "html")
+        .withColumn("ranges", ranges_of("key", "id"))
+        .select("*", F.inline("ranges"))
+        .drop("ranges")
+        .repartitionById(max(len(starts), 1), F.col("range"))
+        .sortWithinPartitions("key", "id", F.xxhash64("url", "html"))
     )
-    return ordered.mapInArrow(_extract, "page_id bigint, url string, text string")
+    return dealt.select("key", "page_id", "url", "html", "own").mapInArrow(_extract, "page_id bigint, url string, text string")

@@ -1,5 +1,8 @@
 """Main text: structure, differencing, and odd markup. The pages are made up."""
 
+import random
+import time
+
 from promolens.llm.page_text import extract_text, shared_blocks, text_blocks
 
 SCHEMA = "page_id bigint, url string, html string, text string"
@@ -44,6 +47,45 @@ def test_short_articles_in_a_long_template(spark):
     assert all(got[k] == "\n".join(f"Article {k} line {j}" for j in range(5)) for k in range(6))
 
 
+def test_names_that_only_contain_a_purpose():
+    page = "<article>{}</article>"
+    for name in ("share-price", "search-results", "related-work", "comment-free", "notice-period"):
+        assert [b.text for b in text_blocks(page.format(f"<div class='{name}'>kept</div>"))] == ["kept"]
+    for name in ("ad", "share-buttons", "related-posts", "cookie-notice", "site-footer", "box comments", "user_comments-list", "top-ad-2"):
+        assert text_blocks(page.format(f"<div class='{name}'>gone</div>")) == []
+
+
+def test_apostrophes_in_attributes():
+    said = lambda page: "|".join(b.text for b in text_blocks(page))
+    assert said("<a href=/o'brien>O'Brien said</a> it's <b title='a>b'>so</b>") == "O'Brien said it's so"
+    assert said('<p title=">" x = \'"\' y="open>text</p>') == "text"
+
+
+def test_text_does_not_depend_on_ranges(spark):
+    rng = random.Random(5)
+    page = lambda k: "".join(f"<div>{w}</div>" for w in ["Site", f"Part {k % 7}", *(f"{rng.randrange(12)} words" for _ in range(6)), f"Own {k}", "End"])
+    rows = [(k, f"http://{'ab'[k % 3 > 0]}.c/{k // 4}/{rng.randrange(9)}", page(k)) for k in range(60)] + [(None, None, "x"), (None, None, "x")]
+    found = []
+    for parts in (1, 7, 50):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        found.append(sorted(map(str, extract_text(spark.createDataFrame([(*r, "") for r in rows], SCHEMA)).collect())))
+    spark.conf.set("spark.sql.shuffle.partitions", 8)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(found[0]) == len(rows) and found[0] == found[1] == found[2]
+
+
+def test_long_pages_take_time_in_proportion():
+    def seconds(n):
+        page = "<form><nav>" * n + "<article>text</article>" + "</div><aside>" * n
+        start = time.perf_counter()
+        assert text_blocks(page)
+        return time.perf_counter() - start
+
+    seconds(1000)
+    assert seconds(80_000) < 40 * seconds(8_000)
+
+
 def test_longest_common_subsequence():
     assert shared_blocks(list("abcbd"), list("xbcdb")) in ({1, 2, 3}, {1, 2, 4})
     assert shared_blocks([], ["a"]) == shared_blocks(["a"], []) == set()
