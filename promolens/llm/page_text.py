@@ -234,7 +234,7 @@ def _ranges(places: DataFrame) -> tuple[list[tuple], list[tuple], list[tuple]]:
     Only four places a range come to the driver.
     """
     # Places are tiny beside their pages: as many ranges as tasks that read the pages, whatever the places themselves would need.
-    tasks = (places.agg(F.max(F.spark_partition_id())).first()[0] or 0) + 1
+    tasks = (places.select(F.spark_partition_id().alias("task")).agg(F.max("task")).first()[0] or 0) + 1
     parts = max(tasks, int(places.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ordered = places.repartitionByRange(parts, "key", "id").sortWithinPartitions("key", "id")
     edges = sorted(tuple(r) for r in ordered.mapInArrow(_edges, "key string, id bigint, is_first boolean").collect())
