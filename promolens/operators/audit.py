@@ -24,6 +24,9 @@ RULES = {
     "stock_counted_twice": "inventory_daily",
 }
 
+# The table that marks suspect keys has up to 2 ** 18 words of 64 bits.
+_WORD_BITS = 18
+
 
 def discount_reconciliation(order_lines: DataFrame, ledger: DataFrame, growth_token: str) -> DataFrame:
     """Products of orders whose booked discount differs from the order lines in amount or funder.
@@ -75,11 +78,34 @@ def _checked_catalog(catalog_lines: DataFrame) -> DataFrame:
     return catalog_lines.filter((F.col("line_no") != 1) & (F.trim("line") != ""))
 
 
+def _suspects(rows: DataFrame, key: list[str], hashes: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` has its ``xxhash64`` in ``hashes``, and a few more that an exact check has to drop.
+
+    Each hash sets one bit of a table of at most ``2 ** _WORD_BITS`` words. Every task holds that table, so other rows
+    are dropped where they are read, however many hashes there are.
+    """
+
+    def word(hashed):
+        return F.shiftrightunsigned(hashed, 64 - _WORD_BITS).alias("_word")
+
+    def bit(hashed):
+        return hashed.bitwiseAND(63).cast("int")
+
+    given, own = F.col(hashes.columns[0]), F.xxhash64(*key)
+    mask = F.expr("shiftleft(1L, _bit)")
+    words = hashes.select(word(given), bit(given).alias("_bit")).groupBy("_word").agg(F.bit_or(mask).alias("_bits"))
+    marked = rows.select("*", word(own), bit(own).alias("_bit")).join(F.broadcast(words), "_word")
+    return marked.filter(F.bit_get("_bits", F.col("_bit")) == 1).select(*rows.columns)
+
+
 def _beyond_first(rows: DataFrame, key: list[str]) -> DataFrame:
     """Stored rows beyond the first per ``key``, equal ones as one row with their number in ``copies``.
 
+    Only hashes of the keys are shuffled to find the keys that occur again; whole rows move for those alone.
     Equal rows are counted before the rows of a key are numbered, so a row stored very often stays small.
     """
+    hashes = rows.groupBy(F.xxhash64(*key).alias("hash")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    rows = _suspects(rows, key, hashes.select("hash"))
     variants = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
     if set(key) != set(rows.columns):
         others = [c for c in rows.columns if c not in key]
@@ -90,6 +116,15 @@ def _beyond_first(rows: DataFrame, key: list[str]) -> DataFrame:
     return variants.withColumn("copies", F.col("copies") - kept).filter("copies > 0")
 
 
+def _without_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The ``lines`` of orders that have no header; order ids are compared first, then whole lines of such orders."""
+    missing = lines.select("order_id").distinct().join(headers.select("order_id"), "order_id", "left_anti")
+    suspects = _suspects(lines, ["order_id"], missing.select(F.xxhash64("order_id")))
+    # No anti join here: Spark would move it in front of the cheap check and shuffle all lines.
+    known = headers.select(F.col("order_id").alias("_known"))
+    return suspects.join(known, F.col("order_id") == F.col("_known"), "left").filter("_known IS NULL").drop("_known")
+
+
 def faulty_rows(tables: PromoTables) -> DataFrame:
     """Rows that break a rule: ``rule``, ``copies`` (stored rows it stands for) and ``row``, the row as JSON."""
     lines, ledger, stock = tables.order_lines, tables.discount_ledger, tables.inventory_daily
@@ -97,7 +132,7 @@ def faulty_rows(tables: PromoTables) -> DataFrame:
     pair = ["order_id", "product_ref"]
     found = {
         "catalog_unusable": _checked_catalog(tables.catalog_lines).join(usable, "line_no", "left_anti"),
-        "line_without_header": lines.join(tables.order_headers.select("order_id"), "order_id", "left_anti"),
+        "line_without_header": _without_header(lines, tables.order_headers),
         "line_repeated": _beyond_first(lines, lines.columns),
         "booking_without_line": ledger.join(lines.select(*pair), pair, "left_anti"),
         "stock_counted_twice": _beyond_first(stock, ["warehouse_id", "sku", "snapshot_date"]),

@@ -1,6 +1,10 @@
 """Reconciliation and input audit against cases worked out by hand."""
 
+import json
 import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -62,3 +66,44 @@ def test_missing_column_stops_the_audit(spark):
     t = build(spark, catalog())
     with pytest.raises(SchemaError, match="on_hand"):
         conform(t.inventory_daily.drop("on_hand"), "inventory_daily")
+
+
+_AUDIT = """
+import sys
+from pyspark.sql import SparkSession
+from promolens.operators.audit import faulty_rows
+from promolens.sources.tables import TABLE_NAMES, PromoTables
+
+folder, events = sys.argv[1:]
+conf = {
+    "spark.master": "local[2]", "spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "4",
+    "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.eventLog.enabled": "true", "spark.eventLog.dir": f"file://{events}",
+    "spark.eventLog.rolling.enabled": "false", "spark.eventLog.compress": "false",
+}
+spark = SparkSession.builder.config(map=conf).getOrCreate()
+tables = PromoTables(**{name: spark.read.parquet(f"{folder}/{name}") for name in TABLE_NAMES})
+print("copies", faulty_rows(tables).selectExpr("sum(copies)").first()[0])
+spark.stop()
+"""
+
+
+def test_sound_lines_are_not_shuffled_whole(spark, scratch):
+    """20,000 lines with product names of 640 random characters, all sound but one that is repeated and has no header."""
+    t = build(spark, catalog(), [line(1, 1, 0, 10, "Drinks", 10, 1)], [header(1, 1, 0)])
+    name = "concat_ws('', transform(sequence(1, 10), i -> sha2(concat(id, '-', i), 256))) AS product_name"
+    ids = spark.range(20_000)
+    tables = {n: getattr(t, n) for n in t.__dataclass_fields__}
+    lines = t.order_lines.drop("order_id", "product_name").join(ids.selectExpr("id AS order_id", name))
+    tables["order_lines"] = lines.union(lines.filter("order_id = 7")).select(*t.order_lines.columns)
+    tables["order_headers"] = t.order_headers.drop("order_id").join(ids.filter("id != 7").selectExpr("id AS order_id")).select(*t.order_headers.columns)
+    for n, table in tables.items():
+        table.write.parquet(f"{scratch}/tables/{n}")
+    events = Path(scratch, "events")
+    events.mkdir()
+    env = os.environ | {"PYTHONPATH": str(Path(__file__).resolve().parents[1])}
+    run = subprocess.run([sys.executable, "-c", _AUDIT, f"{scratch}/tables", str(events)], env=env, capture_output=True, text=True, timeout=300)
+    assert "copies 3" in run.stdout, run.stderr
+    ended = [json.loads(e) for log in events.iterdir() if log.suffix != ".crc" for e in log.open() if "SparkListenerTaskEnd" in e]
+    shuffled = sum(e["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"] for e in ended)
+    assert 0 < shuffled < 2_000_000  # the names alone take more than 6 million
