@@ -50,9 +50,12 @@ class _Words(dict):
 
 
 class BytePairs:
-    """A byte-level vocabulary with its merges, from the text of a tokenizer's JSON file."""
+    """A byte-level vocabulary with its merges, from the text of a tokenizer's JSON file.
 
-    def __init__(self, tokenizer_json: str):
+    Decoding needs no merges; ``decode_only`` leaves them out, which saves most of the memory.
+    """
+
+    def __init__(self, tokenizer_json: str, decode_only: bool = False):
         spec = json.loads(tokenizer_json)
         to_byte = _byte_characters()
         vocab = spec["model"]["vocab"]
@@ -63,6 +66,8 @@ class BytePairs:
             self.strings[i] = bytes(to_byte[c] for c in token) if token not in self.special else token.encode()
         for token, i in self.special.items():
             self.strings[i] = token.encode()
+        if decode_only:
+            return
         self.first = [0] * 256
         for char, byte in to_byte.items():
             self.first[byte] = vocab[char]
@@ -117,9 +122,9 @@ class BytePairs:
 
 
 @lru_cache(maxsize=2)
-def _loaded(tokenizer_json: str) -> BytePairs:
+def _loaded(tokenizer_json: str, decode_only: bool = False) -> BytePairs:
     """The vocabulary, built once in each worker."""
-    return BytePairs(tokenizer_json)
+    return BytePairs(tokenizer_json, decode_only)
 
 
 def tokenizer_functions(spark: SparkSession, tokenizer_file: str) -> tuple[Callable, Callable]:
@@ -142,7 +147,7 @@ def tokenizer_functions(spark: SparkSession, tokenizer_file: str) -> tuple[Calla
 
     @F.arrow_udf("string")
     def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _loaded(shared.value)
+        codec = _loaded(shared.value, decode_only=True)
         for column in ids:
             yield pa.array([
                 "" if x.values is None else codec.decode(pc.fill_null(x.values, 0).to_numpy(zero_copy_only=False))

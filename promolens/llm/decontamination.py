@@ -58,19 +58,22 @@ def contamination(
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     windows = work.save(
-        item_windows(benchmark, width).withColumn("window_id", F.monotonically_increasing_id()), "windows"
+        item_windows(benchmark, width).withColumn("window_id", F.monotonically_increasing_id()), "windows",
+        rows=100 * benchmark.count(),
     )
+    rows = windows.count()
     placed = windows.select("window_id", F.size("window").alias("length"), F.posexplode("window").alias("offset", "word"))
-    vocabulary = work.save(placed.select("word").distinct(), "vocabulary")
+    vocabulary = work.save(placed.select("word").distinct(), "vocabulary", rows=rows)
 
     at = texts.select(words("text").alias("w")).select(F.explode("w").alias("word"))
-    frequency = work.save(at.join(vocabulary, "word").groupBy("word").count(), "frequency")
+    frequency = work.save(at.join(vocabulary, "word").groupBy("word").count(), "frequency", rows=rows)
     # Words that the corpus lacks rule their windows out, so the inner join below may drop them first.
     complete = placed.join(frequency, "word", "left").withColumn("count", F.coalesce("count", F.lit(0)))
     rarest = work.save(
         complete.groupBy("window_id").agg(F.min(F.struct("count", "word", "offset", "length")).alias("r"))
         .filter("r.count > 0").select("window_id", "r.word", "r.offset", "r.length"),
         "rarest",
+        rows=rows,
     )
     candidates = (
         texts.select("doc_id", "text_hash", words("text").alias("w"))

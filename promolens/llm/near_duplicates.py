@@ -209,6 +209,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, work: Workspace | None =
     work = work or Workspace(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     features = work.save(texts.mapInArrow(_features(width, band_rows(percent)), _FEATURES), "features")
+    rows = features.count()
     usable = features.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = work.save(
         usable.groupBy("set_a", "set_b", "n_shingles").agg(
@@ -217,10 +218,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85, work: Workspace | None =
             F.min_by("sketch", "doc_id").alias("sketch"),
         ),
         "classes",
+        rows=rows,
     )
     buckets = classes.select(F.explode("bands").alias("bucket"), "node")
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size")).filter("size > 1")
-    members = work.save(buckets.join(shared, "bucket").select("bucket", "node", "leader"), "members")
+    members = work.save(buckets.join(shared, "bucket").select("bucket", "node", "leader"), "members", rows=rows)
 
     sketches = classes.select("node", "sketch", "n_shingles")
     limit = widest_distance(percent)
@@ -233,8 +235,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, work: Workspace | None =
     def pairs_of(rows: DataFrame, x: str, y: str) -> DataFrame:
         return rows.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
 
-    first_links = _confirmed(texts, ends(pairs_of(members.filter("node <> leader"), "node", "leader")), percent, width, work)
-    components = work.save(connected_components(work.save(first_links, "linked"), work), "components")
+    first_links = _confirmed(texts, ends(pairs_of(members.filter("node <> leader"), "node", "leader")), percent, width, work, rows)
+    linked = work.save(first_links, "linked", rows=rows * (SAMPLES // band_rows(percent)))  # one a band at most, with full sets
+    components = work.save(connected_components(linked, work, rows), "components", rows=rows)
 
     def open_rows() -> DataFrame:
         """Rows of the buckets whose members are not all connected yet."""
@@ -242,7 +245,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, work: Workspace | None =
             "bucket", "node", F.coalesce("component", "node").alias("component")
         )
         mixed = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-        return work.save(placed.join(mixed.filter("lo <> hi"), "bucket", "left_semi"), "open")
+        return work.save(placed.join(mixed.filter("lo <> hi"), "bucket", "left_semi"), "open", rows=rows)
 
     def merged(links: DataFrame) -> DataFrame:
         """The components after ``links`` have joined some of them."""
@@ -250,18 +253,18 @@ def near_duplicates(docs: DataFrame, percent: int = 85, work: Workspace | None =
         for end in "ab":
             at = components.select(F.col("node").alias(end), F.col("component").alias(f"c{end}"))
             bridges = bridges.join(at, end, "left").withColumn(end, F.coalesce(f"c{end}", end)).drop(f"c{end}")
-        joined = connected_components(bridges, work).select(F.col("node").alias("component"), F.col("component").alias("joined"))
+        joined = connected_components(bridges, work, rows).select(F.col("node").alias("component"), F.col("component").alias("joined"))
         nodes = components.union(joined.select(F.col("component").alias("node"), "component")).distinct()
-        return work.save(nodes.join(joined, "component", "left").select("node", F.coalesce("joined", "component").alias("component")), "components")
+        return work.save(nodes.join(joined, "component", "left").select("node", F.coalesce("joined", "component").alias("component")), "components", rows=rows)
 
     # What is still unconnected in a bucket is compared in full, all with all, in tiles of bounded size.
     # Buckets with the same members say the same, so one of them is enough.
-    rows = open_rows()
-    alike = rows.groupBy("bucket").agg(F.bit_xor(F.xxhash64("node")).alias("who"), F.count("*").alias("size"))
+    unplaced = open_rows()
+    alike = unplaced.groupBy("bucket").agg(F.bit_xor(F.xxhash64("node")).alias("who"), F.count("*").alias("size"))
     alike = alike.groupBy("who", "size").agg(F.min("bucket").alias("bucket"))
-    sets = work.save(_sets_of(texts, rows.select("node"), width, work), "sets")
+    sets = work.save(_sets_of(texts, unplaced.select("node"), width, work, rows), "sets")
     tiles = (
-        rows.join(alike.select("bucket", F.ceil(F.col("size") / TILE).cast("int").alias("tiles")), "bucket")
+        unplaced.join(alike.select("bucket", F.ceil(F.col("size") / TILE).cast("int").alias("tiles")), "bucket")
         .withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .select("bucket", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"), "tile", "node", "component")
@@ -283,23 +286,23 @@ def near_duplicates(docs: DataFrame, percent: int = 85, work: Workspace | None =
     )
 
 
-def _confirmed(texts: DataFrame, pairs: DataFrame, percent: int, width: int, work: Workspace) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
-    pairs = work.save(pairs, "pairs")
-    sets = work.save(_sets_of(texts, pairs.select("a").union(pairs.select("b")), width, work), "sets")
+def _confirmed(texts: DataFrame, pairs: DataFrame, percent: int, width: int, work: Workspace, rows: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose full shingle sets are similar enough. ``rows`` is the number of texts."""
+    pairs = work.save(pairs, "pairs", rows=rows)
+    sets = work.save(_sets_of(texts, pairs.select("a").union(pairs.select("b")), width, work, rows), "sets")
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"
     )
     return both.select("a", "b", "x", "y").mapInArrow(_similar(percent), "a bigint, b bigint")
 
 
-def _sets_of(texts: DataFrame, nodes: DataFrame, width: int, work: Workspace) -> DataFrame:
+def _sets_of(texts: DataFrame, nodes: DataFrame, width: int, work: Workspace, rows: int) -> DataFrame:
     """``(node, shingles)`` of the listed documents.
 
     The distinct ids are stored first, so that their number is known: up to ``BROADCAST_IDS`` of them go to
     the texts. Only beyond that are the texts shuffled to meet them.
     """
-    nodes = work.save(nodes.toDF("doc_id").distinct(), "nodes")
+    nodes = work.save(nodes.toDF("doc_id").distinct(), "nodes", rows=rows)
     if nodes.count() <= BROADCAST_IDS:
         nodes = F.broadcast(nodes)
     return texts.join(nodes, "doc_id", "left_semi").mapInArrow(_full_sets(width), "node bigint, shingles binary")

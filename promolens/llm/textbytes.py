@@ -1,6 +1,6 @@
 """Vectorised access to the UTF-8 bytes of a text column inside Arrow tasks.
 
-Texts of a batch are handled as one byte array with offsets, in slices of a few megabytes, so the
+Texts of a batch are handled as one byte array with offsets, in slices of half a megabyte, so the
 work per document is a few array operations and memory does not grow with the batch.
 """
 
@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19  # a worker keeps 16 times as much in tables of powers
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _powers: dict[str, np.ndarray] = {}
 

@@ -91,3 +91,29 @@ def test_groups_do_not_depend_on_the_broadcast_of_ids(spark, monkeypatch):
     monkeypatch.setattr(module, "BROADCAST_IDS", 0)
     assert {tuple(r) for r in near_duplicates(docs).collect()} == expected
     assert {r[:3] for r in expected} == brute(rows)
+
+
+def test_small_tables_are_not_spread_over_a_file_for_each_partition(spark, monkeypatch):
+    words = [f"w{i}" for i in range(3000)]
+    rows = [(n, " ".join([*words[n // 2 * 30 :][:60], "end"][: 61 - n % 2])) for n in range(150)]
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    saved = {}
+
+    class Counted(module.Workspace):
+        def save(self, df, name, *args, **kwargs):
+            out = super().save(df, name, *args, **kwargs)
+            saved[name] = len(out.inputFiles())
+            return out
+
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+        got = result(near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), work=Counted(spark, "counted")))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == brute(rows)
+    assert {"classes", "members", "pairs", "nodes", "links", "components"} <= saved.keys()
+    assert max(n for name, n in saved.items() if name not in ("features", "sets", "bridges")) <= 4, saved
